@@ -103,3 +103,48 @@ def attachment_types(messages: DataFrame) -> DataFrame:
         .agg(F.count_if(is_file).alias("files"), F.count_if(~is_file).alias("messages"))
         .withColumn("month", month_label("month"))
     )
+
+
+def server_directory(messages: DataFrame) -> DataFrame:
+    """A name for each ``server_id`` in the reports: the ``server_name`` that it used last.
+
+    Also gives how many ``names`` it has had, its ``messages``, and the first and last time of
+    those. A name that occurs only on undated messages counts as older than all others.
+    """
+    by_name = (
+        messages.where(F.col("server_id").isNotNull())
+        .groupBy("server_id", F.nullif(F.col("server_name"), F.lit("")).alias("server_name"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("sent_at").alias("first_sent"),
+            F.max("sent_at").alias("last_sent"),
+        )
+    )
+    use = F.when(F.col("server_name").isNotNull(), F.struct("last_sent", "server_name"))
+    return by_name.groupBy("server_id").agg(
+        F.max(use)["server_name"].alias("server_name"),
+        F.count("server_name").alias("names"),
+        F.sum("messages").alias("messages"),
+        F.min("first_sent").alias("first_sent"),
+        F.max("last_sent").alias("last_sent"),
+    )
+
+
+def activity_spikes(
+    messages: DataFrame, days: int = 28, factor: int = 5, min_count: int = 10
+) -> DataFrame:
+    """The UTC days on which a server had ``factor`` times its ``usual_count`` or more.
+
+    That is its daily mean over the preceding ``days``, silent ones included. A server's first
+    ``days`` have no such mean, and a day needs at least ``min_count`` messages.
+    """
+    daily = dated(messages).groupBy("server_id", utc_day("sent_at").alias("day")).count()
+    history = Window.partitionBy("server_id").orderBy(F.unix_date("day"))
+    recent = F.coalesce(F.sum("count").over(history.rangeBetween(-days, -1)), F.lit(0))
+    age = F.datediff("day", F.min("day").over(history))
+    return (
+        daily.withColumns({"recent": recent, "age": age})
+        .where((F.col("age") >= days) & (F.col("count") >= min_count))
+        .where(F.col("count") * days >= F.col("recent") * factor)
+        .select("server_id", "day", "count", (F.col("recent") / days).alias("usual_count"))
+    )

@@ -1,8 +1,9 @@
 """Audits of how messages arrived: damaged, lost, repeated or late."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.analytics.totals import dated
@@ -13,6 +14,10 @@ from chattally.sources.topics import decode_records
 
 ARRIVAL_ORDER = ["received_at", "message_id"]
 WATERMARK_DELAY = timedelta(minutes=10)
+CANDIDATE_DELAYS = (
+    *(timedelta(minutes=minutes) for minutes in (0, 1, 10, 60)),
+    *(timedelta(days=days) for days in (1, 7, 30, 365)),
+)
 
 
 def topic_decode_quality(records: DataFrame) -> DataFrame:
@@ -46,6 +51,30 @@ def topic_offset_gaps(records: DataFrame) -> DataFrame:
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
 
 
+def topic_partition_balance(records: DataFrame) -> DataFrame:
+    """Each partition's ``records``, ``payload_bytes`` and ``share``, and its most frequent key.
+
+    Records are placed by author, so one busy author can make a partition, and the task that reads
+    it, the slowest. ``record_keys`` counts distinct keys, null being one.
+    """
+    by_key = records.groupBy("partition_no", "record_key").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("payload")).alias("payload_bytes")
+    )
+    rank = F.struct((-F.col("records")).alias("minus_records"), "record_key")
+    partitions = by_key.groupBy("partition_no").agg(
+        F.sum("records").alias("records"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("payload_bytes"),
+        F.count("*").alias("record_keys"),
+        F.min(rank).alias("top"),
+    )
+    details = {
+        "top_key": F.make_valid_utf8(F.col("top.record_key").cast("string")),
+        "top_key_records": -F.col("top.minus_records"),
+        "share": F.col("records") / F.sum("records").over(Window.partitionBy()),
+    }
+    return partitions.withColumns(details).drop("top")
+
+
 def resent_messages(messages: DataFrame) -> DataFrame:
     """One row for each dated message that arrived more than once, however far apart."""
     return (
@@ -88,3 +117,21 @@ def late_messages(messages: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Da
         )
         .withColumn("month", month_label("month"))
     )
+
+
+def lateness_by_delay(
+    messages: DataFrame, delays: Sequence[timedelta] = CANDIDATE_DELAYS
+) -> DataFrame:
+    """For each watermark delay, how many ``dated`` messages would be ``late``, and their share.
+
+    A watermark can drop no others, whatever the batch boundaries, so this bounds what a delay
+    costs. All delays are counted in one pass.
+    """
+    late = F.array(*(F.count_if(F.col("lag") > in_micros(delay)) for delay in delays))
+    seconds = F.lit([delay // timedelta(seconds=1) for delay in delays]).cast("array<bigint>")
+    return (
+        arrival_lags(messages)
+        .agg(seconds.alias("delay_seconds"), F.count("lag").alias("dated"), late.alias("late"))
+        .select(F.inline(F.arrays_zip("delay_seconds", "late")), "dated")
+        .withColumn("late_share", F.try_divide("late", "dated"))
+    )

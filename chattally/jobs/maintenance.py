@@ -1,16 +1,19 @@
-"""Batch jobs that bring stored tables up to date without rebuilding them."""
+"""Batch jobs that check stored tables or bring them up to date without rebuilding them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally import schemas
 from chattally.analytics.stop_words import leaked_words
-from chattally.analytics.totals import monthly_counts
+from chattally.analytics.totals import monthly_counts, user_stats, word_counts
 from chattally.operators.keys import with_outcome
 from chattally.operators.ranking import first_per_group
+from chattally.operators.word_set import WordSet
 from chattally.sinks.keyed_table import KeyedTable
+from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
 from chattally.sources.members import load_member_export
 from chattally.sources.stop_words import clean_entries
+from chattally.sources.topics import decode_records
 
 
 def backfill_monthly_counts(table: KeyedTable, messages: DataFrame) -> None:
@@ -62,3 +65,32 @@ def purge_leaked_stop_words(table: KeyedTable, entries: DataFrame, extended_path
     leaks = leaked_words(entries)
     clean_entries(entries).union(leaks).distinct().orderBy("word").write.text(extended_path)
     table.delete(leaks)
+
+
+def reconcile_totals(store: TotalsStore, records: DataFrame, stop_words: WordSet) -> DataFrame:
+    """Compare the stored totals with a batch recount of topic records, to see if a reset is due.
+
+    One row per ``table_name`` with its number of ``items``, those ``missing`` from the table, those
+    ``unexpected`` in it, those ``different`` in count, and the ``drift`` of its sum.
+    """
+    recounts = {
+        WORDS: word_counts(decode_records(records, ["message"]), stop_words),
+        MONTHS: monthly_counts(decode_records(records, ["sent_at"])),
+        USERS: user_stats(decode_records(records, ["user_id"])),
+    }
+    stored, recounted = F.col("stored"), F.col("recounted")
+
+    def compare(name: str) -> DataFrame:
+        both = store.table(name).read().toDF("item", "stored")
+        both = both.unionByName(recounts[name].toDF("item", "recounted"), allowMissingColumns=True)
+        items = both.groupBy("item").sum().toDF("item", "stored", "recounted")
+        return items.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("items"),
+            F.count_if(stored.isNull()).alias("missing"),
+            F.count_if(recounted.isNull()).alias("unexpected"),
+            F.count_if(stored != recounted).alias("different"),
+            (F.zeroifnull(F.sum(stored)) - F.zeroifnull(F.sum(recounted))).alias("drift"),
+        )
+
+    return compare(WORDS).union(compare(MONTHS)).union(compare(USERS))

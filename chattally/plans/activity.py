@@ -88,6 +88,42 @@ FROM links WHERE link <> '' GROUP BY ALL
 """
 
 
+def server_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each server under its latest name, with its renames, messages and active period."""
+    return activity.server_directory(inputs.messages(spark, data_dir))
+
+
+SERVER_DIRECTORY_SQL = """
+SELECT server_id,
+    first(name ORDER BY sent_at DESC NULLS LAST, name DESC) FILTER (name IS NOT NULL)
+        AS server_name,
+    count(DISTINCT name) AS names, count(*) AS messages,
+    min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM (SELECT server_id, sent_at, nullif(server_name, '') AS name FROM chat_messages)
+WHERE server_id IS NOT NULL GROUP BY server_id
+"""
+
+
+def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a server was five times as busy as in the four weeks before."""
+    return activity.activity_spikes(inputs.messages(spark, data_dir))
+
+
+ACTIVITY_SPIKES_SQL = f"""
+WITH daily AS (
+    SELECT server_id, {sql.utc("sent_at")}::DATE AS day, count(*) AS count
+    FROM chat_messages WHERE sent_at IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT now.server_id, now.day, now.count, min(past.day) AS first_day,
+        coalesce(sum(past.count) FILTER (past.day >= now.day - 28), 0) AS recent
+    FROM daily now JOIN daily past
+        ON past.server_id IS NOT DISTINCT FROM now.server_id AND past.day < now.day
+    GROUP BY ALL)
+SELECT server_id, day, count, recent / 28 AS usual_count
+FROM compared WHERE first_day <= day - 28 AND count >= 10 AND count * 28 >= recent * 5
+"""
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly user sketches; estimate active users per month, year and overall from them."""
     table = ParquetTable(spark, fresh_folder(spark, "user-sketches"), sketches.USER_SKETCHES)

@@ -39,6 +39,23 @@ WHERE following > record_offset + 1
 """
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly the topic's partitions are filled, and which key weighs most in each."""
+    return delivery.topic_partition_balance(read_table(spark, data_dir, "topic_records"))
+
+
+PARTITION_BALANCE_SQL = """
+WITH by_key AS (
+    SELECT partition_no, record_key, count(*) AS n, sum(octet_length(payload)) AS size
+    FROM topic_records GROUP BY ALL)
+SELECT partition_no, sum(n)::BIGINT AS records, coalesce(sum(size), 0)::BIGINT AS payload_bytes,
+    count(*) AS record_keys,
+    decode(first(record_key ORDER BY n DESC, record_key NULLS FIRST)) AS top_key,
+    max(n) AS top_key_records, records / (SELECT count(*) FROM topic_records) AS share
+FROM by_key GROUP BY partition_no
+"""
+
+
 def resent_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that were delivered more than once and so inflate the totals."""
     return delivery.resent_messages(inputs.messages(spark, data_dir))
@@ -71,3 +88,16 @@ SELECT {sql.month("received_at")} AS month, count(*) AS messages,
     count(*) FILTER (lag > 600000000) AS late, coalesce(max(lag), 0) // 1000000 AS max_lag_seconds
 FROM lags GROUP BY month
 """
+
+
+def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many messages would be late under watermark delays from zero to a year."""
+    return delivery.lateness_by_delay(inputs.messages(spark, data_dir))
+
+
+LATENESS_BY_DELAY_SQL = f"""
+WITH {_LAGS}
+SELECT delay_seconds, (SELECT count(*) FROM lags WHERE lag > delay_seconds * 1000000) AS late,
+    (SELECT count(sent_at) FROM lags) AS dated, late / nullif(dated, 0) AS late_share
+FROM (SELECT unnest([0, 60, 600, 3600, 86400, 604800, 2592000, 31536000])::BIGINT AS delay_seconds)
+"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chattally.jobs.maintenance import reconcile_totals
 from chattally.plans import inputs, sql
 from chattally.plans.words import MONTHLY_WORD_COUNTS_SQL
 from chattally.sinks.totals_store import MONTHS, TOTALS, USERS, WORDS, TotalsStore
-from chattally.sources.dataset import stream_table, table_path
+from chattally.sources.dataset import read_table, stream_table, table_path
 from chattally.sources.replay import replay_by_year
 from chattally.sources.topics import FolderTopic
 from chattally.streaming import channels, daily, users, words
@@ -43,6 +44,21 @@ def stream_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_TOTALS_SQL = f"WITH {sql.DECODED}, {sql.totals('decoded')} SELECT * FROM totals"
 
 
+def reconcile_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job, then compare its three tables with a batch recount of the topic."""
+    store = _count_topic(spark, data_dir, *TOTALS)
+    records = read_table(spark, data_dir, "topic_records")
+    return reconcile_totals(store, records, inputs.stop_words(spark, data_dir))
+
+
+RECONCILED_TOTALS_SQL = f"""
+SELECT table_name, count(count) AS items,
+    0::BIGINT AS missing, 0::BIGINT AS unexpected, 0::BIGINT AS different, 0::BIGINT AS drift
+FROM (SELECT unnest({list(TOTALS)}) AS table_name) LEFT JOIN ({TOPIC_TOTALS_SQL}) USING (table_name)
+GROUP BY table_name
+"""
+
+
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of all-time word counts from the topic, without stop words."""
     return _count_topic(spark, data_dir, WORDS).table(WORDS).read()

@@ -109,7 +109,8 @@ class MemberProfiles(LiveTable):
     """Each author's latest name, message count, first and last message time and last channel.
 
     The member list is reduced to one name per id when the job is set up, and is joined to the
-    changed profiles, never to the messages. Messages without an author are ignored.
+    changed profiles, never to the messages. Messages without an author are ignored. Of messages
+    sent at the same time, the one with the greatest ``tie_break`` is the last.
     """
 
     schema = (
@@ -118,12 +119,16 @@ class MemberProfiles(LiveTable):
     )
     keys = ("user_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, members: DataFrame, tie_break: str = "message_id"
+    ):
         super().__init__(spark, folder)
+        self._tie_break = tie_break
         self._names = materialize(latest_names(members), "member-names")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        sighting = F.when(F.col("sent_at").isNotNull(), F.struct("sent_at", "message_id", "channel"))
+        place = F.struct("sent_at", self._tie_break, "channel")
+        sighting = F.when(F.col("sent_at").isNotNull(), place)
         return (
             authored(messages)
             .groupBy("user_id")
