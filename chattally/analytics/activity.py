@@ -41,14 +41,16 @@ def activity_rollup(messages: DataFrame) -> DataFrame:
     repeated for the four grains. The grain ``all`` has its row even without messages.
     """
     levels = ["server_id", "channel", "month"]
+    depth = F.col("depth")
+    coarser = {name: F.when(depth > at, F.col(name)) for at, name in enumerate(levels)}
     finest = (
         messages.withColumn("month", utc_month("sent_at"))
         .groupBy(*levels, "user_id")
         .count()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
-        .withColumns({name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(levels)})
+        .withColumns(coarser)
     )
-    nothing = messages.sparkSession.range(1).select(F.lit(0).alias("depth"), F.lit(0).alias("count"))
+    nothing = messages.sparkSession.sql("SELECT 0 AS depth, 0 AS count")
     return (
         finest.unionByName(nothing, allowMissingColumns=True)
         .groupBy("depth", *levels)

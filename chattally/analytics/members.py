@@ -30,7 +30,8 @@ def latest_names(members: DataFrame) -> DataFrame:
 
 def top_users_by_server(messages: DataFrame, members: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """Each server's ``k`` most active users, each once, under their latest name."""
-    counts = messages.dropna(subset=["server_id", "user_id"]).groupBy("server_id", "user_id").count()
+    keys = ["server_id", "user_id"]
+    counts = messages.dropna(subset=keys).groupBy(keys).count()
     leaders = top_per_group(counts, ["server_id"], most_frequent("user_id"), k)
     named = leaders.join(latest_names(members), "user_id", "left")
     return named.select("server_id", "place", "user_id", name_or_id(), "count")
@@ -74,7 +75,10 @@ def member_mismatches(messages: DataFrame, members: DataFrame) -> DataFrame:
     return (
         sightings.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count_if("listed").alias("member_rows"), F.count_if(~F.col("listed")).alias("messages"))
+        .agg(
+            F.count_if("listed").alias("member_rows"),
+            F.count_if(~F.col("listed")).alias("messages"),
+        )
         .select("user_id", finding.alias("finding"), "member_rows", "messages")
         .where(F.col("finding").isNotNull())
     )

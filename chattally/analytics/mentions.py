@@ -13,7 +13,8 @@ def mention_links(messages: DataFrame) -> DataFrame:
     return (
         authored(messages)
         .where(F.col("message").contains("<@"))
-        .select(F.col("user_id").alias("source"), F.explode(mentioned_ids("message")).alias("target"))
+        .select("user_id", F.explode(mentioned_ids("message")))
+        .toDF("source", "target")
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -15,7 +15,7 @@ TOP_USERS = 3
 
 
 def most_frequent(tie_break: str) -> list[Column]:
-    """The order of all rankings: by ``count``, then by a name, so that ties never shuffle places."""
+    """The order of all rankings: by ``count``, then by a name, so that ties keep their places."""
     return [F.desc("count"), F.asc_nulls_last(tie_break)]
 
 
@@ -80,20 +80,24 @@ def month_series(month_totals: DataFrame, year: int | None = None) -> DataFrame:
     return months.select("year", F.format_string("%02d", "month").alias("month"), "count")
 
 
-def report_lines(
-    word_totals: DataFrame,
-    month_totals: DataFrame,
-    user_totals: DataFrame,
-    members: DataFrame,
-    year: int | None = None,
-) -> DataFrame:
-    """All four reports in one table: ``report``, ``place``, ``label``, ``count``."""
-    words = top_words(word_totals).select(F.lit("top_words"), "*")
-    users = top_users(user_totals, members).select(F.lit("top_users"), "*")
+def word_lines(word_totals: DataFrame) -> DataFrame:
+    """The report ``top_words`` as :data:`REPORT_LINES`."""
+    return _as_lines("top_words", top_words(word_totals))
+
+
+def user_lines(user_totals: DataFrame, members: DataFrame) -> DataFrame:
+    """The report ``top_users`` as :data:`REPORT_LINES`."""
+    return _as_lines("top_users", top_users(user_totals, members))
+
+
+def month_lines(month_totals: DataFrame, year: int | None = None) -> DataFrame:
+    """The reports ``years`` and ``months`` as :data:`REPORT_LINES`."""
     years = report_years(month_totals).select(
-        F.lit("years"), F.row_number().over(Window.orderBy("year")), "year", F.lit(None)
+        F.row_number().over(Window.orderBy("year")), "year", F.lit(None).cast("bigint")
     )
-    months = month_series(month_totals, year).select(
-        F.lit("months"), F.col("month").cast("int").alias("place"), "month", "count"
-    )
-    return words.union(users).union(years).union(months).toDF("report", "place", "label", "count")
+    months = month_series(month_totals, year).select(F.col("month").cast("int"), "month", "count")
+    return _as_lines("years", years).union(_as_lines("months", months))
+
+
+def _as_lines(report: str, rows: DataFrame) -> DataFrame:
+    return rows.toDF("place", "label", "count").select(F.lit(report).alias("report"), "*")

@@ -31,7 +31,10 @@ def monthly_user_sketches(messages: DataFrame) -> DataFrame:
     return (
         authored(dated(messages))
         .groupBy("server_id", utc_month("sent_at").alias("month"))
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ def authored(messages: DataFrame) -> DataFrame:
 
 
 def message_tokens(messages: DataFrame, alphabet: str = "ascii") -> DataFrame:
-    """One row per word, stop words included: ``message_id``, ``token_no``, ``word``, ``sent_at``."""
+    """Every ``word``, stop words too, with its ``message_id``, ``token_no`` and ``sent_at``."""
     tokens = F.posexplode(words("message", alphabet)).alias("position", "word")
     return messages.select("message_id", "sent_at", tokens).select(
         "message_id", (F.col("position") + 1).alias("token_no"), "word", "sent_at"
@@ -41,7 +41,7 @@ def word_lists(messages: DataFrame, stop_words: WordSet, *keep: Column | str) ->
 def word_counts(
     messages: DataFrame, stop_words: WordSet, *by: Column | str, alphabet: str = "ascii"
 ) -> DataFrame:
-    """The occurrences (``count``) of each ``word`` that is no stop word, overall or ``by`` groups."""
+    """The ``count`` of each ``word`` that is no stop word, overall or ``by`` groups."""
     return stop_words.count_others(word_rows(messages, *by, alphabet=alphabet))
 
 

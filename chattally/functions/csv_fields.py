@@ -37,6 +37,17 @@ class Dialect:
     def _separator(self) -> str:
         return rf"\x{{{ord(self.separator):x}}}"
 
+    def records(self, content: Column) -> Column:
+        """The records of a whole file. A quote that is never closed takes the rest of the file."""
+        if not self.multiline:
+            return F.regexp_extract_all(content, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+        end = rf"{self._separator}\n"
+        bare = rf"(?:[^{end}\\]++|\\[^\n]?)*+" if self.backslash_escapes else f"[^{end}]*+"
+        field = f'(?:"{self._enclosed}"|(?!")){bare}'
+        closed = rf"{field}(?:{self._separator}{field})*+(?=\n|\z)"
+        rest = r"(?:[^\n]++|\n(?!\z))*+"
+        return F.regexp_extract_all(content, F.lit(rf"(?s)(?!\z)({closed}|{rest})\n?"), 1)
+
     def ends_in_quotes(self, text: Column) -> Column:
         """Whether a record stops inside an enclosed field."""
         closed = rf"(?s)^{self._field}(?:{self._separator}{self._field})*+\z"

@@ -3,18 +3,17 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chattally.analytics import totals
-from chattally.analytics.reports import report_lines
+from chattally import schemas
+from chattally.analytics import reports, totals
 from chattally.operators.word_set import WordSet
-from chattally.schemas import empty_frame
-from chattally.sinks.damage import DamagedTableError
+from chattally.sinks.damage import DamagedTableError, reading
 from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
 from chattally.sources.members import read_members
-from chattally.workspace import run_together
+from chattally.workspace import Keep, drain, materialize, run_together, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -28,18 +27,20 @@ def store_totals(messages: DataFrame, stop_words: WordSet, store: TotalsStore) -
         MONTHS: totals.monthly_counts(messages),
         USERS: totals.user_stats(messages),
     }
-    run_together(store.spark, [partial(store.table(name).replace, results[name]) for name in results])
+    writes = [partial(store.table(name).replace, rows) for name, rows in results.items()]
+    run_together(store.spark, writes)
 
 
-def read_reports(store: TotalsStore, members_path: str | None, year: int | None = None) -> DataFrame:
+def read_reports(
+    store: TotalsStore, members_path: str | None, year: int | None = None
+) -> DataFrame:
     """The four reports (``report``, ``place``, ``label``, ``count``) as of now.
 
-    Each table is read at its latest committed batch. A missing table gives an empty report, and so
-    does a damaged one, with a warning. Without a member list, users are shown by id.
+    Each table is scanned once, at its latest committed batch. A missing table gives an empty
+    report, and so does a damaged one, with a warning. Without a readable member list, users are
+    shown by id.
     """
-    reads = [partial(_read_or_empty, store, name) for name in (WORDS, MONTHS, USERS)]
-    words, months, users = run_together(store.spark, reads)
-    return report_lines(words, months, users, read_members(store.spark, members_path), year)
+    return _refresh(store, members_path, year, partial(materialize, name="report"))
 
 
 def watch_reports(
@@ -50,19 +51,52 @@ def watch_reports(
     every: float = REFRESH_SECONDS,
     until: Callable[[], bool] = lambda: False,
 ) -> Iterator[DataFrame]:
-    """Yield fresh reports ``every`` so many seconds, and a last time once ``until()`` is true."""
-    while not until():
-        due = time.monotonic() + every
-        yield read_reports(store, members_path, year)
+    """Yield fresh reports ``every`` so many seconds, and a last time once ``until()`` is true.
+
+    A refresh can be read until the next one is asked for, so the loop leaves no files behind.
+    """
+    while True:
+        is_last, due = until(), time.monotonic() + every
+        with temporary_tables(store.spark, "report") as keep:
+            yield _refresh(store, members_path, year, keep)
+        if is_last:
+            return
         time.sleep(max(0.0, due - time.monotonic()))
-    yield read_reports(store, members_path, year)
 
 
-def _read_or_empty(store: TotalsStore, name: str) -> DataFrame:
-    table = store.table(name)
+def _refresh(
+    store: TotalsStore, members_path: str | None, year: int | None, keep: Keep
+) -> DataFrame:
+    spark = store.spark
+
+    def user_lines(user_totals: DataFrame) -> DataFrame:
+        return reports.user_lines(user_totals, _readable_members(spark, members_path))
+
+    def report_on(name: str, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = store.table(name)
+        try:
+            with reading(table.path):
+                if table.exists():
+                    return keep(lines(table.read()))
+        except DamagedTableError as error:
+            log.warning("Reporting without %s: %s", name, error)
+        return schemas.empty_frame(spark, reports.REPORT_LINES)
+
+    sections = [
+        partial(report_on, WORDS, reports.word_lines),
+        partial(report_on, USERS, user_lines),
+        partial(report_on, MONTHS, partial(reports.month_lines, year=year)),
+    ]
+    return reduce(DataFrame.union, run_together(spark, sections))
+
+
+def _readable_members(spark: SparkSession, path: str | None) -> DataFrame:
+    """The member list, read through once so that its damage is not blamed on the user table."""
     try:
-        table.verify()
+        with reading(path):
+            members = read_members(spark, path)
+            drain(reports.member_names(members))
+            return members
     except DamagedTableError as error:
-        log.warning("Reporting without %s: %s", name, error)
-        return empty_frame(store.spark, table.schema)
-    return table.read()
+        log.warning("Showing users by id: %s", error)
+        return schemas.empty_frame(spark, schemas.MEMBERS)

@@ -53,7 +53,9 @@ def predict(messages: DataFrame, stop_words: WordSet, model_path: str) -> DataFr
     return scored.select("message_id", "channel", "predicted_channel")
 
 
-def backtest(messages: DataFrame, stop_words: WordSet, cutoff: datetime, model_path: str) -> DataFrame:
+def backtest(
+    messages: DataFrame, stop_words: WordSet, cutoff: datetime, model_path: str
+) -> DataFrame:
     """Train on the messages sent before ``cutoff`` and predict the later ones with a channel."""
     if not train(messages.where(F.col("sent_at") < cutoff), stop_words, model_path):
         return empty_frame(messages.sparkSession, PREDICTIONS)

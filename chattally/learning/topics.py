@@ -1,89 +1,116 @@
 """Topics of discussion, found by latent Dirichlet allocation, and their share of each month."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattally.analytics.totals import dated, word_lists
-from chattally.functions.times import month_label, utc_day
+from chattally.analytics.totals import dated
+from chattally.functions.text import words
+from chattally.functions.times import month_label, utc_day, utc_month
 from chattally.operators.skew import spread_join
 from chattally.operators.word_set import WordSet
 from chattally.schemas import empty_frame
-from chattally.workspace import cached, materialize
+from chattally.workspace import cached, materialize, shuffle_partitions, temporary_tables
 
 TOPIC_SHARES = "month string, topic int, top_words string, messages double, share double"
 
+TOPICS = 12
 MESSAGES_PER_DOCUMENT = 50
+
+# The model has a weight for each topic and word and goes to every executor.
 MAX_VOCABULARY = 1 << 17
 
-_STEPS = 15
-_SHARE_PER_STEP = 0.2
-_SMALLEST_STEP = 500
+_STEPS = 12
+_SMALLEST_STEP = 1_000
 _WORDS_PER_LABEL = 8
+_DAYS = 31
 
 
 def conversations(messages: DataFrame, stop_words: WordSet) -> DataFrame:
-    """Documents to learn from: the ``words`` of the ``messages`` in one channel on one ``day``.
+    """Documents to learn from: the ``words`` of some ``messages`` of one channel and ``month``.
 
-    A single message is too short to show which words belong together. A busy day is dealt out to
-    documents of about :data:`MESSAGES_PER_DOCUMENT` messages, so every message is in exactly one.
+    A single message is too short to show which words belong together. A channel's month is cut
+    into runs of days with about :data:`MESSAGES_PER_DOCUMENT` messages, and where single days hold
+    more, they are dealt out by message. Every text is in one document, and even a month that is
+    written in one burst gives documents of only 31 times the usual size.
     """
-    talk = F.struct("server_id", "channel", utc_day("sent_at").alias("day"))
-    said = dated(messages).select(talk.alias("talk"), "message_id", "message")
+    talk = F.struct("server_id", "channel", utc_month("sent_at").alias("month"))
+    said = dated(messages).select(talk.alias("talk"), "message_id", "sent_at", "message")
     sizes = said.groupBy("talk").agg(F.ceil(F.count("*") / MESSAGES_PER_DOCUMENT).alias("pieces"))
-    piece = F.pmod(F.xxhash64("message_id"), F.coalesce("pieces", F.lit(1)))
-    sized = spread_join(said, sizes.where(F.col("pieces") > 1), "talk", "left")
-    return (
-        word_lists(sized, stop_words, "talk", piece.alias("piece"))
-        .groupBy("talk", "piece")
-        .agg(F.flatten(F.collect_list("words")).alias("words"), F.count("*").alias("messages"))
-        .select("talk.day", "messages", "words")
+    busy = materialize(sizes.where(F.col("pieces") > 1), "busy-channels")
+
+    pieces = F.coalesce("pieces", F.lit(1))
+    run = F.floor((F.dayofmonth(utc_day("sent_at")) - 1) * F.least(pieces, F.lit(_DAYS)) / _DAYS)
+    hand = F.pmod(F.xxhash64("message_id"), F.ceil(pieces / _DAYS))
+    document = ["talk", "run", "hand"]
+    text = F.concat_ws(" ", F.collect_list("message"))
+    documents = (
+        spread_join(said, busy, "talk", "left")
+        .where(F.col("message") != "")
+        .select("talk", run.alias("run"), hand.alias("hand"), "message")
+        .repartition(shuffle_partitions(messages.sparkSession), *document)
+        .groupBy(document)
+        .agg(F.count("*").alias("messages"), words(text).alias("words"))
     )
+    return stop_words.remove_from_lists(documents).select("talk.month", "messages", "words")
 
 
-def topic_shares(messages: DataFrame, stop_words: WordSet, topics: int = 12, seed: int = 1) -> DataFrame:
+def topic_shares(
+    messages: DataFrame, stop_words: WordSet, topics: int = TOPICS, seed: int = 1
+) -> DataFrame:
     """One row per ``month`` and ``topic``, with the topic's ``top_words``.
 
     A conversation's ``messages`` are divided among its topics in proportion, so the ``share``
     values of a month sum to 1. The model is open to chance: numbering and borders of the topics
-    may change with the seed and with the partitioning of the input.
+    may change with the seed and with the number of shuffle partitions.
     """
-    with cached(conversations(messages, stop_words)) as documents:
+    spark = messages.sparkSession
+    with temporary_tables(spark, "conversations") as store:
+        documents = store(conversations(messages, stop_words))
         count = documents.count()
         if not count:
-            return empty_frame(messages.sparkSession, TOPIC_SHARES)
+            return empty_frame(spark, TOPIC_SHARES)
         counter = _fit_vocabulary(documents, topics)
-        vectors = counter.transform(documents)
-        model = LDA(
-            k=topics,
-            maxIter=_STEPS,
-            subsamplingRate=min(1.0, max(_SHARE_PER_STEP, _SMALLEST_STEP / count)),
-            learningOffset=1.0,
-            seed=seed,
-        ).fit(vectors)
-
-        mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
-        months = (
-            model.transform(vectors)
-            .select(month_label("day").alias("month"), "messages", mixture)
-            .groupBy("month", "topic")
-            .agg(F.sum(F.col("messages") * F.col("part")).alias("messages"))
-        )
-        months = materialize(months.where(F.col("messages") > 0), "topic-months")
-
-    vocabulary = counter.vocabulary
-    described = sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
-    labels = [" ".join(vocabulary[at] for at in row.termIndices) for row in described]
+        with cached(counter.transform(documents).drop("words")) as vectors:
+            model = _fit_topics(vectors, count, topics, seed)
+            months = materialize(_messages_by_month(model, vectors), "topic-months")
+
+    top_words = F.get(F.lit(_labels(model, counter.vocabulary)), "topic").alias("top_words")
     share = F.col("messages") / F.sum("messages").over(Window.partitionBy("month"))
-    return months.select(
-        "month", "topic", F.get(F.lit(labels), "topic").alias("top_words"), "messages", share.alias("share")
-    )
+    return months.select("month", "topic", top_words, "messages", share.alias("share"))
 
 
 def _fit_vocabulary(documents: DataFrame, topics: int) -> CountVectorizerModel:
     """Leave out the words too rare or too widespread to mark a topic, if enough others remain."""
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY)
-    telling = counter.fit(documents, {counter.minDF: 5.0, counter.maxDF: 0.2})
-    return telling if len(telling.vocabulary) >= topics * _WORDS_PER_LABEL else counter.fit(documents)
+    telling = counter.fit(documents, {counter.minDF: 0.001, counter.maxDF: 0.4})
+    enough = len(telling.vocabulary) >= topics * _WORDS_PER_LABEL
+    return telling if enough else counter.fit(documents)
+
+
+def _fit_topics(vectors: DataFrame, count: int, topics: int, seed: int) -> LDAModel:
+    """Online LDA whose steps add up to one pass over many documents, or to several over few."""
+    rate = min(1.0, max(1 / _STEPS, _SMALLEST_STEP / count))
+    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    return learner.fit(vectors)
+
+
+def _messages_by_month(model: LDAModel, vectors: DataFrame) -> DataFrame:
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
+    return (
+        model.transform(vectors)
+        .select(month_label("month").alias("month"), "messages", mixture)
+        .groupBy("month", "topic")
+        .agg(F.sum(F.col("messages") * F.col("part")).alias("messages"))
+        .where(F.col("messages") > 0)
+    )
+
+
+def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Name each topic by the words that are both frequent in it and peculiar to it."""
+    weights = model.topicsMatrix().toArray()
+    relevance = weights**2 / weights.sum(axis=1, keepdims=True)
+    leaders = (-relevance).argsort(axis=0, kind="stable")[:_WORDS_PER_LABEL]
+    return [" ".join(vocabulary[at] for at in topic) for topic in leaders.T]

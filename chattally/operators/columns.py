@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a costly value that later steps filter on.
+    """Like ``withColumn``, for a costly value that later steps filter on or loop over.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse each text again. A filter cannot pass a generator, so the value comes out of one.
+    Spark copies a projected expression into the filters and lambdas that use it, where it would be
+    evaluated again. It cannot do so across a generator, so the value comes out of one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.operators.skew import ROWS_PER_SHARD, spread_join
+from chattally.schemas import empty_frame
 from chattally.workspace import cached, materialize, temporary_tables
 
 _POOL = ""
@@ -33,9 +34,7 @@ def page_rank(
             F.count("*"), F.count_if(F.col("out_links") == 0), F.sum("out_links")
         ).first()
         if not total:
-            return links.limit(0).select(
-                F.col("target").alias("node"), "weight", F.lit(0.0).alias("score")
-            )
+            return empty_frame(spark, "node string, weight bigint, score double")
 
         pool_shards = F.lit(-(-total // rows_per_shard)).cast("bigint")
         start = nodes.select("node", "shards", F.lit(1 / total).alias("score")).union(
@@ -79,7 +78,8 @@ def _flows(links, nodes, start, pool_shards, link_count: int, rows_per_shard: in
     targets = nodes.select(
         F.col("node").alias("target"), F.col("shards").alias("target_shards"), "out_links"
     )
-    described = spread_join(spread_join(links, sources, "source", **sizes), targets, "target", **sizes)
+    with_source = spread_join(links, sources, "source", **sizes)
+    described = spread_join(with_source, targets, "target", **sizes)
     to_pool = F.col("to_pool")
     along_links = described.withColumn(
         "to_pool", F.explode(F.array_distinct(F.array(F.lit(False), F.col("out_links") == 0)))
@@ -91,7 +91,9 @@ def _flows(links, nodes, start, pool_shards, link_count: int, rows_per_shard: in
         (F.col("weight") / F.col("out_weight")).alias("share"),
         F.xxhash64("target").alias("salt"),
     )
-    from_pool = start.select(F.lit(_POOL), pool_shards, "node", "shards", "score", F.xxhash64("node"))
+    from_pool = start.select(
+        F.lit(_POOL), pool_shards, "node", "shards", "score", F.xxhash64("node")
+    )
     return along_links.union(from_pool).select(
         "node", F.pmod("salt", "shards").alias("shard"), "target", "target_shards", "share"
     )
@@ -129,7 +131,7 @@ def connected_components(links: DataFrame, rows_per_shard: int = ROWS_PER_SHARD)
             renamings.append((names, sizes))
             links = store(_contract(links, names, sizes))
         if not renamings:
-            return links.limit(0).toDF("node", "component").withColumn("size", F.lit(0).cast("long"))
+            return empty_frame(links.sparkSession, "node string, component string, size bigint")
 
         labels, sizes = renamings.pop()
         for names, sizes in reversed(renamings):

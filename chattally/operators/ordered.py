@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattally.workspace import materialize
+from chattally.workspace import materialize, shuffle_partitions
 
 # Numbers are matched with their successors in blocks of 2**22, then of 2**43, then all together.
 # Each step leaves one open row per block for the next, so no window exceeds 2**22 rows.
@@ -22,7 +22,7 @@ def with_earlier_max(
     per range crosses to the later ones. The ranges are written down because their bounds come
     from a sample, and both uses must see the same ones.
     """
-    blocks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
     ranged = materialize(ranged, "ordered-blocks")
 

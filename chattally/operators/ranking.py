@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chattally.workspace import shuffle_partitions
+
 Order = Sequence[Column | str]
 
 
@@ -24,10 +26,9 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int)
     of any size sends at most ``k`` rows from each task. For a ``k`` beyond the reach of that rule,
     salted slices of each group are cut first.
     """
-    settings = rows.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = int(settings.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(slices))
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
         rows = _first(rows, [*groups, salt], order, k).drop("place")
     return _first(rows, groups, order, k)
 

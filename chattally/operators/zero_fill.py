@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattally.operators.columns import with_column_once
+
 
 def to_series(counts: DataFrame, groups: Sequence[str], slot: str, slots: range) -> DataFrame:
-    """One row per group with ``series``, its ``count`` for each of the ``slots``, 0 if it has none.
+    """One row per group with ``series``, its ``count`` for each of the ``slots``, or 0.
 
     ``counts`` has at most one row per group and slot, so a group is no larger than ``slots``.
     """
-    known = F.map_from_entries(F.collect_list(F.struct(slot, "count")))
+    listed = counts.groupBy(*groups).agg(F.collect_list(F.struct(slot, "count")).alias("known"))
+    mapped = with_column_once(listed, "known", F.map_from_entries("known"))
     wanted = F.sequence(F.lit(slots[0]), F.lit(slots[-1]))
     series = F.transform(wanted, lambda at: F.coalesce(F.try_element_at("known", at), F.lit(0)))
-    return counts.groupBy(*groups).agg(known.alias("known")).select(*groups, series.alias("series"))
+    return mapped.select(*groups, series.alias("series"))
 
 
 def from_series(series: DataFrame, slot: str, slots: range) -> DataFrame:

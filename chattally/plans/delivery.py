@@ -97,7 +97,9 @@ def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATENESS_BY_DELAY_SQL = f"""
 WITH {_LAGS}
-SELECT delay_seconds, (SELECT count(*) FROM lags WHERE lag > delay_seconds * 1000000) AS late,
-    (SELECT count(sent_at) FROM lags) AS dated, late / nullif(dated, 0) AS late_share
-FROM (SELECT unnest([0, 60, 600, 3600, 86400, 604800, 2592000, 31536000])::BIGINT AS delay_seconds)
+SELECT *, late / nullif(dated, 0) AS late_share
+FROM (SELECT delay_seconds::BIGINT AS delay_seconds,
+          (SELECT count(*) FROM lags WHERE lag > delay_seconds::BIGINT * 1000000) AS late,
+          (SELECT count(sent_at) FROM lags) AS dated
+      FROM unnest([0, 60, 600, 3600, 86400, 604800, 2592000, 31536000]) delays(delay_seconds))
 """

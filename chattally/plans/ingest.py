@@ -14,7 +14,8 @@ from chattally.workspace import fresh_folder
 
 
 def _as_text(records: DataFrame, *origin: str) -> DataFrame:
-    return records.select(*origin, F.col("record_key").cast("string"), F.col("payload").cast("string"))
+    texts = [F.col(name).cast("string") for name in ("record_key", "payload")]
+    return records.select(*origin, *texts)
 
 
 def publish_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from chattally.operators.keys import with_outcome
 from chattally.plans import inputs, sql, totals
 from chattally.sinks.totals_store import MONTHS, WORDS, TotalsStore
 from chattally.sources.dataset import read_table, table_path
+from chattally.sources.members import member_table
 from chattally.workspace import fresh_folder
 
 BACKFILL_START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -46,7 +47,7 @@ FROM chat_messages GROUP BY month
 
 def merge_member_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per member, merge the newer export into it and show what changed."""
-    table = maintenance.member_table(spark, fresh_folder(spark, "members"))
+    table = member_table(spark, fresh_folder(spark, "members"))
     table.replace(current_members(inputs.members(spark, data_dir)))
     return maintenance.merge_member_export(table, table_path(data_dir, "member_lines"))
 

@@ -91,7 +91,8 @@ DISPLAY_NAME = "coalesce(nullif(nickname, ''), nullif(member_name, ''), user_id)
 
 LATEST_NAMES = f"""latest_names AS (
     SELECT member_id AS user_id, {DISPLAY_NAME} AS name FROM members
-    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY joined_at DESC NULLS LAST, name) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY member_id ORDER BY joined_at DESC NULLS LAST, name) = 1)"""
 
 
 def payload(*fields: str) -> str:

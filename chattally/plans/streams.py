@@ -20,7 +20,8 @@ from chattally.workspace import fresh_folder
 def _count_topic(spark: SparkSession, data_dir: str, *totals: str) -> TotalsStore:
     store = TotalsStore(spark, fresh_folder(spark, "totals"))
     topic = FolderTopic(table_path(data_dir, "topic_records"))
-    run_totals(topic, table_path(data_dir, "stop_words"), store, trigger=AVAILABLE_NOW, totals=totals)
+    stop_words_path = table_path(data_dir, "stop_words")
+    run_totals(topic, stop_words_path, store, trigger=AVAILABLE_NOW, totals=totals)
     return store
 
 
@@ -224,7 +225,8 @@ FROM chat_messages LEFT JOIN latest_names USING (user_id) WHERE user_id <> '' GR
 def stream_monthly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each month's ten most used words."""
     folder = fresh_folder(spark, "monthly-words")
-    return _consume(words.MonthlyTopWords(spark, folder, inputs.stop_words(spark, data_dir)), data_dir)
+    rankings = words.MonthlyTopWords(spark, folder, inputs.stop_words(spark, data_dir))
+    return _consume(rankings, data_dir)
 
 
 MONTHLY_TOP_WORDS_SQL = f"""
@@ -237,4 +239,5 @@ FROM ({MONTHLY_WORD_COUNTS_SQL}) QUALIFY place <= 10
 def stream_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the most frequent words in a summary that does not grow with the vocabulary."""
     folder = fresh_folder(spark, "frequent-words")
-    return _consume(words.FrequentWords(spark, folder, inputs.stop_words(spark, data_dir)), data_dir)
+    summary = words.FrequentWords(spark, folder, inputs.stop_words(spark, data_dir))
+    return _consume(summary, data_dir)

@@ -31,7 +31,8 @@ def stop_word_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOP_WORD_LEAKS_SQL = f"""
 WITH {sql.words()},
-residues AS (SELECT DISTINCT word AS stop_word, unnest({sql.word_list("word")}) AS residue FROM stop_list)
+residues AS (
+    SELECT DISTINCT word AS stop_word, unnest({sql.word_list("word")}) AS residue FROM stop_list)
 SELECT stop_word, residue, count(word) AS count
 FROM residues LEFT JOIN words ON word = residue
 WHERE residue NOT IN (SELECT word FROM stop_list) GROUP BY ALL

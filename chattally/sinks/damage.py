@@ -1,12 +1,10 @@
-"""Telling a damaged table from a failing cluster."""
+"""Telling damaged files from a failing cluster."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
-
-from chattally.workspace import drain
 
 # What Spark and Hadoop report when files are missing or corrupt.
 _SIGNS_OF_DAMAGE = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "ChecksumException")
@@ -16,10 +14,11 @@ class DamagedTableError(Exception):
     """A table exists, but its files cannot be read."""
 
 
-def verify_readable(path: str, read: Callable[[], DataFrame]) -> None:
-    """Scan what ``read`` gives. Damage raises :class:`DamagedTableError`; other errors pass."""
+@contextmanager
+def reading(path: str) -> Iterator[None]:
+    """Raise :class:`DamagedTableError` if the block fails on a bad file. Other errors pass."""
     try:
-        drain(read())
+        yield
     except (Py4JJavaError, PySparkException) as error:
         for sign in _SIGNS_OF_DAMAGE:
             if sign in str(error):

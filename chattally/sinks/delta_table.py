@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from chattally import files
 from chattally.schemas import empty_frame
-from chattally.sinks.damage import verify_readable
 from chattally.workspace import cached
 
 UPSERT = "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
@@ -32,10 +31,6 @@ class DeltaKeyedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.load(self.path, format="delta")
 
-    def verify(self) -> None:
-        """Read every file of the table; raise ``DamagedTableError`` if one is unreadable."""
-        verify_readable(self.path, self.read)
-
     def upsert(self, rows: DataFrame) -> None:
         """Overwrite or insert ``rows`` by key, null matching null. An empty batch does nothing."""
         with cached(rows):

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from chattally import files
 from chattally.operators.keys import join_on_keys
-from chattally.sinks.damage import verify_readable
 from chattally.sinks.parquet_table import RETENTION, ParquetTable, Version
 from chattally.workspace import cached
 
 MAX_PARTS = 16
-ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_FILE = 50_000
 
 
 class KeyedTable:
@@ -64,11 +63,8 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
         parts = self.storage.version().parts
-        return self._live(join_on_keys(self.storage.read(parts), wanted, wanted.columns, "semi"), parts)
-
-    def verify(self) -> None:
-        """Read every file of the table; raise :class:`DamagedTableError` if one is unreadable."""
-        verify_readable(self.path, self.storage.read)
+        matches = join_on_keys(self.storage.read(parts), wanted, wanted.columns, "semi")
+        return self._live(matches, parts)
 
     def upsert(self, rows: DataFrame, *, deletes: DataFrame | None = None, progress=None) -> None:
         """Overwrite or insert ``rows`` and remove the keys in ``deletes``, as one batch.
@@ -85,7 +81,7 @@ class KeyedTable:
             count = changes.count()
             if not count:
                 return
-            sized = changes.coalesce(-(-count // ROWS_PER_FILE))
+            sized = changes.coalesce(max(1, count // MIN_ROWS_PER_FILE))
             self.storage.commit(self._stamp(sized, base), base, base.parts, progress)
         if len(base.parts) >= self._max_parts:
             self._compact_small_parts()

@@ -46,7 +46,9 @@ class ParquetTable:
     time that a reader may take. Files of earlier runs are never removed; see :meth:`unused_parts`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, retention: timedelta = RETENTION):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, retention: timedelta = RETENTION
+    ):
         self.spark, self.path, self.schema = spark, path, schema
         self._retention = retention.total_seconds()
         self._own = files.OwnFiles(spark)
@@ -54,11 +56,12 @@ class ParquetTable:
 
     def version(self) -> Version:
         """The latest committed state."""
-        names = [n for n in files.names(self.spark, f"{self.path}/_versions") if n.endswith(".json")]
+        folder = f"{self.path}/_versions"
+        names = [name for name in files.names(self.spark, folder) if name.endswith(".json")]
         if not names:
             return Version()
         try:
-            return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+            return Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
         except (ValueError, TypeError) as error:
             raise DamagedTableError(f"{names[-1]} of {self.path} is no version file") from error
 
@@ -81,7 +84,8 @@ class ParquetTable:
     def commit(self, rows: DataFrame, base: Version, kept: Sequence[str], progress: object) -> None:
         """Follow ``base`` with a version of the ``kept`` parts and one new part holding ``rows``.
 
-        Fails if another writer has followed ``base`` first. Without ``progress``, the old one stays.
+        Fails if another writer has followed ``base`` first. The old ``progress`` stays unless a new
+        one is given.
         """
         folder = self._own.new_folder(self.path, "part")
         try:

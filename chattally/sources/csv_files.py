@@ -1,8 +1,9 @@
 """Splitting CSV files into numbered records, in parallel even when fields span lines.
 
-Spark's ``multiLine`` reader gives a whole file to one task. Here files are read in ordinary
-splits. A split cannot know whether it begins inside quotes, so it is scanned for both cases; a
-second scan over one summary row per split then settles which case holds.
+A small file is cut by the task that reads it, without a shuffle. Spark's ``multiLine`` reader would
+give a large file to one task as well; here it is read in ordinary splits. A split cannot know
+whether it begins inside quotes, so it is scanned for both cases, and a second scan over one summary
+row per split settles which case holds.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -10,31 +11,57 @@ from pyspark.sql import functions as F
 
 from chattally.functions.csv_fields import Dialect
 
+SMALL_FILE_BYTES = 32 << 20
 RUNAWAY_BYTES = 16 << 20
 
 
 def read_records(
-    spark: SparkSession, path: str, dialect: Dialect, runaway_bytes: int = RUNAWAY_BYTES
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect,
+    *,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    runaway_bytes: int = RUNAWAY_BYTES,
 ) -> DataFrame:
-    """The records of UTF-8 CSV files: ``file_path``, ``record_no`` (0 is the header), ``raw_text``.
+    """The ``file_path``, ``record_no`` (0 for the header) and ``raw_text`` of UTF-8 CSV records.
 
-    A stray quote could turn the rest of a file into one record. A quote that stays open through a
-    whole split of at least ``runaway_bytes`` is therefore ended before that split: its record is
-    left unclosed, to be rejected, and the split is read as records again.
+    A stray quote could turn the rest of a large file into one record. A quote that stays open
+    through a whole split of at least ``runaway_bytes`` is therefore ended before that split: its
+    record is left unclosed, to be rejected, and the split is read as records again.
     """
-    lines = _scan_splits(_read_lines(spark, path), dialect)
-    entries = _enter_splits(lines, runaway_bytes)
+    is_small = F.col("_metadata.file_size") <= small_file_bytes
+    small_files = spark.read.text(path, wholetext=True).where(is_small)
+    large_files = spark.read.text(path, lineSep="\n").where(~is_small)
+    records = _cut_files(small_files, dialect).unionByName(
+        _join_lines(_number_lines(large_files), dialect, runaway_bytes)
+    )
+    text = F.col("raw_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("raw_text", without_return)
+
+
+def _cut_files(files: DataFrame, dialect: Dialect) -> DataFrame:
+    # The line reader drops a byte order mark by itself, the whole-file reader does not.
+    content = F.regexp_replace("value", r"\A\uFEFF", "")
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.posexplode(dialect.records(content)).alias("record_no", "raw_text"),
+    )
+
+
+def _join_lines(lines: DataFrame, dialect: Dialect, runaway_bytes: int) -> DataFrame:
+    scanned = _scan_splits(lines, dialect)
     ended = F.when(F.col("inside"), F.col("ended_if_inside")).otherwise(F.col("ended_if_outside"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "row", "line")))["line"], "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "line")))["line"]
     return (
-        lines.join(entries, ["file_path", "split"])
+        scanned.join(_enter_splits(scanned, runaway_bytes), ["file_path", "split"])
         .groupBy("file_path", (F.col("first_record") + ended).alias("record_no"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("raw_text"))
+        .agg(F.array_join(in_order, "\n").alias("raw_text"))
     )
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select(
+def _number_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
@@ -66,7 +93,7 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add, for both ways to enter its split, the state after a line and the records ended before."""
+    """For both ways into its split, add the state after a line and the records ended before it."""
 
     def stays_open(text: Column) -> Column:
         return dialect.ends_in_quotes(text) if dialect.multiline else F.lit(False)
@@ -88,7 +115,7 @@ def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _enter_splits(lines: DataFrame, runaway_bytes: int) -> DataFrame:
-    """For each split, whether it begins ``inside`` quotes and the number of its ``first_record``."""
+    """For each split, whether it begins ``inside`` quotes, and its ``first_record`` number."""
     splits = lines.groupBy("file_path", "split").agg(
         F.max_by("if_outside", "row").alias("if_outside"),
         F.max_by("if_inside", "row").alias("if_inside"),

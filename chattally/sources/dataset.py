@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chattally import files, schemas
+from chattally.workspace import shuffle_partitions
+
+BATCH_BYTES_PER_TASK = 256 << 20
 
 TABLES = {
     "chat_messages": schemas.CHAT_MESSAGES,
@@ -34,10 +37,16 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), TABLES[table])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, **options) -> DataFrame:
-    """A Parquet folder, pattern or single file as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """A Parquet folder, pattern or single file as a stream.
+
+    Unless ``options`` limit the batches, a backlog is worked off at :data:`BATCH_BYTES_PER_TASK`
+    for each shuffle partition, so that a failure repeats one batch and not the whole backlog.
+    """
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file is given as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
     return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -9,6 +9,7 @@ from chattally import files, schemas
 from chattally.functions.csv_fields import MEMBER_EXPORT
 from chattally.operators.columns import with_column_once
 from chattally.operators.skew import spread_join
+from chattally.sinks.keyed_table import KeyedTable
 from chattally.sources.csv_files import read_records
 from chattally.sources.dataset import is_table
 
@@ -66,19 +67,27 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 def load_member_export(spark: SparkSession, path: str) -> DataFrame:
     """The good lines of a member export. The rejected ones are counted and logged by reason."""
     checked = check_lines(read_member_lines(spark, path))
-    summary = rejected_lines(checked).groupBy("reason").agg(F.count("*"), F.min(F.struct(*LINE_KEY)))
-    for reason, count, (file_id, line_no) in summary.collect():
-        log.warning(
-            "Rejected %d member lines as %s, first line %d of file %d", count, reason, line_no, file_id
-        )
+    summary = (
+        rejected_lines(checked).groupBy("reason").agg(F.count("*"), F.min(F.struct(*LINE_KEY)))
+    )
+    for reason, count, first in summary.collect():
+        log.warning("Rejected %d member lines as %s, from file %d, line %d", count, reason, *first)
     return accepted_members(checked)
 
 
+def member_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored member list that exports are merged into, with one row per ``member_id``."""
+    return KeyedTable(spark, path, schemas.MEMBERS, ["member_id"])
+
+
 def read_members(spark: SparkSession, path: str | None) -> DataFrame:
-    """The member list from a Parquet table or a CSV export; empty if there is none."""
+    """The member list from Parquet, a :func:`member_table` or CSV; empty if there is none."""
     if path is None or not files.exists(spark, path):
         log.warning("There is no member list at %s; users are shown by id", path)
         return schemas.empty_frame(spark, schemas.MEMBERS)
     if is_table(path):
         return spark.read.schema(schemas.MEMBERS).parquet(path)
+    stored = member_table(spark, path)
+    if not files.is_file(spark, path) and stored.exists():
+        return stored.read()
     return load_member_export(spark, path).drop(*LINE_KEY)

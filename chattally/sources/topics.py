@@ -131,7 +131,9 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     return records.select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
 
 
-def decode_records(records: DataFrame, columns: Sequence[str] = schemas.MESSAGE_COLUMNS) -> DataFrame:
+def decode_records(
+    records: DataFrame, columns: Sequence[str] = schemas.MESSAGE_COLUMNS
+) -> DataFrame:
     """Add the message ``columns`` from each payload, and whether the payload is ``malformed``.
 
     A payload is malformed unless it is one complete JSON object in UTF-8; all its columns are

@@ -52,7 +52,11 @@ class DailyWordCounts(_DailyCounts):
     keys = ("day", "word")
 
     def __init__(
-        self, spark: SparkSession, folder: str, stop_words: WordSet, delay: timedelta = WATERMARK_DELAY
+        self,
+        spark: SparkSession,
+        folder: str,
+        stop_words: WordSet,
+        delay: timedelta = WATERMARK_DELAY,
     ):
         super().__init__(spark, folder, delay)
         self._stop_words = stop_words

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally import schemas
+from chattally.sources.dataset import stream_parquet
 from chattally.sources.topics import decode_records
 from chattally.streaming.runner import DEFAULT_TRIGGER, StreamingJob, start_query
 
@@ -57,7 +58,7 @@ class Landing:
 
     def stream_messages(self) -> DataFrame:
         """:meth:`messages` as a stream, for the jobs that follow."""
-        return self._messages_of(self.spark.readStream.schema(_SCHEMA).parquet(self.path))
+        return self._messages_of(stream_parquet(self.spark, self.path, _SCHEMA))
 
     def rejects(self) -> DataFrame:
         """The malformed records with their raw key and payload."""

@@ -1,25 +1,32 @@
 """Starting streaming queries and running several of them as one job."""
 
 import hashlib
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chattally.workspace import is_local
+
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
 # All-time totals outgrow the heap, so state lives in RocksDB and each batch uploads only its
-# changes. A session that sets these itself keeps its own choice.
+# changes. Keeping count of the state's rows would cost a second lookup for every key written.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.1
 
+# A query copies the session's settings when it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -54,13 +61,21 @@ def start_query(
     """
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     digest = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
-    defaults = {k: v for k, v in STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-    with session_settings(spark, {**defaults, **(settings or {})}):
+    with _STARTING, session_settings(spark, {**_unset_defaults(spark), **(settings or {})}):
         return writer.trigger(**timing).start(
             queryName=f"{name}-{digest}", checkpointLocation=checkpoint
         )
 
 
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """The defaults for state, except where the session has made its own choice."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 class StreamingJob:
     """Queries that stand and fall together. As a context manager, it stops them at the end."""
 

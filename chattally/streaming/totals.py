@@ -73,7 +73,11 @@ def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _start_group(
-    records: DataFrame, stop_words: WordSet | None, store: TotalsStore, names: list[str], trigger: str
+    records: DataFrame,
+    stop_words: WordSet | None,
+    store: TotalsStore,
+    names: list[str],
+    trigger: str,
 ) -> StreamingQuery:
     tables = {name: store.table(name) for name in names}
 

@@ -86,14 +86,18 @@ class UserSessions(LiveTable):
         return authored(dated(messages)).select("user_id", "sent_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(activity_spans(batch, self._gap)) as spans:
-            stored = self._within_reach(spans)
+        spans = activity_spans(batch, self._gap)
+        if not self.table.exists():
+            super().apply(merge_spans(spans, self._gap), batch_id)
+            return
+        with cached(spans), cached(self._within_reach(spans)) as stored:
             merged = merge_spans(stored.unionByName(spans), self._gap)
             absorbed = stored.join(merged, self.table.keys, "left_anti")
             self.table.upsert(merged, deletes=absorbed, progress=batch_id)
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
-        first, last, gap = F.unix_micros("first_sent"), F.unix_micros("last_sent"), in_micros(self._gap)
+        first, last = F.unix_micros("first_sent"), F.unix_micros("last_sent")
+        gap = in_micros(self._gap)
         reach = spans.groupBy("user_id").agg(
             (F.min(first) - gap).alias("earliest"), (F.max(last) + gap).alias("latest")
         )

@@ -56,7 +56,9 @@ class FrequentWords(LiveTable):
     schema = "word string, count bigint"
     keys = ("word",)
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: WordSet, capacity: int = 2_000):
+    def __init__(
+        self, spark: SparkSession, folder: str, stop_words: WordSet, capacity: int = 2_000
+    ):
         super().__init__(spark, folder)
         self._stop_words, self._capacity = stop_words, capacity
 

@@ -16,6 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattally.files import OwnFiles
 
+# Computes rows into a table and returns them as read from there.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -23,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chattally-"))
     return context.getCheckpointDir()
@@ -45,7 +58,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Keep]:
     """Yield a function like :func:`materialize` whose tables are removed after the block."""
     own, parent = OwnFiles(spark), shared_folder(spark)
     try:
