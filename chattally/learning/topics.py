@@ -47,7 +47,7 @@ def conversations(messages: DataFrame, stop_words: WordSet) -> DataFrame:
     document = ["talk", "run", "hand"]
     text = F.concat_ws(" ", F.collect_list("message"))
     documents = (
-        spread_join(said, busy, "talk", "left")
+        spread_join(said, busy, "talk", "left", max_keys=busy.count())
         .where(F.col("message") != "")
         .select("talk", run.alias("run"), hand.alias("hand"), "message")
         .repartition(shuffle_partitions(messages.sparkSession), *document)

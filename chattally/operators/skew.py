@@ -8,6 +8,7 @@ ROWS_PER_SHARD = 1_000_000
 # Bounds the broadcast of hot keys. A key that misses the list holds less than a ten-thousandth of
 # the rows and is joined unsalted, with the same result.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def spread_join(
@@ -17,18 +18,22 @@ def spread_join(
     how: str = "inner",
     *,
     max_rows: int | None = None,
+    max_keys: int | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """``many.join(one, key, how)``, where ``one`` has one row per key and ``many`` is skewed.
 
     The rows of a key with more than ``rows_per_shard`` rows are dealt to several shards, and only
-    that key's row of ``one`` is repeated for them. A caller who knows that ``many`` has at most
-    ``max_rows`` rows saves the search for hot keys when there can be none.
+    that key's row of ``one`` is repeated for them. A caller who has counted saves the search for
+    hot keys: it is skipped if ``many`` has few rows (``max_rows``), or if ``one`` has so few rows
+    (``max_keys``) that it can be broadcast.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if max_rows is not None and max_rows <= rows_per_shard:
         return many.join(one, key, how)
+    if max_keys is not None and max_keys <= MAX_BROADCAST_ROWS and how != "right":
+        return many.join(F.broadcast(one), key, how)
 
     hot = F.broadcast(
         many.groupBy(key)

@@ -45,8 +45,8 @@ def instant(text: str) -> str:
 
 
 DECODED = f"""payloads AS (
-    SELECT *, CASE WHEN try(json_type(decode(payload))) = 'OBJECT' THEN decode(payload) END AS body
-    FROM topic_records),
+    SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS body
+    FROM (SELECT *, try(decode(payload)) AS text FROM topic_records)),
 decoded AS (
     SELECT partition_no, record_offset, received_at, record_key, body IS NULL AS malformed,
         {instant("(body ->> 'Date')")} AS sent_at,

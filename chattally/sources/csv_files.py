@@ -32,9 +32,9 @@ def read_records(
     is_small = F.col("_metadata.file_size") <= small_file_bytes
     small_files = spark.read.text(path, wholetext=True).where(is_small)
     large_files = spark.read.text(path, lineSep="\n").where(~is_small)
-    records = _cut_files(small_files, dialect).unionByName(
-        _join_lines(_number_lines(large_files), dialect, runaway_bytes)
-    )
+    records = _cut_files(small_files, dialect)
+    if not large_files.isEmpty():
+        records = records.union(_join_lines(_number_lines(large_files), dialect, runaway_bytes))
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("raw_text", without_return)
@@ -46,7 +46,7 @@ def _cut_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.posexplode(dialect.records(content)).alias("record_no", "raw_text"),
-    )
+    ).withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def _join_lines(lines: DataFrame, dialect: Dialect, runaway_bytes: int) -> DataFrame:

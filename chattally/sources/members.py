@@ -29,10 +29,14 @@ def read_member_lines(spark: SparkSession, path: str) -> DataFrame:
         return schemas.empty_frame(spark, schemas.MEMBER_LINES)
     if is_table(path):
         return spark.read.schema(schemas.MEMBER_LINES).parquet(path)
-    lines = read_records(spark, path, MEMBER_EXPORT)
+    listing = spark.read.load(path, format="binaryFile").select("_metadata.file_path")
     file_id = F.row_number().over(Window.orderBy("file_path")).cast("bigint")
-    file_ids = lines.where(F.col("record_no") == 0).select("file_path", file_id.alias("file_id"))
-    numbered = spread_join(lines, file_ids, "file_path")
+    numbered = spread_join(
+        read_records(spark, path, MEMBER_EXPORT),
+        listing.withColumn("file_id", file_id),
+        "file_path",
+        max_keys=len(listing.inputFiles()),
+    )
     return numbered.select("file_id", F.col("record_no").alias("line_no"), "raw_text")
 
 

@@ -15,6 +15,8 @@ from chattally.functions.times import parse_instant
 from chattally.sources.dataset import stream_parquet
 
 KAFKA_SCHEME = "kafka://"
+RECORDS_PER_TASK = 1_000_000
+RECORDS_PER_BATCH = 2_000 * RECORDS_PER_TASK
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -33,12 +35,18 @@ class KafkaTopic:
 
     @property
     def read_options(self) -> dict[str, str]:
-        """Start at the earliest record, and carry on where offsets have been lost."""
+        """Start at the earliest record, and carry on where offsets have been lost.
+
+        A backlog comes in bounded batches, and several tasks share a partition that a busy author
+        has filled.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(RECORDS_PER_BATCH),
+            "maxRecordsPerPartition": str(RECORDS_PER_TASK),
             **self.options,
         }
 
@@ -140,16 +148,16 @@ def decode_records(
     then null. A missing field or an unreadable date is null on its own. Only the fields asked for
     are converted. Works on batches and streams.
     """
-    # from_json stops at the end of the first value and would overlook text after it. Inside an
-    # envelope, such text is a syntax error or hides the envelope's last field.
+    # from_json stops at the end of the first value and would overlook text after it. In a list with
+    # an end mark, such text is a syntax error or pushes the mark from its place.
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end":true}'))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":""}]}'))
     fields = ", ".join(f"{schemas.WIRE_NAMES[name]}: string" for name in columns)
-    schema = f"body struct<{fields}>, end boolean, damage string"
-    envelope = F.col("_envelope")
-    sound = envelope["body"].isNotNull() & envelope["end"].isNotNull() & envelope["damage"].isNull()
+    schema = f"items array<struct<{fields}, _end: string>>, damage string"
+    body, mark = (F.get("_envelope.items", position) for position in (0, 1))
+    sound = body.isNotNull() & mark["_end"].isNotNull() & F.col("_envelope.damage").isNull()
 
-    values = {name: F.when(sound, envelope["body"][schemas.WIRE_NAMES[name]]) for name in columns}
+    values = {name: F.when(sound, body[schemas.WIRE_NAMES[name]]) for name in columns}
     decoded = (
         records.withColumn("_envelope", F.from_json(wrapped, schema, _STRICT_JSON))
         .withColumns({**values, "malformed": ~sound})
