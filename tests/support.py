@@ -1,5 +1,6 @@
-"""Helpers shared by the tests: a session, small tables, and comparison with DuckDB."""
+"""Helpers shared by the tests: a session, small tables and streams, and comparison with DuckDB."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -8,12 +9,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chattally import schemas
-from chattally.sources.dataset import TABLES, table_path
+from chattally.operators.word_set import WordSet
+from chattally.sources.dataset import TABLES, stream_parquet, table_path
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def start_session() -> SparkSession:
@@ -31,28 +42,71 @@ def start_session() -> SparkSession:
     return spark
 
 
-def dataset(scale: str) -> str:
-    """The folder of one of the sample datasets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 def at(text: str) -> datetime:
     """An ISO time in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def _as_dicts(names: list[str], rows) -> list[dict]:
+    return [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which missing columns are null."""
     struct = StructType.fromDDL(schema)
-    dicts = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(_as_dicts(struct.names, rows), to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
-def messages(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    """Chat messages that are numbered in order and, unless given, all arrive at the same time."""
+def write_parquet(path: Path | str, schema: str, rows) -> None:
+    """Write rows like those of :func:`frame` as one Parquet file, without Spark."""
+    columns = (column.split() for column in schema.split(","))
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    pq.write_table(pa.Table.from_pylist(_as_dicts(fields.names, rows), fields), path)
+
+
+def numbered(rows: list[dict], start: int = 0) -> list[dict]:
+    """Messages that are numbered in order and, unless given, all arrive at the same time."""
     arrival = at("2024-06-01")
-    filled = [{"message_id": n, "received_at": arrival, **row} for n, row in enumerate(rows)]
-    return frame(spark, schemas.CHAT_MESSAGES, filled)
+    return [{"message_id": n, "received_at": arrival, **row} for n, row in enumerate(rows, start)]
+
+
+def messages(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A table of :func:`numbered` messages."""
+    return frame(spark, schemas.CHAT_MESSAGES, numbered(rows))
+
+
+def record(**fields) -> dict:
+    """A topic record whose payload has the given fields."""
+    return {"received_at": at("2024-06-01"), "payload": json.dumps(fields).encode()}
+
+
+def word_set(spark: SparkSession, *words: str, **options) -> WordSet:
+    """A set of the given words."""
+    return WordSet(frame(spark, "word string", [(word,) for word in words]), **options)
+
+
+class Inbox:
+    """A folder that is read as a stream and receives one file per delivery."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str, **options: str):
+        self._folder, self._schema, self._deliveries = folder / "inbox", schema, 0
+        self._folder.mkdir()
+        self.stream = stream_parquet(spark, str(self._folder), schema, **options)
+
+    def deliver(self, rows: list[dict]) -> DataFrame:
+        """Add a file with these rows, all at once, and return the stream."""
+        self._deliveries += 1
+        draft = self._folder / "_draft"
+        write_parquet(draft, self._schema, rows)
+        draft.rename(self._folder / f"{self._deliveries}.parquet")
+        return self.stream
+
+
+def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
+    """What an expression of the column ``value`` gives for each of the values."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows_of(rows.select(expression))]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -61,11 +115,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def bag(result) -> Counter:
+def bag(result: DataFrame | pa.Table | list) -> Counter:
     """Rows without their order."""
     return Counter(result if isinstance(result, list) else rows_of(result))
 
 
+def keyed(result: DataFrame) -> dict:
+    """The last column by the other columns, which must identify a row."""
+    rows = rows_of(result)
+    values = {row[0] if len(row) == 2 else row[:-1]: row[-1] for row in rows}
+    assert len(values) == len(rows)
+    return values
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the dataset's tables as views."""
     with duckdb.connect() as database:
@@ -82,8 +144,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     found, expected = result.toArrow(), run_sql(statement, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     if not any(pa.types.is_floating(field.type) for field in found.schema):
-        surplus, lacking = bag(found) - bag(expected), bag(expected) - bag(found)
-        assert (list(surplus)[:3], list(lacking)[:3]) == ([], [])
+        found, expected = bag(found), bag(expected)
+        surplus, lacking = list(found - expected), list(expected - found)
+        assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
         return
     ordered = [sorted(rows_of(table), key=repr) for table in (found, expected)]
     for row, wanted in zip(*ordered, strict=True):
