@@ -1,4 +1,4 @@
-"""Fields of CSV records.
+"""Records and fields of CSV text.
 
 Spark's CSV reader takes either ``""`` or ``\\"`` as an inner quote, while message exports mix
 both, and it does not tell an unclosed quote from a wrong field count. These expressions do.
@@ -23,57 +23,53 @@ class Dialect:
     backslash_escapes: bool
     multiline: bool
 
-    @property
-    def _enclosed(self) -> str:
-        return r'(?:[^"\\]++|""|\\.)*+' if self.backslash_escapes else r'(?:[^"]++|"")*+'
-
-    @property
-    def _field(self) -> str:
-        end = self._separator
-        bare = rf"(?:[^{end}\\]++|\\.?)*+" if self.backslash_escapes else f"[^{end}]*+"
-        return f'(?:"{self._enclosed}"|(?!")){bare}'
-
-    @property
-    def _separator(self) -> str:
-        return rf"\x{{{ord(self.separator):x}}}"
-
     def records(self, content: Column) -> Column:
         """The records of a whole file. A quote that is never closed takes the rest of the file."""
-        if not self.multiline:
-            return F.regexp_extract_all(content, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
-        end = rf"{self._separator}\n"
-        bare = rf"(?:[^{end}\\]++|\\[^\n]?)*+" if self.backslash_escapes else f"[^{end}]*+"
-        field = f'(?:"{self._enclosed}"|(?!")){bare}'
-        closed = rf"{field}(?:{self._separator}{field})*+(?=\n|\z)"
-        rest = r"(?:[^\n]++|\n(?!\z))*+"
-        return F.regexp_extract_all(content, F.lit(rf"(?s)(?!\z)({closed}|{rest})\n?"), 1)
-
-    def ends_in_quotes(self, text: Column) -> Column:
+        record = r"[^\n]*+"
+        if self.multiline:
+            field = self._field(ends_with_line=True)
+            closed = rf"{field}(?:{self._separator}{field})*+(?=\n|\z)"
+            record = rf"{closed}|(?:[^\n]++|\n(?!\z))*+"
+        return F.regexp_extract_all(content, F.lit(rf"(?s)(?!\z)({record})\n?"), 1)
+
+    def ends_in_quotes(self, record: Column) -> Column:
         """Whether a record stops inside an enclosed field."""
-        closed = rf"(?s)^{self._field}(?:{self._separator}{self._field})*+\z"
-        return text.contains('"') & ~text.rlike(closed)
+        closed = rf"(?s)^{self._field()}(?:{self._separator}{self._field()})*+\z"
+        return record.contains('"') & ~record.rlike(closed)
 
-    def raw_fields(self, text: Column) -> Column:
-        """A record's fields as written, or null if a quote is left open."""
-        pattern = rf"(?s){self._separator}({self._field})"
-        fields = F.regexp_extract_all(F.concat(F.lit(self.separator), text), F.lit(pattern), 1)
-        return F.when(~self.ends_in_quotes(text), fields)
+    def raw_fields(self, record: Column) -> Column:
+        """A record's fields, for :meth:`value` to finish, or null if a quote is left open."""
+        # Most enclosed fields hold no escape. They lose their quotes here and need nothing more.
+        opens_plain = rf'"(?=[^"\\]*+"(?:{self._separator}|\z))'
+        pattern = rf'(?s){self._separator}(?:{opens_plain})?+((?<=")[^"]*+|{self._field()})"?'
+        fields = F.regexp_extract_all(F.concat(F.lit(self.separator), record), F.lit(pattern), 1)
+        return F.when(~self.ends_in_quotes(record), fields)
 
     def value(self, raw_field: Column) -> Column:
         """The text that one of the :meth:`raw_fields` stands for."""
-        parts = f'(?s)^"({self._enclosed})"(.*)'
-        escape = r'["\\]' if self.backslash_escapes else '"'
-        inside = F.regexp_replace(F.regexp_extract(raw_field, parts, 1), f"(?s){escape}(.)", "$1")
-        after = self._bare_value(F.regexp_extract(raw_field, parts, 2))
-        return F.when(raw_field.startswith('"'), F.concat(inside, after)).otherwise(
-            self._bare_value(raw_field)
-        )
-
-    def _bare_value(self, text: Column) -> Column:
-        if not self.backslash_escapes:
-            return text
-        unescaped = F.regexp_replace(text, r"(?s)\\(.?)", "$1")
-        return F.when(text.contains("\\"), unescaped).otherwise(text)
+        # Each match goes on from the last one to the next quote, which is doubled or closing.
+        to_next_quote = rf'(?s)(?:^"|\G(?!^))((?:{self._inner_text})*+)"("|.*)'
+        text = F.regexp_replace(raw_field, to_next_quote, "$1$2")
+        is_escaped = raw_field.startswith('"')
+        if self.backslash_escapes:
+            text = F.regexp_replace(text, r"(?s)\\(.?)", "$1")
+            is_escaped |= raw_field.contains("\\")
+        return F.when(is_escaped, text).otherwise(raw_field)
+
+    @property
+    def _separator(self) -> str:
+        return rf"\x{{{ord(self.separator):x}}}"
+
+    @property
+    def _inner_text(self) -> str:
+        return r'[^"\\]++|\\.' if self.backslash_escapes else '[^"]++'
+
+    def _field(self, ends_with_line: bool = False) -> str:
+        ends, escapable = self._separator, "."
+        if ends_with_line:
+            ends, escapable = rf"{ends}\n", r"[^\n]"
+        bare = rf"(?:[^{ends}\\]++|\\{escapable}?)*+" if self.backslash_escapes else f"[^{ends}]*+"
+        return f'(?:"(?:{self._inner_text}|"")*+"|(?!")){bare}'
 
 
 MESSAGE_EXPORT = Dialect(separator=",", backslash_escapes=True, multiline=True)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from chattally.plans import activity, delivery, ingest, members, reports, totals, words
+from chattally.sources import exports
+from chattally.sources.dataset import read_table
 from chattally.streaming.runner import session_settings
 
 # For each query, the columns that it may read of its largest table and its number of shuffles.
@@ -62,3 +64,12 @@ def test_filters_reach_the_scan(plan_of):
 @pytest.mark.parametrize("query", [ingest.decode_topic_records, delivery.topic_decode_quality])
 def test_a_payload_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json") == 1
+
+
+def test_the_code_that_parses_exports_is_small_enough_for_the_jvm_to_compile(
+    spark, odd_dataset, capsys
+):
+    records = read_table(spark, odd_dataset, "export_records")
+    exports.accepted_messages(exports.check_records(records)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
