@@ -1,13 +1,44 @@
-"""Word reports by channel, by month and by phrase."""
+"""Word reports by spelling, by channel, by month and by phrase."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.analytics.reports import TOP_WORDS, most_frequent
 from chattally.analytics.totals import dated, word_counts, word_lists
+from chattally.functions.text import lower_case, words, written_words
 from chattally.functions.times import month_label, utc_month
 from chattally.operators.ranking import top_per_group
+from chattally.operators.skew import spread_join
 from chattally.operators.word_set import WordSet
+from chattally.workspace import materialize
+
+
+def word_spellings(messages: DataFrame, stop_words: WordSet) -> DataFrame:
+    """The word counts with each word's most common ``spelling``, such as ``déjà`` for ``dj``.
+
+    ``spellings`` is the number of lower-case forms that the word stands for, and
+    ``spelling_count`` how many of its occurrences the most common one has.
+    """
+    pieces = messages.select(F.explode(written_words("message")).alias("piece"))
+    forms = (
+        pieces.groupBy("piece")
+        .count()
+        .select(F.explode(words("piece")), lower_case(F.col("piece")), "count")
+        .toDF("word", "spelling", "uses")
+    )
+    commonest = F.min(F.struct(-F.col("uses"), "spelling"))["spelling"]
+    return (
+        stop_words.remove(forms)
+        .groupBy("word", "spelling")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("word")
+        .agg(
+            F.sum("uses").alias("count"),
+            F.count("*").alias("spellings"),
+            commonest.alias("spelling"),
+            F.max("uses").alias("spelling_count"),
+        )
+    )
 
 
 def top_words_by_channel(messages: DataFrame, stop_words: WordSet, k: int = TOP_WORDS) -> DataFrame:
@@ -18,6 +49,26 @@ def top_words_by_channel(messages: DataFrame, stop_words: WordSet, k: int = TOP_
     return ranked.select(*channel, "place", "word", "count")
 
 
+def channel_keywords(messages: DataFrame, stop_words: WordSet, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` words that set each channel name apart, where top words are alike everywhere.
+
+    They are the words whose ``count`` most exceeds the ``expected_count``, which the channel would
+    have if it used words as all channels together do. Messages without a channel are ignored.
+    """
+    placed = messages.where(F.col("channel").isNotNull())
+    counts = materialize(word_counts(placed, stop_words, "channel"), "channel-words")
+    rows, total = counts.agg(F.count("*"), F.sum("count")).first()
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("everywhere"))
+    by_channel = counts.groupBy("channel").agg((F.sum("count") / total).alias("share"))
+
+    compared = spread_join(counts, by_word, "word", max_rows=rows)
+    compared = spread_join(compared, by_channel, "channel", max_rows=rows)
+    compared = compared.withColumn("expected_count", F.col("everywhere") * F.col("share"))
+    excess = F.col("count") - F.col("expected_count")
+    ranked = top_per_group(compared.where(excess >= 1), ["channel"], [excess.desc(), "word"], k)
+    return ranked.select("channel", "place", "word", "count", "expected_count")
+
+
 def _monthly_word_counts(messages: DataFrame, stop_words: WordSet) -> DataFrame:
     """One row per word and month, so a window over a word is no longer than the calendar."""
     return word_counts(dated(messages), stop_words, utc_month("sent_at").alias("month"))

@@ -5,8 +5,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,9 +29,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
+    entries = system.listStatus(location) if system.exists(location) else []
+    if not entries:
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # All paths come over as one text, "{parent/a,parent/b}", since each call into the JVM is slow.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def size(spark: SparkSession, folder: str) -> int:

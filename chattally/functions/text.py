@@ -34,6 +34,13 @@ def words(text: Column | str, alphabet: str = "ascii") -> Column:
     return F.array_remove(F.split(lower_case(spaced, alphabet), " "), "")
 
 
+def written_words(text: Column | str) -> Column:
+    """The pieces from which :func:`words` makes its words, as written but for signs around them."""
+    letter = r"\p{L}\p{N}_"
+    pattern = rf"[{letter}](?:[^ {_ASCII_BREAKS}]*[{letter}\p{{M}}])?"
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def lower_case(text: Column, alphabet: str = "unicode") -> Column:
     """Lower-case a text by rules that do not depend on the executors' locale."""
     if alphabet == "ascii":

@@ -2,15 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chattally import schemas
 from chattally.analytics import reports, totals
 from chattally.operators.word_set import WordSet
 from chattally.sinks.damage import DamagedTableError, reading
+from chattally.sinks.keyed_table import KeyedTable
 from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
 from chattally.sources.members import read_members
 from chattally.workspace import Keep, drain, materialize, run_together, temporary_tables
@@ -18,6 +20,7 @@ from chattally.workspace import Keep, drain, materialize, run_together, temporar
 log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 5.0
+REFRESHED_LINES = f"refresh int, {reports.REPORT_LINES}"
 
 
 def store_totals(messages: DataFrame, stop_words: WordSet, store: TotalsStore) -> None:
@@ -64,6 +67,19 @@ def watch_reports(
         time.sleep(max(0.0, due - time.monotonic()))
 
 
+def record_reports(spark: SparkSession, refreshes: Iterable[DataFrame], path: str) -> DataFrame:
+    """Add each of the ``refreshes`` to the table at ``path``, where a front end can pick it up.
+
+    Returns all recorded lines with the number of their ``refresh``, the last of which ``is_final``.
+    """
+    history = KeyedTable(spark, path, REFRESHED_LINES, ["refresh", "report", "place"])
+    number = history.progress() or 0
+    for lines in refreshes:
+        number += 1
+        history.upsert(lines.withColumn("refresh", F.lit(number)), progress=number)
+    return history.read().withColumn("is_final", F.col("refresh") == number)
+
+
 def _refresh(
     store: TotalsStore, members_path: str | None, year: int | None, keep: Keep
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattally.analytics.reports import most_frequent
 from chattally.analytics.totals import word_lists
 from chattally.operators.word_set import WordSet
 from chattally.schemas import empty_frame
@@ -20,25 +21,26 @@ MAX_WEIGHTS = 1 << 24
 MAX_CHANNELS = 1 << 14
 
 
-def train(messages: DataFrame, stop_words: WordSet, model_path: str) -> bool:
+def train(
+    messages: DataFrame, stop_words: WordSet, model_path: str, max_channels: int = MAX_CHANNELS
+) -> bool:
     """Fit multinomial naive Bayes and save it in the new folder ``model_path``.
 
-    Returns False, and saves nothing, if no message has both a channel and a word. If the vocabulary
-    does not fit into :data:`MAX_WEIGHTS`, its rarest words are treated as unseen.
+    Returns False, and saves nothing, if no message has both a channel and a word. The model can
+    suggest the ``max_channels`` most used names. If the vocabulary does not fit into
+    :data:`MAX_WEIGHTS` beside them, its rarest words are treated as unseen.
     """
     examples = word_lists(messages.where(F.col("channel").isNotNull()), stop_words, "channel")
     with cached(examples.drop("message_id")) as examples:
-        names = examples.select("channel").distinct().orderBy("channel").take(MAX_CHANNELS + 1)
-        channels = [row.channel for row in names]
+        uses = examples.groupBy("channel").count().orderBy(most_frequent("channel"))
+        channels = [row.channel for row in uses.take(max_channels)]
         if not channels:
             return False
-        if len(channels) > MAX_CHANNELS:
-            raise ValueError(f"more than {MAX_CHANNELS} channel names; train per group of servers")
 
         counter = CountVectorizer(
             inputCol="words", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(channels), 16)
         ).fit(examples)
-        labels = StringIndexerModel.from_labels(channels, inputCol="channel", outputCol="label")
+        labels = StringIndexerModel.from_labels(channels, "channel", "label", handleInvalid="skip")
         bayes = NaiveBayes(smoothing=1.0, probabilityCol="", rawPredictionCol="").fit(
             labels.transform(counter.transform(examples))
         )

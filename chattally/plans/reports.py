@@ -4,13 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chattally.analytics import reports
 from chattally.jobs import dashboard
 from chattally.jobs.flow import run_flow
 from chattally.plans import inputs, sql, totals
-from chattally.sinks.parquet_table import ParquetTable
 from chattally.sinks.totals_store import TotalsStore
 from chattally.sources.dataset import read_table, table_path
 from chattally.sources.replay import replay_by_year
@@ -106,7 +104,7 @@ WITH {sql.EXPORTS}, {sql.report_lines("exported")} SELECT * FROM report_lines
 """
 
 
-def dashboard_live_refresh(spark: SparkSession, data_dir: str, every: float = 1.0) -> DataFrame:
+def dashboard_live_refresh(spark: SparkSession, data_dir: str, every: float = 2.0) -> DataFrame:
     """Refresh the reports again and again while the streaming job works through the topic.
 
     Returns the lines of every refresh, numbered by ``refresh``. Each shows whole batches of each
@@ -115,7 +113,7 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, every: float = 1.
     """
     folder = fresh_folder(spark, "live")
     store, stop_words = TotalsStore(spark, f"{folder}/totals"), inputs.stop_words(spark, data_dir)
-    history = ParquetTable(spark, f"{folder}/refreshes", f"refresh int, {reports.REPORT_LINES}")
+    members_path = table_path(data_dir, "members")
 
     def count_topic() -> None:
         for records in replay_by_year(read_table(spark, data_dir, "topic_records")):
@@ -123,12 +121,10 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, every: float = 1.
 
     with ThreadPoolExecutor(1) as pool:
         counting = pool.submit(inheritable_thread_target(spark)(count_topic))
-        members = table_path(data_dir, "members")
-        refreshes = dashboard.watch_reports(store, members, every=every, until=counting.done)
-        for number, lines in enumerate(refreshes, start=1):
-            history.append(lines.withColumn("refresh", F.lit(number)))
+        refreshes = dashboard.watch_reports(store, members_path, every=every, until=counting.done)
+        history = dashboard.record_reports(spark, refreshes, f"{folder}/refreshes")
         counting.result()
-    return history.read().withColumn("is_final", F.col("refresh") == number)
+    return history
 
 
 TOPIC_DASHBOARD_SQL = f"""

@@ -13,7 +13,7 @@ from chattally.streaming import channels, daily, users, words
 from chattally.streaming.landing import Landing
 from chattally.streaming.live_table import LiveTable
 from chattally.streaming.runner import AVAILABLE_NOW
-from chattally.streaming.totals import run_totals
+from chattally.streaming.totals import restore_totals, run_totals
 from chattally.workspace import fresh_folder
 
 
@@ -45,6 +45,13 @@ def stream_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_TOTALS_SQL = f"WITH {sql.DECODED}, {sql.totals('decoded')} SELECT * FROM totals"
 
 
+def restore_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job, then rewrite its three tables from its checkpoint alone."""
+    store = _count_topic(spark, data_dir, *TOTALS)
+    restore_totals(store, inputs.stop_words(spark, data_dir))
+    return store.read()
+
+
 def reconcile_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job, then compare its three tables with a batch recount of the topic."""
     store = _count_topic(spark, data_dir, *TOTALS)

@@ -52,6 +52,45 @@ FROM words GROUP BY word HAVING messages * 100 >= (SELECT count(message) FROM ch
 """
 
 
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each counted word the spelling that readers know it by, accents and hyphens included."""
+    return words.word_spellings(*inputs.text(spark, data_dir))
+
+
+WORD_SPELLINGS_SQL = rf"""
+WITH pieces AS (
+    SELECT unnest(regexp_split_to_array(message, '[ \t-\r'']')) AS message FROM chat_messages),
+{sql.words("pieces")},
+forms AS (
+    SELECT word, lower(regexp_replace(message, '^[^\pL\pN_]+|[^\pL\pN\pM_]+$', '', 'g')) AS form,
+        count(*) AS uses
+    FROM words GROUP BY ALL)
+SELECT word, sum(uses)::BIGINT AS count, count(*) AS spellings,
+    first(form ORDER BY uses DESC, form) AS spelling, max(uses) AS spelling_count
+FROM forms GROUP BY word
+"""
+
+
+def channel_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the ten words that each channel uses most beyond its share."""
+    return words.channel_keywords(*inputs.text(spark, data_dir))
+
+
+CHANNEL_KEYWORDS_SQL = f"""
+WITH {sql.words()},
+counts AS (
+    SELECT channel, word, count(*) AS count FROM words WHERE channel IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT *, sum(count) OVER (PARTITION BY word)
+        * (sum(count) OVER (PARTITION BY channel) / sum(count) OVER ()) AS expected_count
+    FROM counts)
+SELECT channel,
+    row_number() OVER (PARTITION BY channel ORDER BY expected_count - count, word)::INT AS place,
+    word, count, expected_count
+FROM compared WHERE count - expected_count >= 1 QUALIFY place <= 10
+"""
+
+
 def top_words_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten most used words in each channel of each server."""
     return words.top_words_by_channel(*inputs.text(spark, data_dir))

@@ -82,7 +82,8 @@ class KeyedTable:
             if not count:
                 return
             sized = changes.coalesce(max(1, count // MIN_ROWS_PER_FILE))
-            self.storage.commit(self._stamp(sized, base), base, base.parts, progress)
+            stamped = sized.withColumn("_version", F.lit(base.number + 1))
+            self.storage.commit(stamped, base, base.parts, progress)
         if len(base.parts) >= self._max_parts:
             self._compact_small_parts()
 
@@ -104,9 +105,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, *, progress=None) -> None:
         """Make ``rows``, which are unique by key, the whole table."""
-        base = self.storage.version()
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        self.storage.commit(self._stamp(changes, base), base, (), progress)
+        oldest = {"_deleted": F.lit(False), "_version": F.lit(0)}
+        self.storage.replace(rows.select(self.columns).withColumns(oldest), progress)
 
     def compact(self) -> None:
         """Rewrite the table so that it stores each live key once. Readers see no difference."""
@@ -137,7 +137,3 @@ class KeyedTable:
     def _live(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
         newest = self._newest(rows) if len(parts) > 1 else rows
         return newest.where(~F.col("_deleted")).select(self.columns)
-
-    @staticmethod
-    def _stamp(changes: DataFrame, base: Version) -> DataFrame:
-        return changes.withColumn("_version", F.lit(base.number + 1))

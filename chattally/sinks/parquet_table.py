@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chattally import files
 from chattally.schemas import empty_frame
-from chattally.sinks.damage import DamagedTableError
+from chattally.sinks.damage import DamagedTableError, reading
 
 RETENTION = timedelta(minutes=30)
 
@@ -56,14 +56,15 @@ class ParquetTable:
 
     def version(self) -> Version:
         """The latest committed state."""
-        folder = f"{self.path}/_versions"
-        names = [name for name in files.names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        number = self._latest_number()
+        if not number:
             return Version()
+        path = self._version_file(number)
         try:
-            return Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+            with reading(path):
+                return Version(**json.loads(files.read_text(self.spark, path)))
         except (ValueError, TypeError) as error:
-            raise DamagedTableError(f"{names[-1]} of {self.path} is no version file") from error
+            raise DamagedTableError(f"{path} is no version file") from error
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of the latest version. Later batches do not show."""
@@ -78,8 +79,12 @@ class ParquetTable:
         self.commit(rows, base, base.parts, progress)
 
     def replace(self, rows: DataFrame, progress: object = None) -> None:
-        """Make these rows the whole table."""
-        self.commit(rows, self.version(), (), progress)
+        """Make these rows the whole table, which also repairs a damaged one."""
+        try:
+            base = self.version()
+        except DamagedTableError:
+            base = Version(self._latest_number())
+        self.commit(rows, base, (), progress)
 
     def commit(self, rows: DataFrame, base: Version, kept: Sequence[str], progress: object) -> None:
         """Follow ``base`` with a version of the ``kept`` parts and one new part holding ``rows``.
@@ -95,9 +100,9 @@ class ParquetTable:
             raise
         parts = [*kept, folder.rpartition("/")[2]]
         version = Version(base.number + 1, parts, base.progress if progress is None else progress)
-        self._own.create_text(self._version_file(version), json.dumps(vars(version)))
+        self._own.create_text(self._version_file(version.number), json.dumps(vars(version)))
         dropped = [f"{self.path}/{part}" for part in base.parts if part not in parts]
-        self._expire([self._version_file(base), *dropped])
+        self._expire([self._version_file(base.number), *dropped])
 
     def unused_parts(self) -> list[str]:
         """Folders outside the latest version; deletable while nobody writes or still reads them."""
@@ -105,8 +110,13 @@ class ParquetTable:
         names = files.names(self.spark, self.path)
         return [f"{self.path}/{n}" for n in names if n.startswith("part-") and n not in used]
 
-    def _version_file(self, version: Version) -> str:
-        return f"{self.path}/_versions/{version.number:012}.json"
+    def _latest_number(self) -> int:
+        names = files.names(self.spark, f"{self.path}/_versions")
+        numbers = (name.removesuffix(".json") for name in names)
+        return max((int(number) for number in numbers if number.isdigit()), default=0)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012}.json"
 
     def _expire(self, superseded: list[str]) -> None:
         now = time.monotonic()

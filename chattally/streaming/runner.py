@@ -1,6 +1,7 @@
 """Starting streaming queries and running several of them as one job."""
 
 import hashlib
+import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chattally.workspace import is_local
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
@@ -62,9 +65,11 @@ def start_query(
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     digest = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
     with _STARTING, session_settings(spark, {**_unset_defaults(spark), **(settings or {})}):
-        return writer.trigger(**timing).start(
+        query = writer.trigger(**timing).start(
             queryName=f"{name}-{digest}", checkpointLocation=checkpoint
         )
+    log.info("Started %s with trigger %s and checkpoint %s", name, trigger, checkpoint)
+    return query
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:

@@ -48,12 +48,27 @@ def start_totals(
     reading the topic once per total. A failure in one total stops the job either way. Checkpoints
     belong to a choice of ``totals`` and ``separate``; another choice recounts from the start.
     """
-    if not totals or not set(totals) <= set(TOTALS):
-        raise ValueError(f"totals must be among {TOTALS}")
-    names = [name for name in _COLUMNS if name in totals]
-    groups = [[name] for name in names] if separate else [names]
-    starts = (_start_group(records, stop_words, store, group, trigger) for group in groups)
-    return StreamingJob(starts, trigger)
+    groups = _groups(totals, separate)
+    return StreamingJob((_start(records, stop_words, store, g, trigger) for g in groups), trigger)
+
+
+def restore_totals(
+    store: TotalsStore,
+    stop_words: WordSet | None,
+    *,
+    totals: Sequence[str] = TOTALS,
+    separate: bool = False,
+) -> None:
+    """Rewrite lost or damaged tables from the stopped job's checkpoints.
+
+    The streaming state holds every total, so nothing is read from the topic, which may no longer
+    have the old records. It holds the stop words too, so this also applies a changed stop list.
+    """
+    for names in _groups(totals, separate):
+        state = store.spark.read.load(store.checkpoint("-".join(names)), format="statestore")
+        with cached(state.select("key.total", "key.item", "value.count")) as counts:
+            for name in names:
+                store.table(name).replace(_rows_of(counts, names, name, stop_words))
 
 
 def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -67,12 +82,31 @@ def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         decode_records(records, [_COLUMNS[name] for name in names])
         .select(listed)
-        .groupBy(F.least("position", F.lit(len(names) - 1)).alias("total"), "item")
+        .withColumn("total", F.least("position", F.lit(len(names) - 1)))
+        .groupBy("total", "item")
         .count()
     )
 
 
-def _start_group(
+def _groups(totals: Sequence[str], separate: bool) -> list[list[str]]:
+    """The names of the totals that each query keeps."""
+    if not totals or not set(totals) <= set(TOTALS):
+        raise ValueError(f"totals must be among {TOTALS}")
+    names = [name for name in _COLUMNS if name in totals]
+    return [[name] for name in names] if separate else [names]
+
+
+def _rows_of(
+    counts: DataFrame, names: list[str], name: str, stop_words: WordSet | None
+) -> DataFrame:
+    """One total's rows among the result of :func:`count_items`."""
+    rows = counts.where(F.col("total") == names.index(name))
+    rows = rows.select(F.col("item").alias(KEYS[name]), "count")
+    # Stop words are dropped from the counted words: one test per word, not per occurrence.
+    return stop_words.remove(rows) if stop_words and name == WORDS else rows
+
+
+def _start(
     records: DataFrame,
     stop_words: WordSet | None,
     store: TotalsStore,
@@ -82,10 +116,7 @@ def _start_group(
     tables = {name: store.table(name) for name in names}
 
     def upsert(changes: DataFrame, name: str) -> None:
-        rows = changes.where(F.col("total") == names.index(name))
-        rows = rows.select(F.col("item").alias(KEYS[name]), "count")
-        # Stop words are dropped from the counted words: one test per word, not per occurrence.
-        tables[name].upsert(stop_words.remove(rows) if stop_words and name == WORDS else rows)
+        tables[name].upsert(_rows_of(changes, names, name, stop_words))
 
     def write(changes: DataFrame, batch_id: int) -> None:
         if len(names) == 1:

@@ -35,6 +35,10 @@ class UserTotalChanges(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
+    def read(self) -> DataFrame:
+        """All changes so far. No row is ever overwritten, so there is nothing to merge."""
+        return self.table.storage.read().select(self.table.columns)
+
 
 class DistinctUserCounts(LiveTable):
     """Messages per user, counting each resent message once however late it comes again.

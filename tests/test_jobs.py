@@ -115,6 +115,13 @@ def test_users_are_shown_by_id_without_a_readable_member_list(store, tmp_path, c
     assert "by id" in caplog.text
 
 
+def test_recorded_refreshes_are_numbered_on_from_run_to_run(spark, store, folder):
+    for _ in range(2):
+        once = dashboard.watch_reports(store, None, until=lambda: True)
+        history = dashboard.record_reports(spark, once, f"{folder}/history")
+    assert keyed(history.groupBy("refresh", "is_final").count()) == {(1, False): 18, (2, True): 18}
+
+
 def test_other_failures_are_not_taken_for_damage(store, monkeypatch):
     def fail(totals):
         return totals.select(F.raise_error("made to fail").cast("string").alias("report"))

@@ -59,12 +59,13 @@ def test_held_out_messages_get_the_channel_that_naive_bayes_gives(spark, request
         assert score(predicted, words) == pytest.approx(max(score(name, words) for name in names))
 
 
-def test_unseen_words_get_the_most_used_channel(spark, folder):
+@pytest.mark.parametrize(("max_channels", "suggested"), [(2, "a"), (1, "b")])
+def test_what_is_unknown_gets_the_most_used_channel(spark, folder, max_channels, suggested):
     rows = [{"channel": name, "message": name} for name in ("a", "b", "b")]
-    assert channels.train(messages(spark, rows), word_set(spark), f"{folder}/model")
+    assert channels.train(messages(spark, rows), word_set(spark), f"{folder}/model", max_channels)
     asked = messages(spark, [{"message": "unseen"}, {"message": "a a a"}, {"message": "é"}])
     predicted = channels.predict(asked, word_set(spark), f"{folder}/model")
-    assert keyed(predicted.drop("channel")) == {0: "b", 1: "a"}
+    assert keyed(predicted.drop("channel")) == {0: "b", 1: suggested}
 
 
 @pytest.mark.parametrize("dataset", ["sample_dataset", "odd_dataset"])

@@ -16,7 +16,7 @@ from chattally.sinks.keyed_table import KeyedTable
 from chattally.sinks.totals_store import MONTHS, TOTALS, USERS, WORDS, TotalsStore
 from chattally.sources.topics import FolderTopic
 from chattally.streaming.runner import AVAILABLE_NOW, STATE_DEFAULTS
-from chattally.streaming.totals import start_totals
+from chattally.streaming.totals import restore_totals, start_totals
 from tests.support import Inbox, assert_matches_sql, frame, keyed, record, rows_of, word_set
 
 FIRST = [record(Date="2024-05-01", UserID="1", Message="Le chat, chat"), {"payload": b"{cut"}]
@@ -110,6 +110,18 @@ def test_a_reset_rebuilds_from_the_earliest_record(store, inbox):
     assert keyed(store.read()) == AFTER_FIRST
 
 
+@BOTH_MODES
+def test_damaged_tables_are_restored_from_the_checkpoint(spark, store, inbox, separate):
+    catch_up(inbox.deliver(FIRST), store, stop_words=["chat"], separate=separate)
+    for name, victims in {MONTHS: "part-*/*.parquet", USERS: "_versions/*.json"}.items():
+        for path in Path(store.table(name).path).glob(victims):
+            path.write_text("made-up damage")
+    restore_totals(store, word_set(spark, "le"), separate=separate)
+    assert keyed(store.read()) == AFTER_FIRST
+    catch_up(inbox.deliver(SECOND), store, separate=separate)
+    assert keyed(store.read()) == AFTER_BOTH
+
+
 def test_the_job_may_start_before_anything_is_published(spark, store, folder):
     topic = FolderTopic(f"{folder}/topic")
     with start_totals(topic.read_stream(spark), None, store, trigger="100 milliseconds") as job:

@@ -47,7 +47,7 @@ def test_foreign_files_are_never_discarded(spark, tmp_path):
 
 
 def test_names_are_listed_as_they_are(spark, folder):
-    names = ["a b", "per%20cent", "x=1", "é"]
+    names = ["a b,c", "per%20cent", "x=1", "é"]
     for name in names:
         Path(folder, name).touch()
     assert files.names(spark, folder) == names
