@@ -12,7 +12,7 @@ from chattally.functions.times import month_label, utc_day, utc_month
 from chattally.operators.skew import spread_join
 from chattally.operators.word_set import WordSet
 from chattally.schemas import empty_frame
-from chattally.workspace import cached, materialize, shuffle_partitions, temporary_tables
+from chattally.workspace import cached, materialize, temporary_tables
 
 TOPIC_SHARES = "month string, topic int, top_words string, messages double, share double"
 
@@ -50,7 +50,7 @@ def conversations(messages: DataFrame, stop_words: WordSet) -> DataFrame:
         spread_join(said, busy, "talk", "left", max_keys=busy.count())
         .where(F.col("message") != "")
         .select("talk", run.alias("run"), hand.alias("hand"), "message")
-        .repartition(shuffle_partitions(messages.sparkSession), *document)
+        .repartition(*document)
         .groupBy(document)
         .agg(F.count("*").alias("messages"), words(text).alias("words"))
     )
@@ -64,7 +64,7 @@ def topic_shares(
 
     A conversation's ``messages`` are divided among its topics in proportion, so the ``share``
     values of a month sum to 1. The model is open to chance: numbering and borders of the topics
-    may change with the seed and with the number of shuffle partitions.
+    may change with the seed and with the partitioning.
     """
     spark = messages.sparkSession
     with temporary_tables(spark, "conversations") as store:

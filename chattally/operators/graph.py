@@ -1,11 +1,13 @@
 """PageRank and connected components over links between non-empty string ids."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.operators.skew import ROWS_PER_SHARD, spread_join
 from chattally.schemas import empty_frame
-from chattally.workspace import cached, materialize, temporary_tables
+from chattally.workspace import cached, materialize, tasks_for, temporary_tables
 
 _POOL = ""
 _ITERATIONS_PER_TABLE = 5
@@ -36,13 +38,13 @@ def page_rank(
         if not total:
             return empty_frame(spark, "node string, weight bigint, score double")
 
-        pool_shards = F.lit(-(-total // rows_per_shard)).cast("bigint")
+        pool_shards = F.lit(math.ceil(total / rows_per_shard)).cast("bigint")
         start = nodes.select("node", "shards", F.lit(1 / total).alias("score")).union(
             spark.range(1).select(F.lit(_POOL), pool_shards, F.lit(dead_ends / total))
         )
         flows = store(_flows(links, nodes, start, pool_shards, link_count, rows_per_shard))
-        place = ["node", "shard"]
-        with cached(flows.repartition(*place).sortWithinPartitions(*place)) as flows:
+        place, tasks = ["node", "shard"], tasks_for(spark, link_count + total)
+        with cached(flows.repartition(tasks, *place).sortWithinPartitions(*place)) as flows:
             scores = start
             for done in range(1, iterations + 1):
                 scores = _pass_on(scores, flows, damping)
@@ -66,7 +68,14 @@ def _describe_nodes(links: DataFrame, rows_per_shard: int) -> DataFrame:
     )
 
 
-def _flows(links, nodes, start, pool_shards, link_count: int, rows_per_shard: int) -> DataFrame:
+def _flows(
+    links: DataFrame,
+    nodes: DataFrame,
+    start: DataFrame,
+    pool_shards: Column,
+    link_count: int,
+    rows_per_shard: int,
+) -> DataFrame:
     """The ``share`` of each ``node``'s score that goes to each ``target``.
 
     An extra node, the pool, always holds the summed score of the dead ends: whatever flows to a

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattally.workspace import materialize, shuffle_partitions
+from chattally.workspace import materialize, tasks_for
 
 # Numbers are matched with their successors in blocks of 2**22, then of 2**43, then all together.
 # Each step leaves one open row per block for the next, so no window exceeds 2**22 rows.
@@ -17,12 +17,12 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` of all rows earlier in ``order``, or null.
 
-    The rows are cut into ``blocks`` ranges (by default one per shuffle partition). ``order`` must
-    be unique, which keeps the ranges even. Each range is scanned on its own, and only one maximum
-    per range crosses to the later ones. The ranges are written down because their bounds come
-    from a sample, and both uses must see the same ones.
+    The rows are cut into ``blocks`` ranges, by default at most one per shuffle partition. ``order``
+    must be unique, which keeps the ranges even. Each range is scanned on its own, and only one
+    maximum per range is broadcast to the later ones. The ranges are written down because their
+    bounds come from a sample, and both uses must see the same ones.
     """
-    blocks = blocks or shuffle_partitions(rows.sparkSession)
+    blocks = blocks or tasks_for(rows.sparkSession, rows.count())
     ranged = rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id())
     ranged = materialize(ranged, "ordered-blocks")
 

@@ -2,7 +2,7 @@
 
 A day closes when the newest message of the earlier batches lies more than the watermark delay
 past its end. Its state is then released, its totals stay in the table, and messages that still
-arrive for it are dropped.
+arrive for it are dropped. Spark's watermark starts at 1970, so earlier days are never open.
 """
 
 from datetime import timedelta

@@ -19,6 +19,8 @@ from chattally.files import OwnFiles
 # Computes rows into a table and returns them as read from there.
 Keep = Callable[[DataFrame], DataFrame]
 
+_ROWS_PER_TASK = 100_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process rather than on a cluster."""
@@ -30,6 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of partitions for data that must keep it: enough for all cores, or for its size."""
+    wanted = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext

@@ -16,6 +16,12 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def lost_caches(spark, monkeypatch) -> None:
+    """Whatever is cached is computed again at each use, as after the loss of all executors."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+
+
 @pytest.fixture(scope="session")
 def odd_dataset(tmp_path_factory) -> str:
     return datasets.write_dataset(tmp_path_factory.mktemp("odd"), datasets.odd_tables())

@@ -6,14 +6,17 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from chattally import schemas
+from chattally.plans.streams import stream_frequent_words
+from chattally.plans.totals import WORD_COUNTS_SQL
 from chattally.streaming import channels, daily, users, words
 from chattally.streaming.landing import Landing
 from chattally.streaming.live_table import LiveTable
 from chattally.streaming.runner import AVAILABLE_NOW
 from tests import brute_force
-from tests.support import Inbox, at, bag, frame, keyed, numbered, record, rows_of, word_set
+from tests.support import Inbox, at, bag, frame, keyed, numbered, record, rows_of, run_sql, word_set
 
 
 @pytest.fixture
@@ -35,6 +38,15 @@ def open_days(live: LiveTable) -> set[date]:
     return {start.date() for (start,) in rows_of(state.select("key.window.start"))}
 
 
+def assert_frequent_words(result: DataFrame, exact: Counter, capacity: int) -> None:
+    found, slack = rows_of(result), exact.total() / capacity
+    assert {word for word, count in exact.items() if count >= 2 * slack} <= {w for w, *_ in found}
+    for word, count, total in found:
+        assert total == exact.total()
+        assert exact[word] >= slack
+        assert 0 <= exact[word] - count <= slack
+
+
 def test_the_change_feed_holds_full_totals_of_changed_users(spark, folder, inbox):
     changes = users.UserTotalChanges(spark, folder)
     feed(changes, inbox, [sent(None), sent(None, None)], [sent(None, None), sent(None, "")])
@@ -64,6 +76,12 @@ def test_a_batch_that_was_written_but_not_checkpointed_is_applied_once(spark, fo
     assert keyed(counts(spark, folder).read()) == {"1": 3}
 
 
+def test_a_batch_that_is_computed_again_finds_the_same_resends(spark, folder, inbox, lost_caches):
+    counts, first = users.DistinctUserCounts(spark, folder), sent("2020-01-01")
+    feed(counts, inbox, [first, sent(None)], [first, sent("2021-01-01"), sent(None)])
+    assert keyed(counts.read()) == {"1": 4}
+
+
 def test_a_table_without_its_checkpoint_is_not_resumed(spark, folder, inbox):
     counts = users.DistinctUserCounts(spark, folder)
     counts.table.upsert(frame(spark, counts.schema, [("1", 5)]), progress=3)
@@ -161,13 +179,14 @@ def test_frequent_words_keep_their_bounds_in_a_small_summary(spark, folder, inbo
         feed(summary, inbox, [{"message": f"le {word}"} for word in batch] + [{}])
         assert summary.table.read().count() <= capacity + 1
 
-    exact, found = Counter(sum(batches, [])), rows_of(summary.read())
-    slack = exact.total() / capacity
-    assert {word for word, count in exact.items() if count >= 2 * slack} <= {w for w, *_ in found}
-    for word, count, total in found:
-        assert total == exact.total()
-        assert exact[word] >= slack
-        assert 0 <= exact[word] - count <= slack
+    assert_frequent_words(summary.read(), Counter(sum(batches, [])), capacity)
+
+
+@pytest.mark.parametrize("dataset", ["sample_dataset", "odd_dataset"])
+def test_frequent_words_of_a_dataset(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    exact = Counter(keyed(run_sql(WORD_COUNTS_SQL, data_dir)))
+    assert_frequent_words(stream_frequent_words(spark, data_dir), exact, capacity=2_000)
 
 
 def test_landing_keeps_every_record_once_and_feeds_other_jobs(spark, tmp_path):

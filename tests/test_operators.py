@@ -62,6 +62,12 @@ def test_a_spread_join_equals_a_plain_join(spark, how):
     )
 
 
+@pytest.mark.parametrize(("max_keys", "salted"), [(5, False), (skew.MAX_BROADCAST_ROWS + 1, True)])
+def test_only_a_side_counted_as_small_is_broadcast(spark, capsys, max_keys, salted):
+    skew.spread_join(spark.range(9), spark.range(5), "id", max_keys=max_keys).explain()
+    assert ("_shard" in capsys.readouterr().out) == salted
+
+
 def test_a_spread_join_deals_a_hot_key_to_many_tasks(spark):
     many = spark.range(9_000).select(F.least("id", F.lit(1_000)).alias("key"), "id")
     one = spark.range(2_000).toDF("key")

@@ -72,6 +72,12 @@ def test_a_restart_reads_only_new_records_and_counts_late_ones(store, inbox, sep
     assert versions(store) == [2, 2, 2]
 
 
+def test_a_batch_that_is_computed_again_counts_once(store, inbox, lost_caches):
+    inbox.deliver(FIRST)
+    catch_up(inbox.deliver(SECOND), store)
+    assert keyed(store.read()) == AFTER_BOTH
+
+
 def test_a_table_appears_with_its_first_row(store, inbox):
     inbox.deliver([])
     catch_up(inbox.deliver([record(Message="le")]), store)
