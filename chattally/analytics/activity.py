@@ -1,17 +1,28 @@
 """Activity of servers, channels and users over time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.analytics.reports import MONTHS_OF_YEAR
 from chattally.analytics.totals import authored, dated
 from chattally.functions.text import comma_list, file_extension
-from chattally.functions.times import month_label, month_number, utc_day, utc_hour, utc_month
+from chattally.functions.times import (
+    in_micros,
+    month_label,
+    month_number,
+    utc_day,
+    utc_hour,
+    utc_month,
+)
 from chattally.operators.columns import with_column_once
+from chattally.operators.ordered import with_earlier_max
 from chattally.operators.zero_fill import from_series, to_series, zero_fill
 
 GRAINS = ("all", "server", "channel", "month")
 HOURS_OF_WEEK = range(7 * 24)
+REPLY_LIMIT = timedelta(minutes=30)
 
 
 def server_month_series(messages: DataFrame) -> DataFrame:
@@ -132,6 +143,31 @@ def server_directory(messages: DataFrame) -> DataFrame:
     )
 
 
+def reply_times(messages: DataFrame, limit: timedelta = REPLY_LIMIT) -> DataFrame:
+    """For each server and channel: its ``messages``, the ``replies`` and their ``mean_seconds``.
+
+    A reply follows another user's message in the channel within ``limit``. Messages without author
+    or date are ignored. All channels are laid end to end and cut into even ranges, so a channel
+    with most of the messages is shared by many tasks.
+    """
+    order = ["server_id", "channel", "sent_at", "message_id"]
+    posts = authored(dated(messages)).select(*order, "user_id")
+    # The greatest of all earlier rows, compared by the order itself, is the one just before.
+    linked = with_earlier_max(posts, order, F.struct(posts.columns), "previous")
+    wait = F.unix_micros("sent_at") - F.unix_micros("previous.sent_at")
+    is_reply = (
+        F.col("previous.server_id").eqNullSafe(F.col("server_id"))
+        & F.col("previous.channel").eqNullSafe(F.col("channel"))
+        & (F.col("previous.user_id") != F.col("user_id"))
+        & (wait <= in_micros(limit))
+    )
+    return linked.groupBy("server_id", "channel").agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_reply).alias("replies"),
+        (F.avg(F.when(is_reply, wait)) / 1e6).alias("mean_seconds"),
+    )
+
+
 def activity_spikes(
     messages: DataFrame, days: int = 28, factor: int = 5, min_count: int = 10
 ) -> DataFrame:

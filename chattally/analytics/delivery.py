@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.analytics.totals import dated
 from chattally.functions.payloads import message_digest
-from chattally.functions.times import in_micros, month_label, utc_month
+from chattally.functions.text import lower_case
+from chattally.functions.times import in_micros, month_label, parse_instant, utc_month
+from chattally.operators.columns import with_column_once
 from chattally.operators.ordered import missing_ranges, with_earlier_max
-from chattally.sources.topics import decode_records
+from chattally.schemas import WIRE_NAMES
+from chattally.sources.topics import decode_records, decode_texts
 
 ARRIVAL_ORDER = ["received_at", "message_id"]
 WATERMARK_DELAY = timedelta(minutes=10)
@@ -45,6 +48,50 @@ def topic_decode_quality(records: DataFrame) -> DataFrame:
     )
 
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Each top-level ``field`` name in well-formed payloads, and when and how often it came.
+
+    Decoding passes over a field silently unless its ``status`` is ``known``. The other two are
+    ``miscased``, for a known name in other case, and ``unknown``.
+    """
+    known, field = list(WIRE_NAMES.values()), F.col("field")
+    names = F.array_distinct(F.json_object_keys(F.col("payload").cast("string")))
+    status = (
+        F.when(field.isin(known), "known")
+        .when(lower_case(field).isin([name.lower() for name in known]), "miscased")
+        .otherwise("unknown")
+    )
+    return (
+        decode_texts(records, ["user_id"])
+        .select("received_at", F.explode(F.when(~F.col("malformed"), names)).alias("field"))
+        .groupBy("field")
+        .agg(*_sightings())
+        .withColumn("status", status)
+    )
+
+
+def unreadable_dates(records: DataFrame) -> DataFrame:
+    """The dates that end up in the null month, by ``pattern``: their text with all digits as 9.
+
+    Each pattern comes with its smallest ``example`` and with when and how often it came, which
+    points to the producer that needs fixing.
+    """
+    written = with_column_once(decode_texts(records, ["sent_at"]), "date", F.col("sent_at"))
+    return (
+        written.where(F.col("date").isNotNull() & parse_instant(F.col("date")).isNull())
+        .groupBy(F.regexp_replace("date", "[0-9]", "9").alias("pattern"))
+        .agg(F.min("date").alias("example"), *_sightings())
+    )
+
+
+def _sightings() -> list[Column]:
+    return [
+        F.count("*").alias("records"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    ]
+
+
 def topic_offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are lost from each partition, and how many are ``missing``."""
     gaps = missing_ranges(records, "partition_no", "record_offset")

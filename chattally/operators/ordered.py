@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.workspace import materialize, tasks_for
@@ -13,7 +13,7 @@ _BLOCK_BITS = (22, 43, None)
 
 
 def with_earlier_max(
-    rows: DataFrame, order: Sequence[str], value: str, name: str, blocks: int | None = None
+    rows: DataFrame, order: Sequence[str], value: Column | str, name: str, blocks: int | None = None
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` of all rows earlier in ``order``, or null.
 
@@ -29,8 +29,8 @@ def with_earlier_max(
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_block")
-        .agg(F.max(value).alias(value))
-        .select("_block", F.max(value).over(earlier_blocks).alias("_carried"))
+        .agg(F.max(value).alias("_greatest"))
+        .select("_block", F.max("_greatest").over(earlier_blocks).alias("_carried"))
     )
     earlier_rows = (
         Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -104,6 +104,23 @@ WHERE server_id IS NOT NULL GROUP BY server_id
 """
 
 
+def channel_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how fast one user answers another in each channel."""
+    return activity.reply_times(inputs.messages(spark, data_dir))
+
+
+REPLY_TIMES_SQL = """
+WITH waits AS (
+    SELECT server_id, channel, CASE WHEN user_id <> lag(user_id) OVER thread
+        THEN epoch_us(sent_at) - epoch_us(lag(sent_at) OVER thread) END AS wait
+    FROM chat_messages WHERE sent_at IS NOT NULL AND user_id <> ''
+    WINDOW thread AS (PARTITION BY server_id, channel ORDER BY sent_at, message_id))
+SELECT server_id, channel, count(*) AS messages, count(*) FILTER (wait <= 1800000000) AS replies,
+    avg(wait) FILTER (wait <= 1800000000) / 1e6 AS mean_seconds
+FROM waits GROUP BY ALL
+"""
+
+
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a server was five times as busy as in the four weeks before."""
     return activity.activity_spikes(inputs.messages(spark, data_dir))

@@ -24,6 +24,39 @@ FROM decoded GROUP BY month
 """
 
 
+def topic_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the field names that producers send, to notice those that decoding passes over."""
+    return delivery.payload_fields(read_table(spark, data_dir, "topic_records"))
+
+
+_SIGHTINGS = """count(*) AS records,
+    min(received_at) AS first_received, max(received_at) AS last_received"""
+
+PAYLOAD_FIELDS_SQL = f"""
+WITH {sql.DECODED}, known AS (SELECT unnest({list(sql.FIELD_NAMES)}) AS name)
+SELECT field, {_SIGHTINGS},
+    CASE WHEN field IN (SELECT name FROM known) THEN 'known'
+        WHEN lower(field) IN (SELECT lower(name) FROM known) THEN 'miscased'
+        ELSE 'unknown' END AS status
+FROM (SELECT received_at, unnest(list_distinct(json_keys(body))) AS field FROM payloads)
+GROUP BY field
+"""
+
+
+def topic_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the patterns of the dates that cannot be read and so count under the null month."""
+    return delivery.unreadable_dates(read_table(spark, data_dir, "topic_records"))
+
+
+UNREADABLE_DATES_SQL = f"""
+WITH {sql.DECODED}
+SELECT translate(written, '012345678', '999999999') AS pattern, min(written) AS example,
+    {_SIGHTINGS}
+FROM (SELECT received_at, body ->> 'Date' AS written FROM payloads)
+WHERE written IS NOT NULL AND {sql.instant("written")} IS NULL GROUP BY pattern
+"""
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of lost topic records, which the streaming job passes over silently."""
     return delivery.topic_offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that the ``*_SQL`` statements of several queries share."""
 
+FIELD_NAMES = ("Date", "Channel", "ServerID", "ServerName", "UserID", "Message", "Attachments")
+
 
 def utc(column: str) -> str:
     """An instant as UTC clock time."""
@@ -97,8 +99,8 @@ LATEST_NAMES = f"""latest_names AS (
 
 def payload(*fields: str) -> str:
     """The JSON object of seven text fields."""
-    names = ("Date", "Channel", "ServerID", "ServerName", "UserID", "Message", "Attachments")
-    pairs = (f"'{name}', coalesce({field}, '')" for name, field in zip(names, fields, strict=True))
+    named = zip(FIELD_NAMES, fields, strict=True)
+    pairs = (f"'{name}', coalesce({field}, '')" for name, field in named)
     return f"json_object({', '.join(pairs)})::VARCHAR"
 
 

@@ -148,6 +148,14 @@ def decode_records(
     then null. A missing field or an unreadable date is null on its own. Only the fields asked for
     are converted. Works on batches and streams.
     """
+    decoded = decode_texts(records, columns)
+    if "sent_at" in columns:
+        decoded = decoded.withColumn("sent_at", parse_instant(F.col("sent_at")))
+    return decoded
+
+
+def decode_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`decode_records`, but ``sent_at`` stays the text that was sent."""
     # from_json stops at the end of the first value and would overlook text after it. In a list with
     # an end mark, such text is a syntax error or pushes the mark from its place.
     text = F.try_validate_utf8(F.col("payload").cast("string"))
@@ -158,11 +166,8 @@ def decode_records(
     sound = body.isNotNull() & mark["_end"].isNotNull() & F.col("_envelope.damage").isNull()
 
     values = {name: F.when(sound, body[schemas.WIRE_NAMES[name]]) for name in columns}
-    decoded = (
+    return (
         records.withColumn("_envelope", F.from_json(wrapped, schema, _STRICT_JSON))
         .withColumns({**values, "malformed": ~sound})
         .drop("_envelope")
     )
-    if "sent_at" in columns:
-        decoded = decoded.withColumn("sent_at", parse_instant(F.col("sent_at")))
-    return decoded

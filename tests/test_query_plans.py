@@ -61,7 +61,15 @@ def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(sent_at)]" in plan_of(activity.server_month_series)
 
 
-@pytest.mark.parametrize("query", [ingest.decode_topic_records, delivery.topic_decode_quality])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.decode_topic_records,
+        delivery.topic_decode_quality,
+        delivery.topic_payload_fields,
+        delivery.topic_unreadable_dates,
+    ],
+)
 def test_a_payload_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json") == 1
 
