@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattally.operators.skew import MAX_BROADCAST_ROWS
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``left.join(right, keys, how)``, except that null matches null."""
@@ -16,6 +18,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``wanted`` in all its columns.
+
+    ``wanted`` is counted first, so cache it if it is costly. If it is small, as the keys of one
+    batch usually are, it is broadcast and ``rows`` are scanned without a shuffle.
+    """
+    side = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted
+    return join_on_keys(rows, side, wanted.columns, "left_semi")
+
+
 def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``after`` with what a merge did to them.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattally import files
-from chattally.operators.keys import join_on_keys
+from chattally.operators.keys import matching
+from chattally.schemas import empty_frame
 from chattally.sinks.parquet_table import RETENTION, ParquetTable, Version
 from chattally.workspace import cached
 
@@ -63,8 +64,8 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
         parts = self.storage.version().parts
-        matches = join_on_keys(self.storage.read(parts), wanted, wanted.columns, "semi")
-        return self._live(matches, parts)
+        stored = self.storage.read(parts)
+        return self._live(matching(stored, wanted) if parts else stored, parts)
 
     def upsert(self, rows: DataFrame, *, deletes: DataFrame | None = None, progress=None) -> None:
         """Overwrite or insert ``rows`` and remove the keys in ``deletes``, as one batch.
@@ -99,9 +100,10 @@ class KeyedTable:
             self.upsert(sums, progress=progress)
 
     def delete(self, wanted: DataFrame) -> None:
-        """Remove the rows that :meth:`lookup` finds for ``wanted``."""
-        found = self.lookup(wanted)
-        self.upsert(found.limit(0), deletes=found)
+        """Remove the rows with the keys in ``wanted``, without reading the table."""
+        if self.exists():
+            nothing = empty_frame(self.spark, self.schema)
+            self.upsert(nothing, deletes=wanted.select(self.keys).distinct())
 
     def replace(self, rows: DataFrame, *, progress=None) -> None:
         """Make ``rows``, which are unique by key, the whole table."""

@@ -10,6 +10,7 @@ from chattally.analytics.reports import name_or_id
 from chattally.analytics.totals import authored, dated
 from chattally.functions.payloads import message_digest
 from chattally.functions.times import in_micros, utc_year
+from chattally.operators.keys import matching
 from chattally.operators.sessions import activity_spans, merge_spans
 from chattally.streaming.live_table import LiveTable
 from chattally.workspace import cached, materialize
@@ -149,5 +150,8 @@ class MemberProfiles(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(self._names, "user_id", "left").withColumn("display_name", name_or_id())
-        super().apply(named, batch_id)
+        # Spark 4.1 fails to join a cached plan to itself if it is sorted, as this batch would be.
+        with cached(batch.repartition("user_id")) as batch:
+            names = matching(self._names, batch.select("user_id"))
+            named = batch.join(names, "user_id", "left").withColumn("display_name", name_or_id())
+            super().apply(named, batch_id)

@@ -78,6 +78,12 @@ def test_a_batch_that_is_computed_again_counts_once(store, inbox, lost_caches):
     assert keyed(store.read()) == AFTER_BOTH
 
 
+def test_a_stop_list_too_long_for_the_plan_is_joined(spark, store, inbox):
+    listed = word_set(spark, "le", inline_limit=0)
+    start_totals(inbox.deliver(FIRST), listed, store, trigger=AVAILABLE_NOW).wait()
+    assert keyed(store.read()) == AFTER_FIRST
+
+
 def test_a_table_appears_with_its_first_row(store, inbox):
     inbox.deliver([])
     catch_up(inbox.deliver([record(Message="le")]), store)
