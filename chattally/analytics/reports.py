@@ -1,6 +1,6 @@
 """The dashboard's four reports. They read totals, never messages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattally.functions.text import display_name
@@ -10,6 +10,8 @@ from chattally.operators.zero_fill import from_series, to_series
 
 REPORT_LINES = "report string, place int, label string, count bigint"
 MONTHS_OF_YEAR = range(1, 13)
+
+# The lengths of the dashboard's two rankings.
 TOP_WORDS = 10
 TOP_USERS = 3
 
@@ -61,10 +63,16 @@ def _by_year_and_month(month_totals: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_years(month_totals: DataFrame) -> DataFrame:
+    years = _by_year_and_month(month_totals).agg(F.sort_array(F.collect_set("year")).alias("all"))
+    listed = years.select("all", F.posexplode("all").alias("position", "year"))
+    is_default = F.col("year") == F.array_max("all")
+    return listed.withColumns({"place": F.col("position") + 1, "is_default": is_default})
+
+
 def report_years(month_totals: DataFrame) -> DataFrame:
     """Each ``year`` with a message, and whether it ``is_default``, being the latest."""
-    years = _by_year_and_month(month_totals).select("year").distinct()
-    return years.withColumn("is_default", F.row_number().over(Window.orderBy(F.desc("year"))) == 1)
+    return _numbered_years(month_totals).select("year", "is_default")
 
 
 def month_series(month_totals: DataFrame, year: int | None = None) -> DataFrame:
@@ -92,9 +100,7 @@ def user_lines(user_totals: DataFrame, members: DataFrame) -> DataFrame:
 
 def month_lines(month_totals: DataFrame, year: int | None = None) -> DataFrame:
     """The reports ``years`` and ``months`` as :data:`REPORT_LINES`."""
-    years = report_years(month_totals).select(
-        F.row_number().over(Window.orderBy("year")), "year", F.lit(None).cast("bigint")
-    )
+    years = _numbered_years(month_totals).select("place", "year", F.lit(None).cast("bigint"))
     months = month_series(month_totals, year).select(F.col("month").cast("int"), "month", "count")
     return _as_lines("years", years).union(_as_lines("months", months))
 

@@ -105,6 +105,7 @@ def vocabulary_growth(messages: DataFrame, stop_words: WordSet) -> DataFrame:
             F.count_if("is_new").alias("new_words"),
         )
     )
+    # This window has one row per month.
     vocabulary = F.sum("new_words").over(Window.orderBy("month"))
     return months.withColumn("vocabulary", vocabulary).withColumn("month", month_label("month"))
 

@@ -107,8 +107,3 @@ class OwnFiles:
             system, location = _locate(self._spark, path)
             system.delete(location, True)
             self._paths.remove(path)
-
-    def discard_all(self) -> None:
-        """Remove everything that this object created."""
-        for path in list(self._paths):
-            self.discard(path)

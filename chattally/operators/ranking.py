@@ -15,8 +15,13 @@ def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
 
     Each task keeps only its best ``k`` rows, so the table is neither sorted nor shuffled.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    return numbered(rows.orderBy(*order).limit(k), order)
+
+
+def numbered(few_rows: DataFrame, order: Order) -> DataFrame:
+    """Rows that are few enough for one task, with their ``place`` from 1 as first column."""
+    place = (F.monotonically_increasing_id() + 1).cast("int")
+    return few_rows.coalesce(1).sortWithinPartitions(*order).select(place.alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:

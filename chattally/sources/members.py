@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally import files, schemas
 from chattally.functions.csv_fields import MEMBER_EXPORT
 from chattally.operators.columns import with_column_once
+from chattally.operators.ranking import numbered
 from chattally.operators.skew import spread_join
 from chattally.sinks.keyed_table import KeyedTable
 from chattally.sources.csv_files import read_records
@@ -30,14 +31,13 @@ def read_member_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_table(path):
         return spark.read.schema(schemas.MEMBER_LINES).parquet(path)
     listing = spark.read.load(path, format="binaryFile").select("_metadata.file_path")
-    file_id = F.row_number().over(Window.orderBy("file_path")).cast("bigint")
-    numbered = spread_join(
+    lines = spread_join(
         read_records(spark, path, MEMBER_EXPORT),
-        listing.withColumn("file_id", file_id),
+        numbered(listing, ["file_path"]),
         "file_path",
         max_keys=len(listing.inputFiles()),
     )
-    return numbered.select("file_id", F.col("record_no").alias("line_no"), "raw_text")
+    return lines.selectExpr("bigint(place) AS file_id", "record_no AS line_no", "raw_text")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

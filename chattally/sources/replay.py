@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattally import files
 from chattally.functions.times import utc_year
-from chattally.workspace import fresh_folder
+from chattally.workspace import temporary_folder
 
 
 def replay(rows: DataFrame, period: Column) -> Iterator[DataFrame]:
@@ -15,20 +15,21 @@ def replay(rows: DataFrame, period: Column) -> Iterator[DataFrame]:
 
     ``period`` is a non-null whole number; periods come in ascending order. A job that catches up
     after each step, under one checkpoint, sees each period as exactly one batch. The rows are
-    written once, by all tasks in parallel, so a period can be of any size.
+    copied once, by all tasks in parallel, so a period can be of any size. The copy is removed when
+    the replay ends.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "replay")
-    waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
-    known = F.coalesce(period.cast("bigint"), F.raise_error("a row has no replay period"))
-    rows.withColumn("period", known).write.partitionBy("period").parquet(waiting)
-    files.make_folder(spark, delivered)
-
-    stream = spark.readStream.schema(rows.schema).parquet(delivered, recursiveFileLookup=True)
-    names = [name for name in files.names(spark, waiting) if name.startswith("period=")]
-    for name in sorted(names, key=lambda name: int(name.removeprefix("period="))):
-        files.move(spark, f"{waiting}/{name}", f"{delivered}/{name}")
-        yield stream
+    with temporary_folder(spark, "replay") as folder:
+        waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
+        known = F.coalesce(period.cast("bigint"), F.raise_error("a row has no replay period"))
+        rows.withColumn("period", known).write.partitionBy("period").parquet(waiting)
+        files.make_folder(spark, delivered)
+
+        stream = spark.readStream.schema(rows.schema).parquet(delivered, recursiveFileLookup=True)
+        names = [name for name in files.names(spark, waiting) if name.startswith("period=")]
+        for name in sorted(names, key=lambda name: int(name.removeprefix("period="))):
+            files.move(spark, f"{waiting}/{name}", f"{delivered}/{name}")
+            yield stream
 
 
 def replay_by_year(rows: DataFrame) -> Iterator[DataFrame]:

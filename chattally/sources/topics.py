@@ -7,8 +7,9 @@ A record has a ``record_key`` (the author's id), a JSON ``payload``, a ``partiti
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chattally import files, schemas
 from chattally.functions.times import parse_instant
@@ -62,16 +63,21 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that are on the topic now."""
-        return from_kafka_rows(spark.read.load(format="kafka", **self.read_options))
+        return from_kafka_rows(self._load(spark, spark.read))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream."""
-        return from_kafka_rows(spark.readStream.load(format="kafka", **self.read_options))
+        return from_kafka_rows(self._load(spark, spark.readStream))
 
     def publish(self, records: DataFrame) -> None:
         """Send each ``payload`` under its ``record_key``, by which Kafka picks the partition."""
         to_kafka_rows(records).write.save(format="kafka", **self.write_options)
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Read with all cores, even if the topic has a single partition."""
+        cores = spark.sparkContext.defaultParallelism
+        return reader.option("minPartitions", cores).load(format="kafka", **self.read_options)
+
 
 @dataclass(frozen=True)
 class FolderTopic:

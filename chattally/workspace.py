@@ -5,6 +5,7 @@ Besides cutting lineage, a written table tells the planner its true size, so it
 when it really is small.
 """
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -39,14 +40,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a local session may go without naming one; it gets a folder that lasts for the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chattally-"))
+    scratch = tempfile.TemporaryDirectory(prefix="chattally-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 
@@ -66,13 +72,21 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, name: str) -> Iterator[Keep]:
-    """Yield a function like :func:`materialize` whose tables are removed after the block."""
-    own, parent = OwnFiles(spark), shared_folder(spark)
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Yield an unused path in the shared folder, and remove what the block has written there."""
+    own = OwnFiles(spark)
+    folder = own.new_folder(shared_folder(spark), name)
     try:
-        yield lambda rows: _write_and_read(rows, own.new_folder(parent, name))
+        yield folder
     finally:
-        own.discard_all()
+        own.discard(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Keep]:
+    """Yield a function like :func:`materialize` whose tables are removed after the block."""
+    with temporary_folder(spark, name) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
 
 
 @contextmanager

@@ -17,10 +17,12 @@ SHUFFLE_JOINS = {
 }
 
 
-def test_top_numbers_its_places(spark):
+@pytest.mark.parametrize("k", [3, 10])
+def test_top_numbers_its_places(spark, k):
     rows = frame(spark, "name string, size int", [("b", 2), ("a", 2), ("c", 3), ("d", 1)])
-    best = ranking.top(rows, [F.desc("size"), "name"], 3)
-    assert rows_of(best) == [(1, "c", 3), (2, "a", 2), (3, "b", 2)]
+    best = ranking.top(rows.repartition(4), [F.desc("size"), "name"], k)
+    assert rows_of(best) == [(1, "c", 3), (2, "a", 2), (3, "b", 2), (4, "d", 1)][:k]
+    assert keyed(best.where("name = 'b'").groupBy("name").max("place")) == {"b": 3}
 
 
 @pytest.mark.parametrize("k", [2, 1_200])

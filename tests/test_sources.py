@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chattally import schemas
+from chattally import files, schemas
 from chattally.sources import exports, members, stop_words, topics
 from chattally.sources.replay import replay
 from chattally.streaming.users import UserTotalChanges
+from chattally.workspace import shared_folder
 from tests.datasets import EXPORT_HEADER, MEMBER_HEADER
 from tests.support import at, bag, frame, keyed, messages, rows_of
 
@@ -127,3 +128,13 @@ def test_a_replay_gives_one_batch_per_period_in_numeric_order(spark, folder):
     for stream in replay(history, F.col("user_id")):
         feed.catch_up(stream)
     assert keyed(feed.read().drop("batch_year")) == {(0, "-1"): 1, (1, "9"): 2, (2, "10"): 1}
+
+
+def test_a_replay_removes_its_copy(spark):
+    def copies() -> set[str]:
+        return {name for name in files.names(spark, shared_folder(spark)) if "replay" in name}
+
+    earlier = copies()
+    made = [len(copies() - earlier) for _ in replay(spark.range(2), F.col("id"))]
+    assert made == [1, 1]
+    assert copies() == earlier

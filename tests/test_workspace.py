@@ -24,6 +24,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[-1] if chosen else None,
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert [workspace.shared_folder(session)] == [workspace.shared_folder(session)] == chosen
+    assert Path(chosen[0]).is_dir()
+
+
 def test_temporary_tables_are_removed_even_after_an_error(spark):
     with pytest.raises(KeyError), workspace.temporary_tables(spark, "numbers") as keep:
         paths = keep(spark.range(3)).inputFiles()
@@ -41,7 +53,7 @@ def test_foreign_files_are_never_discarded(spark, tmp_path):
         own.create_text(str(foreign), "overwritten")
 
     own.discard(str(foreign))
-    own.discard_all()
+    own.discard(str(mine))
     assert not mine.exists()
     assert foreign.read_text() == "keep"
 
