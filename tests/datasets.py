@@ -78,6 +78,16 @@ def write_dataset(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+def write_dataset_in_parts(folder: Path, tables: dict[str, list], parts: int) -> str:
+    """Write a dataset folder whose tables are each dealt out to several files."""
+    for name, schema in TABLES.items():
+        table = Path(table_path(str(folder), name))
+        table.mkdir()
+        for part in range(parts):
+            write_parquet(table / f"{part}.parquet", schema, tables[name][part::parts])
+    return str(folder)
+
+
 def odd_tables(size: int = 300, seed: int = 1) -> dict[str, list]:
     """Tables full of nulls, ties, repeats, border times and damage, with one very busy user."""
     chance = random.Random(seed)
