@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.analytics.stop_words import leaked_words
-from chattally.analytics.totals import monthly_counts, user_stats, word_counts
+from chattally.analytics.totals import monthly_counts
 from chattally.operators.keys import with_outcome
 from chattally.operators.ranking import first_per_group
 from chattally.operators.word_set import WordSet
@@ -12,7 +12,7 @@ from chattally.sinks.keyed_table import KeyedTable
 from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
 from chattally.sources.members import load_member_export
 from chattally.sources.stop_words import clean_entries
-from chattally.sources.topics import decode_records
+from chattally.streaming.totals import recount_totals
 
 
 def backfill_monthly_counts(table: KeyedTable, messages: DataFrame) -> None:
@@ -67,11 +67,7 @@ def reconcile_totals(store: TotalsStore, records: DataFrame, stop_words: WordSet
     One row per ``table_name`` with its number of ``items``, those ``missing`` from the table, those
     ``unexpected`` in it, those ``different`` in count, and the ``drift`` of its sum.
     """
-    recounts = {
-        WORDS: word_counts(decode_records(records, ["message"]), stop_words),
-        MONTHS: monthly_counts(decode_records(records, ["sent_at"])),
-        USERS: user_stats(decode_records(records, ["user_id"])),
-    }
+    recounts = recount_totals(records, stop_words)
     stored, recounted = F.col("stored"), F.col("recounted")
 
     def compare(name: str) -> DataFrame:

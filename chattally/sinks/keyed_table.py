@@ -67,7 +67,9 @@ class KeyedTable:
         stored = self.storage.read(parts)
         return self._live(matching(stored, wanted) if parts else stored, parts)
 
-    def upsert(self, rows: DataFrame, *, deletes: DataFrame | None = None, progress=None) -> None:
+    def upsert(
+        self, rows: DataFrame, *, deletes: DataFrame | None = None, progress: object = None
+    ) -> None:
         """Overwrite or insert ``rows`` and remove the keys in ``deletes``, as one batch.
 
         A key may occur once in a batch. Applying a batch again leaves the same table, and an empty
@@ -88,7 +90,7 @@ class KeyedTable:
         if len(base.parts) >= self._max_parts:
             self._compact_small_parts()
 
-    def add(self, increments: DataFrame, *, progress) -> None:
+    def add(self, increments: DataFrame, *, progress: object) -> None:
         """Add the values of ``increments`` to the stored ones; only their keys are written.
 
         This is not idempotent: before calling it, check by :meth:`progress` that the increments
@@ -105,7 +107,7 @@ class KeyedTable:
             nothing = empty_frame(self.spark, self.schema)
             self.upsert(nothing, deletes=wanted.select(self.keys).distinct())
 
-    def replace(self, rows: DataFrame, *, progress=None) -> None:
+    def replace(self, rows: DataFrame, *, progress: object = None) -> None:
         """Make ``rows``, which are unique by key, the whole table."""
         oldest = {"_deleted": F.lit(False), "_version": F.lit(0)}
         self.storage.replace(rows.select(self.columns).withColumns(oldest), progress)

@@ -43,10 +43,11 @@ def read_records(
 def _cut_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     # The line reader drops a byte order mark by itself, the whole-file reader does not.
     content = F.regexp_replace("value", r"\A\uFEFF", "")
-    return files.select(
+    records = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.posexplode(dialect.records(content)).alias("record_no", "raw_text"),
-    ).withColumn("record_no", F.col("record_no").cast("bigint"))
+    )
+    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
 def _join_lines(lines: DataFrame, dialect: Dialect, runaway_bytes: int) -> DataFrame:

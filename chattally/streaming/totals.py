@@ -19,7 +19,7 @@ from chattally.sinks.totals_store import KEYS, MONTHS, TOTALS, USERS, WORDS, Tot
 from chattally.sources.stop_words import read_stop_list
 from chattally.sources.topics import Topic, decode_records
 from chattally.streaming.runner import DEFAULT_TRIGGER, StreamingJob, start_query
-from chattally.workspace import cached, run_together
+from chattally.workspace import cached, materialize, run_together
 
 # The message column behind each total. Words come last, as a message has any number of them.
 _COLUMNS = {MONTHS: "sent_at", USERS: "user_id", WORDS: "message"}
@@ -71,6 +71,13 @@ def restore_totals(
                 store.table(name).replace(_rows_of(counts, names, name, stop_words))
 
 
+def recount_totals(records: DataFrame, stop_words: WordSet | None) -> dict[str, DataFrame]:
+    """What each table must hold after these records, from one batch pass over them."""
+    names = list(_COLUMNS)
+    counts = materialize(count_items(records, names), "recount")
+    return {name: _rows_of(counts, names, name, stop_words) for name in names}
+
+
 def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``count`` of each ``item`` of each ``total``, given as its position in ``names``."""
     items = {
