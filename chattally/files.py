@@ -71,18 +71,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. Fails if it exists."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file as :func:`create_file` does."""
+    create_file(spark, path, text.encode())
+
+
 class OwnFiles:
     """The paths that one writer has created in this run, and thus the only ones it may remove."""
 
