@@ -19,6 +19,7 @@ def spread_join(
     *,
     max_rows: int | None = None,
     max_keys: int | None = None,
+    counts: str | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """``many.join(one, key, how)``, where ``one`` has one row per key and ``many`` is skewed.
@@ -26,7 +27,8 @@ def spread_join(
     The rows of a key with more than ``rows_per_shard`` rows are dealt to several shards, and only
     that key's row of ``one`` is repeated for them. A caller who has counted saves the search for
     hot keys: it is skipped if ``many`` has few rows (``max_rows``), or if ``one`` has so few rows
-    (``max_keys``) that it can be broadcast.
+    (``max_keys``) that it can be broadcast, and it reads only ``one`` if that has each key's number
+    of rows in the column ``counts``.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -35,9 +37,10 @@ def spread_join(
     if max_keys is not None and max_keys <= MAX_BROADCAST_ROWS and how != "right":
         return many.join(F.broadcast(one), key, how)
 
+    sizes = one.select(key, counts) if counts else many.groupBy(key).count()
     hot = F.broadcast(
-        many.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+        sizes.toDF(key, "_rows")
+        .select(key, F.ceil(F.col("_rows") / rows_per_shard).alias("_shards"))
         .where(F.col("_shards") > 1)
         .orderBy(F.desc("_shards"), key)
         .limit(MAX_HOT_KEYS)
