@@ -2,7 +2,6 @@
 
 import json
 import math
-import os
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from chattally import schemas
 from chattally.operators.word_set import WordSet
-from chattally.sources.dataset import TABLES, stream_parquet, table_path
+from chattally.sources.dataset import stream_parquet
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -132,10 +131,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the dataset's tables as views."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = table_path(data_dir, table)
-            pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.sql(f"CREATE VIEW {table} AS FROM '{pattern}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return database.sql(statement).to_arrow_table()
 
 
