@@ -3,13 +3,12 @@
 import hashlib
 import logging
 import threading
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chattally.workspace import is_local
+from chattally.workspace import is_local, session_settings
 
 log = logging.getLogger(__name__)
 
@@ -31,22 +30,6 @@ _POLL_SECONDS = 0.1
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings during the block and put back what was there before."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,

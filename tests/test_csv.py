@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chattally.functions.csv_fields import MEMBER_EXPORT, MESSAGE_EXPORT, Dialect
 from chattally.sources.csv_files import read_records
-from chattally.streaming.runner import session_settings
+from chattally.workspace import session_settings
 from tests import brute_force
 from tests.support import evaluate, keyed
 

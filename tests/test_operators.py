@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattally.operators import graph, keys, ordered, ranking, skew, zero_fill
-from chattally.streaming.runner import session_settings
+from chattally.workspace import session_settings
 from tests import brute_force
 from tests.support import bag, frame, keyed, rows_of, word_set
 

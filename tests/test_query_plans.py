@@ -7,7 +7,7 @@ import pytest
 from chattally.plans import activity, delivery, ingest, members, reports, totals, words
 from chattally.sources import exports
 from chattally.sources.dataset import read_table
-from chattally.streaming.runner import session_settings
+from chattally.workspace import session_settings
 
 # For each query, the columns that it may read of its largest table and its number of shuffles.
 BUDGETS = {

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from chattally import files, workspace
-from chattally.streaming.runner import session_settings
+from chattally.workspace import session_settings
 
 
 def test_intermediate_tables_go_where_the_session_says(spark, folder):
