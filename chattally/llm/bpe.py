@@ -42,7 +42,7 @@ class ByteBpe:
         self._specials = _special_strings(json.loads(definition))
         self._classes = np.zeros(0x110000, np.uint8)
         self._merged: dict[bytes, bytes] = {}
-        library = self._load()
+        library = self._library
         self.vocabulary_size = max(library.get_vocab().values()) + 1
         self.whole_tokens: dict[bytes, bytes] = {}
         for token in range(self.vocabulary_size):
@@ -50,6 +50,11 @@ class ByteBpe:
             if library.encode(string, add_special_tokens=False).ids == [token]:
                 self.whole_tokens[string.encode()] = array("I", [token]).tobytes()
 
+    def __getstate__(self) -> dict:
+        """Executors get the proved table, and load the library and remember merges on their own."""
+        loaded = ("_library", "_model")
+        return {name: v for name, v in vars(self).items() if name not in loaded} | {"_merged": {}}
+
     @classmethod
     def from_file(cls, path: str | None = None) -> "ByteBpe":
         """Load a tokenizer's JSON file, by default :data:`DEFAULT_FILE` in ``$TOKENIZER_DIR``."""
@@ -118,16 +123,13 @@ class ByteBpe:
             self._classes[point] = next(joins, _SPACE)
         return self._classes.take(points)
 
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
         library.no_truncation()
         library.no_padding()
         return library
 
-    @cached_property
-    def _library(self) -> Tokenizer:
-        return self._load()
-
     @cached_property
     def _model(self):
         return self._library.model

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.llm.tasks import map_groups
 from chattally.operators.skew import spread_join
+from chattally.workers import map_groups
 from chattally.workspace import Keep
 
 LINKS_PER_TASK = 500_000

@@ -19,7 +19,8 @@ from xxhash import xxh3_64_intdigest
 
 from chattally.llm.arrays import mix
 from chattally.llm.documents import text_or_empty
-from chattally.llm.tasks import prepare_workers, text_function
+from chattally.llm.tasks import text_function
+from chattally.workers import prepare_workers
 
 # A fingerprint starts with k, the text's length and the hash of the whole text.
 _HEADER = struct.Struct("<BIQ")

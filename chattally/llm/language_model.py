@@ -20,15 +20,9 @@ from pyspark.sql import functions as F
 
 from chattally.llm.arrays import from_binary, owners, places, to_binary
 from chattally.llm.documents import id_and_text
-from chattally.llm.tasks import (
-    Batches,
-    lasting_table,
-    map_batches,
-    map_groups,
-    scratch_tables,
-    sliced,
-)
+from chattally.llm.tasks import lasting_table, scratch_tables, sliced
 from chattally.llm.words import index_words, ngrams_ending
+from chattally.workers import Batches, map_batches, map_groups
 
 _CHUNKS = "n_words bigint, doc_ids array<bigint>, bounds binary, vocabulary binary, words binary"
 _NGRAMS = "part bigint, chunk bigint, scored boolean, ngrams binary, counts binary"

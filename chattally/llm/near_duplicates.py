@@ -26,10 +26,11 @@ from chattally.llm.arrays import from_binary
 from chattally.llm.components import smallest_reachable
 from chattally.llm.documents import id_and_text, without
 from chattally.llm.minhash import shingle_sets, signature
-from chattally.llm.tasks import lasting_table, map_groups, scratch_tables, text_function
+from chattally.llm.tasks import lasting_table, scratch_tables, text_function
 from chattally.operators.keys import matching
 from chattally.operators.ranking import first_per_group, top_per_group
 from chattally.operators.skew import spread_join
+from chattally.workers import map_groups
 from chattally.workspace import Keep
 
 _BINS_PER_BAND = 8

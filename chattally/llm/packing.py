@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from chattally.llm.arrays import bounds_of, owners, places, to_binary
 from chattally.llm.bpe import ByteBpe
 from chattally.llm.documents import id_and_text
-from chattally.llm.tasks import Batches, lasting_table, map_batches, map_groups, sliced
+from chattally.llm.tasks import lasting_table, sliced
+from chattally.workers import Batches, map_batches, map_groups
 
 SEQUENCE_LENGTH = 2048
 

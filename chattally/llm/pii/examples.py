@@ -15,7 +15,7 @@ from chattally.llm.documents import text_or_empty
 from chattally.llm.pii.features import CUES, KEY_PREFIXES
 from chattally.llm.pii.model import SPANS, SPANS_TYPE
 from chattally.llm.pii.spans import KINDS, Span, digits_of, iban_remainder, passes_luhn
-from chattally.llm.tasks import Batches, map_batches
+from chattally.workers import Batches, map_batches
 
 # The characters that each placeholder of a template stands for. ``~`` is a word of the prose.
 _PLACEHOLDERS = {

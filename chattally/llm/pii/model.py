@@ -12,7 +12,7 @@ from chattally.llm.documents import text_or_empty
 from chattally.llm.pii.boosting import BoostedTrees, calibrate
 from chattally.llm.pii.features import describe
 from chattally.llm.pii.spans import KINDS, Span, candidate_spans
-from chattally.llm.tasks import Batches, map_batches
+from chattally.workers import Batches, map_batches
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from chattally.llm.arrays import mix, owners, places, sigmoid
 from chattally.llm.documents import id_and_text, text_or_empty
-from chattally.llm.tasks import Batches, map_batches, scratch_tables, sliced, text_function
+from chattally.llm.tasks import scratch_tables, sliced, text_function
 from chattally.llm.words import hash_words, ngrams_ending
+from chattally.workers import Batches, map_batches
 
 THRESHOLD = 0.7
 

@@ -13,7 +13,8 @@ from chattally.llm.arrays import to_binary
 from chattally.llm.bpe import TOKEN, ByteBpe
 from chattally.llm.documents import id_and_text
 from chattally.llm.packing import SEQUENCE_LENGTH
-from chattally.llm.tasks import Batches, lasting_table, map_batches, sliced
+from chattally.llm.tasks import lasting_table, sliced
+from chattally.workers import Batches, map_batches
 
 ROWS_PER_STREAM = 4096
 # One number per stream is broadcast. Beyond this many streams, each grows longer instead.

@@ -1,45 +1,20 @@
-"""Running array code in Spark tasks, and keeping the tables between a job's steps."""
-
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from functools import lru_cache
-from pathlib import Path
+"""Working through texts in slices of bounded size, and keeping the tables between a job's steps."""
+
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattally import files
-from chattally.llm.arrays import SLICE_BYTES, text_slices
-from chattally.workspace import Keep, fresh_folder, temporary_folder
-
-Batches = Iterable[pa.RecordBatch]
+from chattally.llm.arrays import text_slices
+from chattally.workers import Batches, prepare_workers
+from chattally.workspace import Keep, fresh_folder, session_settings, temporary_folder
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@lru_cache(maxsize=1)
-def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable on the executors, and bound the batches that they are sent.
-
-    Spark's default batch holds 10,000 rows, which is far too much memory for long documents.
-    """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 * SLICE_BYTES)))
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{fresh_folder(spark, package.name)}.zip"
-    files.create_file(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
@@ -53,34 +28,14 @@ def text_function(
     return by_slices
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``rows.mapInArrow`` for a function of this package."""
-    prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
-def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """``applyInArrow`` for a function of this package. The keys must bound the groups' size."""
-    prepare_workers(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
-
-
 def sliced(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column has a bounded size."""
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have each write in the block free its shuffle files when it ends, not at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return session_settings(spark, {_RELEASE_SHUFFLES: "true"})
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

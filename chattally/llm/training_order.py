@@ -22,8 +22,9 @@ from chattally.llm.arrays import bounds_of, from_binary, to_binary
 from chattally.llm.bpe import TOKEN
 from chattally.llm.feistel import Permutation
 from chattally.llm.packing import SEQUENCE_LENGTH
-from chattally.llm.tasks import Batches, map_batches, releasing_shuffles
+from chattally.llm.tasks import releasing_shuffles
 from chattally.schemas import empty_frame
+from chattally.workers import Batches, map_batches
 
 _STORED_SEQUENCES = (
     "slot bigint, sequence_id bigint, shard int, byte_offset bigint, n_tokens bigint, ids binary"
