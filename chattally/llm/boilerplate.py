@@ -109,8 +109,9 @@ def _decide(spread: DataFrame, lines: DataFrame, min_sites: int, precision: int)
         spread_join(lines, near, "line", max_keys=near.count())
         .groupBy("line", "first_doc_id")
         .agg(F.count_distinct("site").alias("sites"))
+        .where(F.col("sites") >= min_sites)
     )
-    return spread.where(is_clear).unionByName(exact.where(F.col("sites") >= min_sites)).drop("sites")
+    return spread.where(is_clear).unionByName(exact).drop("sites")
 
 
 def _cut(docs: DataFrame, cuts: DataFrame, report: bool) -> DataFrame:

@@ -113,7 +113,7 @@ class ByteBpe:
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Character classes. The library is asked about each new one, so its Unicode version holds."""
+        """Character classes by the library's own Unicode tables, asked once per character."""
         classes = self._classes.take(points)
         if classes.all():
             return classes

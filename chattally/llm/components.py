@@ -36,8 +36,8 @@ def smallest_reachable(
         jumps = store(spread_join(stars, above, "root", "left", max_rows=count))
         if jumps.where("next_root IS NOT NULL").isEmpty() and above.where("n_roots > 1").isEmpty():
             return stars
-        links = store(jumps.select("node", F.coalesce("next_root", "root").alias("root")).distinct())
-        dealt_by = ["node"]
+        skipped = jumps.select("node", F.coalesce("next_root", "root").alias("root"))
+        links, dealt_by = store(skipped.distinct()), ["node"]
 
 
 def _stars(links: pa.Table) -> pa.Table:

@@ -147,7 +147,9 @@ def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
     return with_fingerprint(windows, max(sizes))
 
 
-def _aligned_passages(windows: DataFrame, item_windows: DataFrame, index: HammingIndex) -> DataFrame:
+def _aligned_passages(
+    windows: DataFrame, item_windows: DataFrame, index: HammingIndex
+) -> DataFrame:
     entries = index.entries(item_windows).drop("size").withColumnRenamed("fingerprint", "indexed")
     pairs = index.probes(windows).join(F.broadcast(entries), "block")
     shift = F.col("start") - F.col("offset")
@@ -166,12 +168,13 @@ def _weights(items: DataFrame, n: int, store: Keep) -> DataFrame:
     )
     weighted = spread_join(shingles, store(rarity), "shingle", counts="uses")
     total = F.expr("sum(weight) OVER (PARTITION BY item)").alias("total")
-    return store(weighted.select(F.struct("item", "shingle").alias("pair"), "item_id", "weight", total))
+    pair = F.struct("item", "shingle").alias("pair")
+    return store(weighted.select(pair, "item_id", "weight", total))
 
 
 def _compare(passages: DataFrame, weights: DataFrame, n: int) -> DataFrame:
-    shingles = passages.where(F.size("words") >= n).select("key", "item", "first_word", _shingles(n))
-    pairs = shingles.withColumn("pair", F.struct("item", "shingle")).drop("shingle")
+    shingles = passages.where(F.size("words") >= n).select("*", _shingles(n))
+    pairs = shingles.withColumn("pair", F.struct("item", "shingle")).drop("words", "shingle")
     return (
         spread_join(pairs, weights, "pair", max_keys=weights.count())
         .groupBy("key", "item", "item_id", "first_word")

@@ -82,7 +82,8 @@ class Anchors(NamedTuple):
         """Decode a fingerprint."""
         raw = base64.b64decode(fingerprint)
         anchors = np.frombuffer(raw, _ANCHOR, offset=_HEADER.size)
-        return cls(*_HEADER.unpack_from(raw), anchors["hash"], anchors["gap"].cumsum(dtype=np.int64))
+        positions = anchors["gap"].cumsum(dtype=np.int64)
+        return cls(*_HEADER.unpack_from(raw), anchors["hash"], positions)
 
 
 def with_fingerprint(

@@ -29,12 +29,14 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def signature(shingles: np.ndarray, bins: int) -> bytes:
-    """One byte for each bin of a non-empty shingle set.
+    """One byte for each bin of a sorted shingle set; none for the empty set.
 
     The hash range is cut into ``bins``, and each keeps the low byte of its smallest hash. An empty
     bin copies the first filled bin in a random order of its own, which is the same for all sets.
     Two sets then agree in a bin with the probability of their Jaccard similarity, or by chance.
     """
+    if not len(shingles):
+        return b""
     bin_of = (shingles >> 32) * bins >> 32
     is_smallest = _is_new(bin_of)
     filled, values = bin_of[is_smallest].astype(np.intp), np.zeros(bins, np.uint8)
@@ -51,7 +53,7 @@ def _is_new(ordered: np.ndarray) -> np.ndarray:
 
 @cache
 def _probe_orders(bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """``donors[attempt, bin]`` and its inverse ``attempts[donor, bin]``; a bin tries itself first."""
+    """``donors[attempt, bin]`` and ``attempts[donor, bin]``. A bin tries itself first."""
     ranks = mix(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
     np.fill_diagonal(ranks, 0)
     donors = ranks.argsort(axis=0)

@@ -99,7 +99,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps; of rows that share an id, the first by text."""
+    """The rows that :func:`near_duplicate_groups` keeps.
+
+    Of rows that share an id, only the first by text stays.
+    """
     ids = near_duplicate_groups(docs, similarity).dropna().groupBy("doc_id", "kept").count()
     ids = lasting_table(ids.where("NOT kept OR count > 1"), "duplicate-ids")
     single = without(docs, F.col("doc_id"), ids.select("doc_id"))
@@ -117,7 +120,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         columns = {
             "n_shingles": [len(found) for found in sets],
             "digest": [xxh3_128_digest(found) for found in sets],
-            "signature": [signature(found, similarity.bins) if len(found) else b"" for found in sets],
+            "signature": [signature(found, similarity.bins) for found in sets],
         }
         return pa.record_batch(columns).to_struct_array()
 

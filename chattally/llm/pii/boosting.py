@@ -12,7 +12,7 @@ _L2 = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node ``i`` has the children ``2 * i`` and ``2 * i + 1``."""
+    """Complete binary trees, one per row. Node ``i`` has children ``2 * i`` and ``2 * i + 1``."""
 
     features: np.ndarray
     cuts: np.ndarray
@@ -20,7 +20,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by Newton steps, splitting on histograms of each feature."""
         width, n_leaves = rows.shape[1], 1 << depth
@@ -34,7 +39,8 @@ class BoostedTrees:
             chance = sigmoid(logits)
             derivatives, nodes = (labels - chance, chance * (1 - chance)), np.ones(len(rows), int)
             for first in 1 << np.arange(depth):
-                feature, cut = np.divmod(_best_cells(cells, nodes - first, first, derivatives), _BINS)
+                best = _best_cells(cells, nodes - first, first, derivatives)
+                feature, cut = np.divmod(best, _BINS)
                 features[first : 2 * first], cuts[first : 2 * first] = feature, edges[feature, cut]
                 nodes = _descend(rows, nodes, features, cuts)
             slope, curvature = (np.bincount(nodes - n_leaves, d, n_leaves) for d in derivatives)

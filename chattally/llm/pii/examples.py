@@ -60,7 +60,7 @@ _SOME_PROSE = "Some plain words stand before and after each of the planted value
 
 
 def plant_examples(docs: DataFrame, lines: int = 8000, contexts: int = 1000) -> DataFrame:
-    """``lines`` rows of ``text`` and true ``spans``, with words from up to ``contexts`` documents."""
+    """``lines`` rows of ``text`` and true ``spans``, in the words of ``contexts`` documents."""
     prose = F.regexp_extract(text_or_empty(), r"\p{L}[\p{L} ,.]{80,200}", 0).alias("prose")
     chosen = docs.select(prose, F.xxhash64("doc_id").alias("turn")).orderBy("turn", "prose")
     passages = [row.prose for row in chosen.take(contexts) if row.prose] or [_SOME_PROSE]

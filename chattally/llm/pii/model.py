@@ -42,7 +42,8 @@ def train_span_model(annotated: DataFrame, max_candidates: int = 30_000) -> Span
     each kind, so that one probability is the right threshold for all kinds. Null texts and null
     spans are empty. It is an error if there is no candidate to learn from.
     """
-    texts = annotated.select(text_or_empty().alias("text"), "spans", F.xxhash64("text").alias("turn"))
+    turn = F.xxhash64("text").alias("turn")
+    texts = annotated.select(text_or_empty().alias("text"), "spans", turn)
     examples = map_batches(texts, _examples, "turn bigint, features array<double>, label boolean")
     sample = examples.orderBy(*examples.columns).limit(max_candidates).toArrow().combine_chunks()
     fits = sample["turn"].to_numpy() % _HELD_OUT_EVERY > 0

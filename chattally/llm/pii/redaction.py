@@ -28,7 +28,7 @@ def find_personal_data(
     A span is a ``kind`` with ``start`` and exclusive ``end`` in code points. Those of the fixed
     rules for emails, IPv4 addresses, cards and international phone numbers always stay. The model
     adds the candidates of at least ``min_probability``, likeliest first, unless they overlap one
-    that it has added or lie wholly inside rule spans. Of equally likely ones the longer comes first.
+    that it has added or lie wholly inside rule spans. A tie goes to the longer span.
 
     A null or empty text has no spans, a long one is searched whole, and a repeated row is repeated.
     """
@@ -38,12 +38,15 @@ def find_personal_data(
         found = (pa.array(spans, SPANS) for spans in _find(texts, shared.value, min_probability))
         return pa.StructArray.from_arrays(found, ["rule_spans", "spans"])
 
-    function = text_function(docs.sparkSession, find, f"rule_spans {SPANS_TYPE}, spans {SPANS_TYPE}")
+    returns = f"rule_spans {SPANS_TYPE}, spans {SPANS_TYPE}"
+    function = text_function(docs.sparkSession, find, returns)
     found = id_and_text(docs).select("doc_id", function(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")
 
 
-def redact(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def redact(
+    docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """``docs`` with each span of :func:`find_personal_data` replaced by a mark such as ``<EMAIL>``.
 
     Overlapping spans become one mark, of the kind that starts first. A null text stays null.

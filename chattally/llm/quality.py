@@ -153,7 +153,12 @@ def _choose_labels(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
 
 
 def _epoch(
-    examples: DataFrame, state: np.ndarray, shards: int, seed: int, features: Features, learner: Ftrl
+    examples: DataFrame,
+    state: np.ndarray,
+    shards: int,
+    seed: int,
+    features: Features,
+    learner: Ftrl,
 ) -> np.ndarray:
     """The summed changes that all shards make to ``state`` in one pass over their examples."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
@@ -162,7 +167,8 @@ def _epoch(
         own = shared.value.copy()
         for batch in sliced(batches):
             numbers, values, bounds = features.of(batch["text"])
-            for (start, end), label in zip(pairwise(bounds), batch["label"].to_pylist(), strict=True):
+            labels = batch["label"].to_pylist()
+            for (start, end), label in zip(pairwise(bounds), labels, strict=True):
                 learner.learn(own, numbers[start:end], values[start:end], label)
         own -= shared.value
         changed = np.flatnonzero(own.any(axis=0))

@@ -63,7 +63,7 @@ FROM texts LEFT JOIN scores USING (doc_id) GROUP BY doc_id
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each document's pieces lie in the packed sequences, with checksums of their ids."""
     pieces = cut_pieces(read_corpus(spark, data_dir), ByteBpe.from_file())
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -50,7 +50,7 @@ def cut_sequences(
 
 
 def renumber(sequences: DataFrame, rows_per_stream: int = ROWS_PER_STREAM) -> DataFrame:
-    """``sequence_id``, ``doc_ids`` and ``ids`` of sequences with any numbers, such as packed ones."""
+    """Give sequences with any ``sequence_id``, such as packed ones, the numbers from 0."""
     order = ["sequence_id", "ids"]
     dealt = _in_streams(sequences.select("sequence_id", "doc_ids", "ids"), order, rows_per_stream)
     number = F.row_number().over(Window.partitionBy("stream").orderBy(*order)) - 1

@@ -116,7 +116,7 @@ def read_training_order(spark: SparkSession, folder: str, start_slot: int = 0) -
 
 
 def iterate_training_order(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
-    """The ids of each sequence from ``start_slot`` on, for a trainer that has mounted the folder."""
+    """The ids of each sequence from ``start_slot`` on, for a trainer that mounts the folder."""
     layout = Layout(**json.loads(Path(folder, "manifest.json").read_text()))
     first_shard, skipped = divmod(start_slot, layout.sequences_per_shard)
     for shard in range(first_shard, layout.shards):
