@@ -152,9 +152,8 @@ def _aligned_passages(
 ) -> DataFrame:
     entries = index.entries(item_windows).drop("size").withColumnRenamed("fingerprint", "indexed")
     pairs = index.probes(windows).join(F.broadcast(entries), "block")
-    shift = F.col("start") - F.col("offset")
-    first = F.greatest(shift, F.lit(0))
-    passage = F.slice("words", first + 1, shift + F.col("n_words") - first)
+    first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
+    passage = F.slice("words", first + 1, F.col("n_words"))
     return pairs.where(index.are_near("fingerprint", "indexed")).select(
         "key", "item", first.alias("first_word"), passage.alias("words")
     )

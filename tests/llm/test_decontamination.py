@@ -101,7 +101,9 @@ def test_planted_items_are_found_as_by_a_scan_of_every_passage(spark):
     matches = find_contamination(docs, benchmark, entries_per_scan=30_000)
     expected = scan_every_passage(rows)
     assert {doc_id for doc_id, _ in expected} & {*range(40), None} == {30, 31, 33, None}
-    assert keyed(matches["doc_id", "item_id", "similarity"]) == pytest.approx(expected)
+    found = keyed(matches["doc_id", "item_id", "similarity"])
+    assert found.keys() ^ expected.keys() == set()
+    assert found == pytest.approx(expected)
 
     report = bag(contamination_report(docs, matches).drop("similarity"))
     assert report.total() == len(rows)

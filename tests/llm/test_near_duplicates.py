@@ -27,7 +27,7 @@ def groups_by_all_pairs(rows: list[tuple], n: int) -> list[tuple]:
         for (left, a), (right, b) in combinations(linkable, 2)
         if 9 * len(a & b) >= 4 * (len(a) + len(b))
     ]
-    roots = {node: root for node, root, _ in brute_force.components(links)}
+    roots = {node: root for node, root, _ in brute_force.components(links) if node != root}
     return [(key, len(found), roots.get(key, key), key not in roots) for key, found in sets]
 
 
