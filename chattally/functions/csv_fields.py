@@ -5,7 +5,9 @@ both, and it does not tell an unclosed quote from a wrong field count. These exp
 All repetitions are possessive, so matching needs linear time and no stack, however long a field.
 """
 
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,25 +25,23 @@ class Dialect:
     backslash_escapes: bool
     multiline: bool
 
-    def records(self, content: Column) -> Column:
-        """The records of a whole file. A quote that is never closed takes the rest of the file."""
-        record = r"[^\n]*+"
-        if self.multiline:
-            field = self._field(ends_with_line=True)
-            closed = rf"{field}(?:{self._separator}{field})*+(?=\n|\z)"
-            record = rf"{closed}|(?:[^\n]++|\n(?!\z))*+"
-        return F.regexp_extract_all(content, F.lit(rf"(?s)(?!\z)({record})\n?"), 1)
+    def has_lone_quote(self, line: bytes) -> bool:
+        """Whether a line could open or close a field that spans lines. No other line can."""
+        return self.multiline and b'"' in line and not self._enclosed_text.fullmatch(line)
+
+    def stays_inside(self, line: bytes, inside: bool) -> bool:
+        """Whether a line ends inside quotes, given whether it begins ``inside`` them."""
+        return not self._closed_line.fullmatch(b'"' + line if inside else line)
 
     def ends_in_quotes(self, record: Column) -> Column:
         """Whether a record stops inside an enclosed field."""
-        closed = rf"(?s)^{self._field()}(?:{self._separator}{self._field()})*+\z"
-        return record.contains('"') & ~record.rlike(closed)
+        return record.contains('"') & ~record.rlike(rf"(?s)^{self._closed_record}\z")
 
     def raw_fields(self, record: Column) -> Column:
         """A record's fields, for :meth:`value` to finish, or null if a quote is left open."""
         # Most enclosed fields hold no escape. They lose their quotes here and need nothing more.
         opens_plain = rf'"(?=[^"\\]*+"(?:{self._separator}|\z))'
-        pattern = rf'(?s){self._separator}(?:{opens_plain})?+((?<=")[^"]*+|{self._field()})"?'
+        pattern = rf'(?s){self._separator}(?:{opens_plain})?+((?<=")[^"]*+|{self._field})"?'
         fields = F.regexp_extract_all(F.concat(F.lit(self.separator), record), F.lit(pattern), 1)
         return F.when(~self.ends_in_quotes(record), fields)
 
@@ -58,19 +58,31 @@ class Dialect:
 
     @property
     def _separator(self) -> str:
-        return rf"\x{{{ord(self.separator):x}}}"
+        return rf"\x{ord(self.separator):02x}"
 
     @property
     def _inner_text(self) -> str:
         return r'[^"\\]++|\\.' if self.backslash_escapes else '[^"]++'
 
-    def _field(self, ends_with_line: bool = False) -> str:
-        ends, escapable = self._separator, "."
-        if ends_with_line:
-            ends, escapable = rf"{ends}\n", r"[^\n]"
-        bare = rf"(?:[^{ends}\\]++|\\{escapable}?)*+" if self.backslash_escapes else f"[^{ends}]*+"
+    @property
+    def _field(self) -> str:
+        end = self._separator
+        bare = rf"(?:[^{end}\\]++|\\.?)*+" if self.backslash_escapes else f"[^{end}]*+"
         return f'(?:"(?:{self._inner_text}|"")*+"|(?!")){bare}'
 
+    @property
+    def _closed_record(self) -> str:
+        return f"{self._field}(?:{self._separator}{self._field})*+"
+
+    @cached_property
+    def _closed_line(self) -> re.Pattern:
+        return re.compile(self._closed_record.encode(), re.DOTALL)
+
+    @cached_property
+    def _enclosed_text(self) -> re.Pattern:
+        return re.compile(f'(?:{self._inner_text}|"")*+'.encode(), re.DOTALL)
+
 
 MESSAGE_EXPORT = Dialect(separator=",", backslash_escapes=True, multiline=True)
 MEMBER_EXPORT = Dialect(separator=";", backslash_escapes=False, multiline=False)
+MEMBER_LIST = Dialect(separator=";", backslash_escapes=False, multiline=True)

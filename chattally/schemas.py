@@ -15,7 +15,16 @@ WIRE_NAMES = {
     "attachments": "Attachments",
 }
 MESSAGE_COLUMNS = tuple(WIRE_NAMES)
-MEMBER_COLUMNS = ("member_id", "member_name", "nickname", "joined_at", "role_list")
+
+# The five member columns and their names in CSV headers, in field order.
+MEMBER_HEADERS = {
+    "member_id": "Member ID",
+    "member_name": "Member Name",
+    "nickname": "Nickname",
+    "joined_at": "Joined At",
+    "role_list": "Roles",
+}
+MEMBER_COLUMNS = tuple(MEMBER_HEADERS)
 
 MESSAGE_FIELDS = (
     "sent_at timestamp, channel string, server_id string, server_name string, "
@@ -27,6 +36,7 @@ TOPIC_RECORDS = (
     "partition_no int"
 )
 EXPORT_RECORDS = "file_id bigint, record_no bigint, raw_text string"
+EXPORT_BLOCKS = "file_id bigint, block_no bigint, raw_text string"
 MEMBERS = ", ".join(f"{name} string" for name in MEMBER_COLUMNS)
 MEMBER_LINES = "file_id bigint, line_no bigint, raw_text string"
 STOP_WORDS = "entry string"

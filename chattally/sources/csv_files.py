@@ -1,138 +1,154 @@
 """Splitting CSV files into numbered records, in parallel even when fields span lines.
 
-A small file is cut by the task that reads it, without a shuffle. Spark's ``multiLine`` reader would
-give a large file to one task as well; here it is read in ordinary splits. A split cannot know
-whether it begins inside quotes, so it is scanned for both cases, and a second scan over one summary
-row per split settles which case holds.
+One rule holds for every size, split and compression: a record ends at the first LF, CRLF or CR
+outside quotes. A quote that is never closed spoils only its own record, which ends with the line
+on which the quote stands.
+
+A split cannot know whether it begins inside quotes. So a first pass summarises each split for both
+cases where it is read, the summaries of a file settle which case holds, and a second pass cuts the
+records. Only the summaries, and the few records that cross a border, are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby, islice, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally.functions.csv_fields import Dialect
-
-SMALL_FILE_BYTES = 32 << 20
-RUNAWAY_BYTES = 16 << 20
-
-
-def read_records(
-    spark: SparkSession,
-    path: str,
-    dialect: Dialect,
-    *,
-    small_file_bytes: int = SMALL_FILE_BYTES,
-    runaway_bytes: int = RUNAWAY_BYTES,
-) -> DataFrame:
-    """The ``file_path``, ``record_no`` (0 for the header) and ``raw_text`` of UTF-8 CSV records.
-
-    A stray quote could turn the rest of a large file into one record. A quote that stays open
-    through a whole split of at least ``runaway_bytes`` is therefore ended before that split: its
-    record is left unclosed, to be rejected, and the split is read as records again.
+from chattally.workers import Batches, map_batches, map_groups
+from chattally.workspace import materialize
+
+_MIN_TASKS = "spark.sql.files.minPartitionNum"
+_SPLIT = ["file", "start", "length"]
+_SPLIT_COLUMNS = "file bigint, start bigint, length bigint"
+# ``ends`` and ``stays_inside`` have an entry for a start outside quotes and one for a start inside.
+_SUMMARIES = (
+    f"{_SPLIT_COLUMNS}, lines bigint, last_quote bigint, "
+    "ends array<bigint>, stays_inside array<boolean>"
+)
+_ENTRIES = f"{_SPLIT_COLUMNS}, first_record bigint, inside boolean, crossed boolean, cut bigint"
+_RECORDS = "file_id bigint, start bigint, record_no bigint, raw_text binary"
+_RECORDS_PER_BATCH = 4096
+
+
+def read_records(spark: SparkSession, paths: str | Sequence[str], dialect: Dialect) -> DataFrame:
+    """The ``file_id``, ``record_no`` (0 for the header) and ``raw_text`` of UTF-8 CSV records.
+
+    A file's id is that of :func:`list_files`.
     """
-    is_small = F.col("_metadata.file_size") <= small_file_bytes
-    small_files = spark.read.text(path, wholetext=True).where(is_small)
-    large_files = spark.read.text(path, lineSep="\n").where(~is_small)
-    records = _cut_files(small_files, dialect)
-    if not large_files.isEmpty():
-        records = records.union(_join_lines(_number_lines(large_files), dialect, runaway_bytes))
-    text = F.col("raw_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("raw_text", without_return)
-
-
-def _cut_files(files: DataFrame, dialect: Dialect) -> DataFrame:
-    # The line reader drops a byte order mark by itself, the whole-file reader does not.
-    content = F.regexp_replace("value", r"\A\uFEFF", "")
-    records = files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.posexplode(dialect.records(content)).alias("record_no", "raw_text"),
+    # Splits depend on the number of executors unless this is set, and both passes need the same.
+    tasks = spark.conf.get(_MIN_TASKS, str(spark.sparkContext.defaultParallelism))
+    spark.conf.set(_MIN_TASKS, tasks)
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        F.col("value").cast("binary").alias("line"),
     )
-    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
-
+    summaries = map_batches(lines, partial(_summarise, dialect=dialect), _SUMMARIES)
+    entries = materialize(map_groups(summaries, ["file"], _enter_splits, _ENTRIES), "csv-splits")
 
-def _join_lines(lines: DataFrame, dialect: Dialect, runaway_bytes: int) -> DataFrame:
-    scanned = _scan_splits(lines, dialect)
-    ended = F.when(F.col("inside"), F.col("ended_if_inside")).otherwise(F.col("ended_if_outside"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "line")))["line"]
-    return (
-        scanned.join(_enter_splits(scanned, runaway_bytes), ["file_path", "split"])
-        .groupBy("file_path", (F.col("first_record") + ended).alias("record_no"))
-        .agg(F.array_join(in_order, "\n").alias("raw_text"))
-    )
+    def cut(splits: DataFrame, how: str, whole: bool) -> DataFrame:
+        # One row per split: less than the plan of the scan, which the session holds already.
+        placed = lines.join(F.broadcast(splits), _SPLIT, how)
+        records = map_batches(placed, partial(_cut, dialect=dialect, whole=whole), _RECORDS)
+        return records.withColumn("raw_text", F.col("raw_text").cast("string"))
 
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
+    records = cut(entries, "left", whole=True).drop("start")
+    if entries.where("crossed").isEmpty():
+        return records
+    fragments = cut(entries.where("crossed"), "inner", whole=False).groupBy("file_id", "record_no")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "raw_text")))["raw_text"]
+    return records.union(fragments.agg(F.array_join(in_order, "")))
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn what each step does to the quoting state into what all steps so far do to it.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``path`` and ``stamp`` of the files with content, without reading any.
 
-    ``if_outside`` and ``if_inside`` tell whether a step ends inside quotes, by where it begins.
-    A step thus keeps, flips or fixes the state, and a chain of steps ends in the last fixed state,
-    changed by the flips since.
+    The id is a hash of the path, and the stamp one of the size and the time of the last change.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if_outside, if_inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    fixed = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True)
-    return (
-        steps.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
-        .withColumn("fixed", fixed.over(so_far))
-        .withColumns(
-            {
-                "if_outside": F.coalesce("fixed", F.lit(False)) != flipped,
-                "if_inside": F.coalesce("fixed", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "fixed")
+    return spark.read.load(path, format="binaryFile").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "path",
+        F.xxhash64("length", "modificationTime").alias("stamp"),
     )
 
 
-def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """For both ways into its split, add the state after a line and the records ended before it."""
-
-    def stays_open(text: Column) -> Column:
-        return dialect.ends_in_quotes(text) if dialect.multiline else F.lit(False)
-
-    steps = lines.withColumns(
-        {
-            "if_outside": stays_open(F.col("line")),
-            "if_inside": stays_open(F.concat(F.lit('"'), "line")),
-        }
-    )
-    order = Window.partitionBy("file_path", "split").orderBy("row")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return _chain(steps, order).withColumns(
-        {
-            "ended_if_outside": F.count_if(~F.col("if_outside")).over(before),
-            "ended_if_inside": F.count_if(~F.col("if_inside")).over(before),
-        }
-    )
-
-
-def _enter_splits(lines: DataFrame, runaway_bytes: int) -> DataFrame:
-    """For each split, whether it begins ``inside`` quotes, and its ``first_record`` number."""
-    splits = lines.groupBy("file_path", "split").agg(
-        F.max_by("if_outside", "row").alias("if_outside"),
-        F.max_by("if_inside", "row").alias("if_inside"),
-        F.count_if(~F.col("if_outside")).alias("ends_if_outside"),
-        F.count_if(~F.col("if_inside")).alias("ends_if_inside"),
-        (F.sum(F.octet_length("line") + 1) >= runaway_bytes).alias("large"),
-    )
-    runaway = F.col("large") & (F.col("ends_if_inside") == 0)
-    splits = splits.withColumn(
-        "if_inside", F.when(runaway, F.col("if_outside")).otherwise(F.col("if_inside"))
-    )
-    order = Window.partitionBy("file_path").orderBy("split")
-    left_open = F.lag("if_outside", 1, False).over(order)
-    splits = _chain(splits, order).withColumns(
-        {"inside": left_open & ~runaway, "cut": (left_open & runaway).cast("int")}
-    )
-    ends = F.when(F.col("inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    first_record = F.sum(ends + F.col("cut")).over(order) - ends
-    return splits.select("file_path", "split", "inside", first_record.alias("first_record"))
+def _splits(batches: Batches) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """Each split's other columns, and its lines with their line breaks."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differs = np.diff(batch["file"].to_numpy()) | np.diff(batch["start"].to_numpy())
+            cuts = [0, *(np.flatnonzero(differs) + 1).tolist(), len(batch)]
+            yield from (batch[first:end] for first, end in pairwise(cuts))
+
+    for split, group in groupby(runs(), lambda run: run[:1].drop_columns("line").to_pylist()[0]):
+        texts = (b"\n".join([*run["line"].to_numpy(zero_copy_only=False), b""]) for run in group)
+        yield split, (line for text in texts for line in text.splitlines(keepends=True))
+
+
+def _summarise(batches: Batches, dialect: Dialect) -> Batches:
+    for split, lines in _splits(batches):
+        number, last_quote, ends, states = 0, 0, [0, 0], [False, True]
+        for number, line in enumerate(lines, 1):
+            if dialect.has_lone_quote(line):
+                after = {inside: dialect.stays_inside(line, inside) for inside in set(states)}
+                last_quote, states = number, [after[inside] for inside in states]
+            ends[0] += not states[0]
+            ends[1] += not states[1]
+        summary = {"lines": number, "last_quote": last_quote, "ends": ends, "stays_inside": states}
+        yield pa.RecordBatch.from_pylist([split | summary])
+
+
+def _enter_splits(summaries: pa.Table) -> pa.Table:
+    """Chain a file's summaries. A record still open is ``cut`` at the last lone quote's line."""
+    splits = summaries.sort_by("start").to_pylist()
+    last = next((split for split in reversed(splits) if split["last_quote"]), None)
+    entries, record, inside = [], 0, False
+    for split in splits:
+        entry = {name: split[name] for name in _SPLIT} | {"first_record": record, "inside": inside}
+        record, inside, cut = record + split["ends"][inside], split["stays_inside"][inside], 0
+        if inside and split is last:
+            cut = split["last_quote"]
+            record, inside = record + split["lines"] - cut + 1, False
+        entries.append(entry | {"crossed": entry["inside"] or inside, "cut": cut})
+    return pa.Table.from_pylist(entries)
+
+
+def _cut(batches: Batches, dialect: Dialect, whole: bool) -> Batches:
+    """The records that lie ``whole`` in a split, or else the fragments of the others."""
+    for split, lines in _splits(batches):
+        if split["inside"] is None:
+            raise RuntimeError("the split size was changed while CSV files were being read")
+        pieces = enumerate(_pieces(lines, dialect, split["inside"], split["cut"]))
+        wanted = ((number, text) for number, (text, is_whole) in pieces if is_whole == whole)
+        while some := list(islice(wanted, _RECORDS_PER_BATCH)):
+            numbers, texts = zip(*some, strict=True)
+            yield pa.record_batch(
+                {
+                    "file_id": np.full(len(some), split["file"]),
+                    "start": np.full(len(some), split["start"]),
+                    "record_no": np.add(numbers, split["first_record"]),
+                    "raw_text": pa.array(texts, pa.binary()),
+                }
+            )
+
+
+def _pieces(
+    lines: Iterator[bytes], dialect: Dialect, inside: bool, cut: int
+) -> Iterator[tuple[bytes, bool]]:
+    is_whole, gathered = not inside, []
+    for number, line in enumerate(lines, 1):
+        if dialect.has_lone_quote(line):
+            inside = number != cut and dialect.stays_inside(line, inside)
+        gathered.append(line if inside else line.rstrip(b"\r\n"))
+        if not inside:
+            yield b"".join(gathered), is_whole
+            is_whole, gathered = True, []
+    if gathered:
+        yield b"".join(gathered), False

@@ -11,6 +11,7 @@ TABLES = {
     "chat_messages": schemas.CHAT_MESSAGES,
     "topic_records": schemas.TOPIC_RECORDS,
     "export_records": schemas.EXPORT_RECORDS,
+    "export_blocks": schemas.EXPORT_BLOCKS,
     "members": schemas.MEMBERS,
     "member_lines": schemas.MEMBER_LINES,
     "stop_words": schemas.STOP_WORDS,

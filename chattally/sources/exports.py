@@ -1,5 +1,7 @@
 """Message exports: comma-separated records of seven fields under a header."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,22 +9,38 @@ from chattally import schemas
 from chattally.functions.csv_fields import MESSAGE_EXPORT
 from chattally.functions.times import parse_instant
 from chattally.operators.columns import with_column_once
-from chattally.sources.csv_files import read_records
+from chattally.operators.skew import spread_join
+from chattally.sources.csv_files import list_files, read_records
 from chattally.sources.dataset import is_table
 
 RECORD_KEY = ["file_id", "record_no"]
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Each export's ``file_id``, its ``path``, and a ``stamp`` that changes when it does."""
+    if not is_table(path):
+        return list_files(spark, path)
+    stamp = F.bit_xor(F.xxhash64("record_no", "raw_text")).alias("stamp")
+    return read_exports(spark, path).groupBy("file_id").agg(F.lit(path).alias("path"), stamp)
+
+
+def read_exports(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """Unparsed records (``file_id``, ``record_no``, ``raw_text``), headers included.
 
     ``path`` is a Parquet table of such records, or a CSV file, folder or pattern. A CSV file's id
-    is a hash of its path, so it is the same in every run.
+    is a hash of its path, so it is the same in every run. ``only`` is a non-empty part of
+    :func:`list_exports`; no other file is opened then.
     """
     if is_table(path):
-        return spark.read.schema(schemas.EXPORT_RECORDS).parquet(path)
-    records = read_records(spark, path, MESSAGE_EXPORT)
-    return records.select(F.xxhash64("file_path").alias("file_id"), "record_no", "raw_text")
+        records = spark.read.schema(schemas.EXPORT_RECORDS).parquet(path)
+        if only is None:
+            return records
+        return spread_join(records, only, "file_id", "left_semi", max_keys=only.count())
+    if only is None:
+        return read_records(spark, path, MESSAGE_EXPORT)
+    # The session holds the listing anyway. Characters that would make a pattern are escaped.
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", row.path) for row in only.toLocalIterator()]
+    return read_records(spark, paths, MESSAGE_EXPORT)
 
 
 def check_records(records: DataFrame) -> DataFrame:

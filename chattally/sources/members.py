@@ -2,17 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally import files, schemas
-from chattally.functions.csv_fields import MEMBER_EXPORT
+from chattally.functions.csv_fields import MEMBER_EXPORT, MEMBER_LIST
 from chattally.operators.columns import with_column_once
 from chattally.operators.ranking import numbered
 from chattally.operators.skew import spread_join
 from chattally.sinks.keyed_table import KeyedTable
-from chattally.sources.csv_files import read_records
+from chattally.sources.csv_files import list_files, read_records
 from chattally.sources.dataset import is_table
+from chattally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +31,10 @@ def read_member_lines(spark: SparkSession, path: str) -> DataFrame:
         return schemas.empty_frame(spark, schemas.MEMBER_LINES)
     if is_table(path):
         return spark.read.schema(schemas.MEMBER_LINES).parquet(path)
-    listing = spark.read.load(path, format="binaryFile").select("_metadata.file_path")
-    lines = spread_join(
-        read_records(spark, path, MEMBER_EXPORT),
-        numbered(listing, ["file_path"]),
-        "file_path",
-        max_keys=len(listing.inputFiles()),
-    )
+    listing = list_files(spark, path)
+    records = read_records(spark, path, MEMBER_EXPORT)
+    places = numbered(listing, ["path"])
+    lines = spread_join(records, places, "file_id", max_keys=len(listing.inputFiles()))
     return lines.selectExpr("bigint(place) AS file_id", "record_no AS line_no", "raw_text")
 
 
@@ -85,7 +83,12 @@ def member_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def read_members(spark: SparkSession, path: str | None) -> DataFrame:
-    """The member list from Parquet, a :func:`member_table` or CSV; empty if there is none."""
+    """The member list from Parquet, a :func:`member_table` or CSV; empty if there is none.
+
+    The columns of each CSV file are found by their names in its header. Unknown columns are
+    ignored, and absent columns and empty fields are null. Blank lines are skipped, and so are
+    records with an unclosed quote or with more fields than the header.
+    """
     if path is None or not files.exists(spark, path):
         log.warning("There is no member list at %s; users are shown by id", path)
         return schemas.empty_frame(spark, schemas.MEMBERS)
@@ -94,4 +97,19 @@ def read_members(spark: SparkSession, path: str | None) -> DataFrame:
     stored = member_table(spark, path)
     if not files.is_file(spark, path) and stored.exists():
         return stored.read()
-    return load_member_export(spark, path).drop(*LINE_KEY)
+    return _by_header(read_records(spark, path, MEMBER_LIST))
+
+
+def _by_header(records: DataFrame) -> DataFrame:
+    split = with_column_once(records, "fields", MEMBER_LIST.raw_fields(F.col("raw_text")))
+    header = F.transform("fields", lambda field: MEMBER_LIST.value(field)).alias("header")
+    headers = materialize(split.where("record_no = 0").select("file_id", header), "member-headers")
+    body = split.where("record_no > 0 AND raw_text != ''")
+    named = spread_join(body, headers, "file_id", max_keys=headers.count())
+
+    def column(title: str) -> Column:
+        field = F.get("fields", F.array_position("header", title).cast("int") - 1)
+        return F.nullif(MEMBER_LIST.value(field), F.lit(""))
+
+    columns = [column(title).alias(name) for name, title in schemas.MEMBER_HEADERS.items()]
+    return named.where(F.array_size("fields") <= F.array_size("header")).select(columns)

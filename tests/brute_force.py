@@ -37,12 +37,25 @@ def csv_fields(text: str, separator: str, backslash_escapes: bool) -> list[str]
 
 
 def csv_records(content: str) -> list[str]:
-    """The records of a message export: lines, joined for as long as a quote is open."""
-    records, is_open, content = [], False, content.removeprefix("\ufeff")
-    for line in content.removesuffix("\n").split("\n") if content else []:
-        records.append(f"{records.pop()}\n{line}" if is_open else line)
-        is_open = csv_fields(records[-1], ",", True) is None
-    return [text.removesuffix("\r") for text in records]
+    """The records of a message export. A quote that never closes ends with its own line."""
+    records, content, start, at = [], content.removeprefix("\ufeff"), 0, 0
+    while start < len(content):
+        opened, at_field_start = None, True
+        while at < len(content) and (opened is not None or content[at] not in "\r\n"):
+            character, following = content[at], content[at + 1 : at + 2]
+            if character == "\\":
+                at += opened is not None or following not in "\r\n"
+            elif character == '"' and at_field_start:
+                opened = at
+            elif character == '"' and opened is not None:
+                at, opened = (at + 1, opened) if following == '"' else (at, None)
+            at, at_field_start = at + 1, character == "," and opened is None
+        if opened is not None:
+            ends = (end for end in range(opened, len(content)) if content[end] in "\r\n")
+            at = next(ends, len(content))
+        records.append(content[start:at])
+        start = at = at + 1 + (content[at : at + 2] == "\r\n")
+    return records
 
 
 def sessions(rows: list[dict], gap: timedelta) -> list[tuple]:

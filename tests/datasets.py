@@ -93,7 +93,7 @@ def odd_tables(size: int = 300, seed: int = 1) -> dict[str, list]:
     chance = random.Random(seed)
     originals = [_message(chance) for _ in range(size)]
     with_resends = originals + chance.choices(originals[:10], k=size // 5) + [{}] * 3
-    return {
+    tables = {
         "chat_messages": [
             {**message, "message_id": 7 * n - 100, "received_at": _time(chance)}
             for n, message in enumerate(with_resends)
@@ -108,6 +108,7 @@ def odd_tables(size: int = 300, seed: int = 1) -> dict[str, list]:
         ],
         "stop_words": [(entry,) for entry in _STOP_WORDS],
     }
+    return tables | {"export_blocks": _export_blocks(tables["export_records"])}
 
 
 def _time(chance: random.Random):
@@ -165,3 +166,15 @@ def _export_records(chance: random.Random, originals: list[dict]) -> list[tuple]
         for file_id, records in enumerate(exports)
         for record_no, text in enumerate(records)
     ]
+
+
+def _export_blocks(records: list[tuple]) -> list[tuple]:
+    contents = [
+        "".join(text + line_break for of_file, _, text in records if of_file == file_id)
+        for file_id, line_break in [(2, "\n"), (0, "\n"), (1, "\r\n"), (0, "\r"), (3, ""), (9, "")]
+    ]
+    return [
+        (10 * file_id, block_no, content[start : start + 999])
+        for file_id, content in enumerate(contents)
+        for block_no, start in enumerate(range(0, len(content) + 1, 999))
+    ]

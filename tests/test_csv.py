@@ -1,5 +1,6 @@
 """Cutting files into records and records into fields. All CSV text is made up."""
 
+import gzip
 import itertools
 import random
 
@@ -7,23 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattally.functions.csv_fields import MEMBER_EXPORT, MESSAGE_EXPORT, Dialect
-from chattally.sources.csv_files import read_records
+from chattally.sources.csv_files import list_files, read_records
 from chattally.workspace import session_settings
 from tests import brute_force
 from tests.support import evaluate, keyed
 
-BOTH_READERS = pytest.mark.parametrize("small_file_bytes", [1 << 20, 0], ids=["whole", "in splits"])
-
 
 def parse(spark, dialect: Dialect, texts: list[str]) -> list:
     raw = dialect.raw_fields(F.col("value"))
     return evaluate(spark, F.transform(raw, lambda field: dialect.value(field)), texts)
 
 
-def split(spark, path, dialect=MESSAGE_EXPORT, split_bytes=200, **options) -> dict:
+def split(spark, path, dialect=MESSAGE_EXPORT, split_bytes=200) -> dict:
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        records = read_records(spark, str(path), dialect, **options)
-        return keyed(records.withColumn("file_path", F.substring_index("file_path", "/", -1)))
+        records = keyed(read_records(spark, str(path), dialect))
+    name = F.substring_index("path", "/", -1)
+    names = keyed(list_files(spark, str(path)).select("file_id", name))
+    return {(names[file_id], number): text for (file_id, number), text in records.items()}
 
 
 def test_message_exports_may_mix_both_kinds_of_inner_quote(spark):
@@ -54,39 +55,44 @@ def test_a_very_long_field_is_kept_whole(spark):
     assert parse(spark, MESSAGE_EXPORT, ['"' + 'a""' * 200_000 + '"']) == [['a"' * 200_000]]
 
 
-@BOTH_READERS
-def test_any_file_is_cut_as_by_hand(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("split_bytes", [300, 1100, 1 << 20])
+def test_any_file_is_cut_as_by_hand_in_any_splits_and_gzipped(spark, tmp_path, split_bytes):
     chance = random.Random(3)
-    pieces = ["ab", "é", ",", ',"', '",', '"', '""', "\\", "\n", "\n", "\r\n"]
+    pieces = ["ab", "é", ",", ',"', '",', '"', '""', "\\", "\n", "\n", "\r\n", "\r"]
     contents = {str(size): "".join(chance.choices(pieces, k=size)) for size in range(0, 900, 60)}
+    contents["long field"] = 'head\na,"' + "line\r\n" * 400 + '",b\nlast'
+    contents["stray quote"] = 'head\n"two\nlines","stray\n' + 'row,""\n' * 400
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    assert split(spark, tmp_path, small_file_bytes=small_file_bytes) == {
-        (name, number): text
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
+    assert split(spark, tmp_path, split_bytes=split_bytes) == {
+        (name + suffix, number): text
         for name, content in contents.items()
         for number, text in enumerate(brute_force.csv_records(content))
+        for suffix in ("", ".gz")
     }
 
 
-@BOTH_READERS
-def test_member_lines_end_at_every_line_break(spark, tmp_path, small_file_bytes):
-    (tmp_path / "m").write_bytes('\ufeffhead\r\n1;"open\n\n2;b'.encode())
-    found = split(spark, tmp_path, MEMBER_EXPORT, small_file_bytes=small_file_bytes)
-    assert found == {("m", 0): "head", ("m", 1): '1;"open', ("m", 2): "", ("m", 3): "2;b"}
+def test_member_lines_end_at_every_line_break(spark, tmp_path):
+    (tmp_path / "m").write_bytes('\ufeffhead\r\n1;"open\n\n2;b"'.encode())
+    found = split(spark, tmp_path, MEMBER_EXPORT, split_bytes=8)
+    assert found == {("m", 0): "head", ("m", 1): '1;"open', ("m", 2): "", ("m", 3): '2;b"'}
 
 
 def test_a_field_may_span_many_splits(spark, tmp_path):
     long_record = 'a,"' + "line\n" * 300 + '",b'
     (tmp_path / "f").write_text(f"head\n{long_record}\nlast\n")
-    found = split(spark, tmp_path, small_file_bytes=0)
-    assert found == {("f", 0): "head", ("f", 1): long_record, ("f", 2): "last"}
+    assert split(spark, tmp_path) == {("f", 0): "head", ("f", 1): long_record, ("f", 2): "last"}
 
 
-def test_a_stray_quote_does_not_swallow_a_large_file(spark, tmp_path):
+def test_a_quote_that_never_closes_spoils_only_its_own_line(spark, tmp_path):
     lines = ["head", 'a,"stray', *(f"row {n}" for n in range(300))]
     (tmp_path / "f").write_text("\n".join(lines))
-    found = split(spark, tmp_path, small_file_bytes=0, runaway_bytes=100)
-    records = [found["f", number] for number in range(len(found))]
-    assert "\n".join(records) == "\n".join(lines)
-    assert len(records[1]) < 250
-    assert records[-1] == "row 299"
+    assert split(spark, tmp_path) == {("f", number): line for number, line in enumerate(lines)}
+
+
+def test_records_that_cross_no_border_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "f").write_text('a,"b"\n' * 200)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        read_records(spark, str(tmp_path), MESSAGE_EXPORT).explain()
+    assert "- Exchange" not in capsys.readouterr().out
