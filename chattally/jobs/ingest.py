@@ -1,6 +1,7 @@
 """Getting messages in: from exports to the topic, to a table or to the quarantine."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,19 +10,23 @@ from pyspark.sql import functions as F
 from chattally import schemas
 from chattally.functions.payloads import encode_payload
 from chattally.functions.times import format_instant
+from chattally.operators.skew import spread_join
 from chattally.sinks.parquet_table import ParquetTable
 from chattally.sources import exports
 from chattally.sources.topics import Topic
+from chattally.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
-LOADED_MESSAGES = f"file_id bigint, record_no bigint, {schemas.MESSAGE_FIELDS}"
-REJECTED_RECORDS = f"{schemas.EXPORT_RECORDS}, reason string, field_count int"
+LOADED_MESSAGES = f"file_id bigint, record_no bigint, {schemas.MESSAGE_FIELDS}, run_no int"
+REJECTED_RECORDS = f"{schemas.EXPORT_RECORDS}, reason string, field_count int, run_no int"
+
+_LOADED_FILES = "file_id bigint, path string, stamp bigint"
 
 
 @dataclass(frozen=True)
 class IngestCounts:
-    """How many export records were published and how many were malformed."""
+    """How many export records were published or loaded, and how many were malformed."""
 
     sent: int
     skipped: int
@@ -54,20 +59,72 @@ def republish_messages(messages: DataFrame, topic: Topic) -> None:
     topic.publish(keyed_payloads(fields, "message_id"))
 
 
+def loaded_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The typed message table that exports are loaded into. ``run_no`` tells which load it was."""
+    return ParquetTable(spark, path, LOADED_MESSAGES)
+
+
 def load_exports(spark: SparkSession, input_path: str, table_path: str) -> ParquetTable:
-    """Add the well-formed records of exports to a typed message table. A rerun adds nothing."""
-    checked = exports.check_records(exports.read_exports(spark, input_path))
-    table = ParquetTable(spark, table_path, LOADED_MESSAGES)
-    return _append_new_records(table, exports.accepted_messages(checked))
+    """Load the well-formed records of new and changed exports into a typed message table.
+
+    A changed file replaces its earlier records, and a rerun writes nothing. The messages of files
+    that are not under ``input_path`` stay.
+    """
+    table = loaded_table(spark, table_path)
+    _load_changes(table, input_path, exports.accepted_messages, drop_absent=False)
+    return table
+
+
+def sync_exports(spark: SparkSession, folder: str, table_path: str) -> IngestCounts:
+    """Make the message table equal to a fresh load of ``folder``, reading only what has changed.
+
+    Returns the numbers of records that this run loaded and skipped. Readers see all its changes at
+    once. A run that finds no change writes nothing and takes no run number.
+    """
+    table = loaded_table(spark, table_path)
+    return _load_changes(table, folder, exports.accepted_messages, drop_absent=True)
 
 
 def quarantine_rejects(spark: SparkSession, input_path: str, folder: str) -> ParquetTable:
-    """Add the malformed records of exports, with reasons, to a folder. A rerun adds nothing."""
-    checked = exports.check_records(exports.read_exports(spark, input_path))
+    """Keep the malformed records of exports with their reasons, as :func:`load_exports` does."""
     table = ParquetTable(spark, folder, REJECTED_RECORDS)
-    return _append_new_records(table, exports.rejected_records(checked))
+    _load_changes(table, input_path, exports.rejected_records, drop_absent=False)
+    return table
 
 
-def _append_new_records(table: ParquetTable, records: DataFrame) -> ParquetTable:
-    table.append(records.join(table.read(), exports.RECORD_KEY, "left_anti"))
-    return table
+def _load_changes(
+    table: ParquetTable, path: str, select: Callable[[DataFrame], DataFrame], drop_absent: bool
+) -> IngestCounts:
+    """Compare the exports with the list of loaded files that is committed with the table's rows.
+
+    Only the parts that hold records of a replaced file are written again.
+    """
+    spark, base = table.spark, table.version()
+    if base.number and base.progress is None:
+        raise ValueError(f"{table.path} does not record which files it has loaded")
+    done = base.progress or {"run_no": 0, "files": []}
+    loaded = table.read_folders(done["files"], _LOADED_FILES)
+    with temporary_tables(spark, "exports") as store:
+        present = store(exports.list_exports(spark, path))
+        absent = loaded.join(present, "file_id", "left_anti")
+        listed = present if drop_absent else present.union(absent)
+        fresh = present.join(loaded, ["file_id", "stamp"], "left_anti")
+        stale = loaded.join(listed, ["file_id", "stamp"], "left_anti").select("file_id")
+        has_fresh, has_stale = not fresh.isEmpty(), not stale.isEmpty()
+        if not has_fresh and not has_stale:
+            log.info("Loaded 0 records of %s and skipped 0: no file has changed", path)
+            return IngestCounts(0, 0)
+
+        touched = table.parts_holding(stale) if has_stale else []
+        rows, counters, run_no = table.read(touched), Observation(), done["run_no"] + 1
+        if touched:
+            rows = spread_join(rows, stale, "file_id", "left_anti", max_keys=stale.count())
+        if has_fresh:
+            checked = exports.check_records(exports.read_exports(spark, path, only=fresh))
+            records = select(checked.observe(counters, *exports.ingest_counters()))
+            rows = rows.unionByName(records.withColumn("run_no", F.lit(run_no)))
+        progress = {"run_no": run_no, "files": [table.write_note(listed)]}
+        table.commit(rows, base, [part for part in base.parts if part not in touched], progress)
+    counts = IngestCounts(**counters.get) if has_fresh else IngestCounts(0, 0)
+    log.info("Loaded %d records of %s and skipped %d", counts.sent, path, counts.skipped)
+    return counts

@@ -36,7 +36,7 @@ FROM export_fields WHERE len(f) = 7
 def csv_load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the well-formed export records straight into a typed message table; return it."""
     source = table_path(data_dir, "export_records")
-    return ingest.load_exports(spark, source, fresh_folder(spark, "messages")).read()
+    return ingest.load_exports(spark, source, fresh_folder(spark, "messages")).read().drop("run_no")
 
 
 LOADED_MESSAGES_SQL = f"WITH {sql.EXPORTS} SELECT * FROM exported"
@@ -45,7 +45,8 @@ LOADED_MESSAGES_SQL = f"WITH {sql.EXPORTS} SELECT * FROM exported"
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the export records that ingest skips, each with its reason; return them."""
     source = table_path(data_dir, "export_records")
-    return ingest.quarantine_rejects(spark, source, fresh_folder(spark, "quarantine")).read()
+    quarantine = ingest.quarantine_rejects(spark, source, fresh_folder(spark, "quarantine"))
+    return quarantine.read().drop("run_no")
 
 
 REJECTED_RECORDS_SQL = f"""

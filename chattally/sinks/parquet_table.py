@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattally import files
@@ -68,10 +69,7 @@ class ParquetTable:
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of the latest version. Later batches do not show."""
-        parts = self.version().parts if parts is None else parts
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{p}" for p in parts))
+        return self.read_folders(self.version().parts if parts is None else parts, self.schema)
 
     def append(self, rows: DataFrame, progress: object = None) -> None:
         """Add rows as one batch."""
@@ -104,6 +102,27 @@ class ParquetTable:
         dropped = [f"{self.path}/{part}" for part in base.parts if part not in parts]
         self._expire([self._version_file(base.number), *dropped])
 
+    def parts_holding(self, wanted: DataFrame) -> list[str]:
+        """The parts with a row that has one of the distinct values of the column of ``wanted``."""
+        if not self.version().parts:
+            return []
+        (key,) = wanted.columns
+        part = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("part")
+        places = self.read().select(key, part).distinct().join(wanted, key, "left_semi")
+        return [row.part for row in places.select("part").distinct().collect()]
+
+    def write_note(self, rows: DataFrame) -> str:
+        """Store rows that are too many for ``progress``, and return a name to put there instead."""
+        folder = self._own.new_folder(self.path, "note")
+        rows.write.parquet(folder)
+        return folder.rpartition("/")[2]
+
+    def read_folders(self, names: Sequence[str], schema: str) -> DataFrame:
+        """The rows of some parts or notes."""
+        if not names:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
     def unused_parts(self) -> list[str]:
         """Folders outside the latest version; deletable while nobody writes or still reads them."""
         used = self.version().parts
