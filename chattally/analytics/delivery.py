@@ -93,8 +93,13 @@ def _sightings() -> list[Column]:
 
 
 def topic_offset_gaps(records: DataFrame) -> DataFrame:
-    """The ranges of offsets that are lost from each partition, and how many are ``missing``."""
-    gaps = missing_ranges(records, "partition_no", "record_offset")
+    """The ranges of offsets that are lost from each partition, and how many are ``missing``.
+
+    Only a broker's offsets are consecutive. The positions in a published folder are refused.
+    """
+    offset, refusal = F.col("record_offset"), F.raise_error("the topic has no offsets of a broker")
+    checked = records.withColumn("record_offset", F.when(offset >= 0, offset).otherwise(refusal))
+    gaps = missing_ranges(checked, "partition_no", "record_offset")
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
 
 

@@ -4,6 +4,7 @@ A record has a ``record_key`` (the author's id), a JSON ``payload``, a ``partiti
 ``record_offset`` and a ``received_at`` time.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# Names the list that a payload is wrapped in and its end mark. No producer can know it.
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 @dataclass(frozen=True)
@@ -99,22 +102,32 @@ class FolderTopic:
         return stream_parquet(spark, self.path, schemas.TOPIC_RECORDS, **self.options)
 
     def publish(self, records: DataFrame) -> None:
-        """Append records; equal keys go to the same partition. Only a broker assigns offsets.
+        """Append records; equal keys go to the same partition.
 
         Every task writes its own files to each partition, so there is no shuffle and a user with
-        most of the messages slows nothing down.
+        most of the messages slows nothing down. A ``record_offset`` is unique and above those
+        published before, but not consecutive. It is negative, which tells it from a broker's.
         """
+        first = F.lit(self._last_offset(records.sparkSession) + 1)
         key = F.col("record_key").cast("binary")
         stamped = records.withColumns(
             {
                 "record_key": key,
                 "payload": F.col("payload").cast("binary"),
                 "received_at": F.current_timestamp(),
+                "record_offset": first + F.monotonically_increasing_id(),
                 "partition_no": F.pmod(F.hash(key), F.lit(self.partitions)),
             }
         )
         stamped.write.partitionBy("partition_no").parquet(self.path, mode="append")
 
+    def _last_offset(self, spark: SparkSession) -> int:
+        lowest = -(2**63)
+        if not files.exists(spark, self.path):
+            return lowest
+        own = self.read(spark).where(F.col("record_offset") < 0)
+        return own.agg(F.max("record_offset")).first()[0] or lowest
+
 
 Topic = KafkaTopic | FolderTopic
 
@@ -165,11 +178,11 @@ def decode_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     # from_json stops at the end of the first value and would overlook text after it. In a list with
     # an end mark, such text is a syntax error or pushes the mark from its place.
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":""}]}'))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
     fields = ", ".join(f"{schemas.WIRE_NAMES[name]}: string" for name in columns)
-    schema = f"items array<struct<{fields}, _end: string>>, damage string"
-    body, mark = (F.get("_envelope.items", position) for position in (0, 1))
-    sound = body.isNotNull() & mark["_end"].isNotNull() & F.col("_envelope.damage").isNull()
+    schema = f"{_MARK} array<struct<{fields}, {_MARK}: string>>, damage string"
+    body, mark = (F.get(f"_envelope.{_MARK}", position) for position in (0, 1))
+    sound = body.isNotNull() & mark[_MARK].isNotNull() & F.col("_envelope.damage").isNull()
 
     values = {name: F.when(sound, body[schemas.WIRE_NAMES[name]]) for name in columns}
     return (

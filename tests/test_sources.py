@@ -1,9 +1,11 @@
 """Topics, exports, members and stop words. All records, damaged ones included, are made up."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chattally import files, schemas
+from chattally.analytics.delivery import topic_offset_gaps
 from chattally.sources import exports, members, stop_words, topics
 from chattally.sources.replay import replay
 from chattally.streaming.users import UserTotalChanges
@@ -24,6 +26,7 @@ def test_a_malformed_payload_gives_only_nulls(spark):
         *(b'{"UserID":"1","Message":"cut', b'{"UserID":"1"', b'{"UserID":"1",}'),
         *(b'{"UserID":"1"} more', b'{"UserID":"1"}}', b'{"UserID":"1"}{}', b'{"UserID":"\xff"}'),
         *(b'{"UserID":"1"},"more":1', b'{"UserID":"1"},"end":true}', b"{},{}", b'{}],"x":[1'),
+        *(b'{"UserID":"1"},{"_end":1}]} junk', b'{}],"items":[{"UserID":"1"}'),
     ]
     assert decode(spark, *payloads) == [(True, None, None, None)] * len(payloads)
 
@@ -77,6 +80,17 @@ def test_equal_keys_go_to_the_same_partition_of_a_folder(spark, folder):
     assert {partition for _, partition in placed} == {0, 1, 2, 3}
 
 
+def test_published_records_get_unique_rising_positions_that_are_no_offsets(spark, folder):
+    topic = topics.FolderTopic(f"{folder}/topic")
+    keys = spark.range(50).selectExpr("string(id) AS record_key")
+    for payload in "abc":
+        topic.publish(keys.withColumn("payload", F.lit(payload)))
+    payloads = keyed(topic.read(spark)["record_offset", "payload"])
+    assert b"".join(payloads[at] for at in sorted(payloads)) == b"a" * 50 + b"b" * 50 + b"c" * 50
+    with pytest.raises(PySparkException, match="no offsets"):
+        topic_offset_gaps(topic.read(spark)).collect()
+
+
 def test_export_records_are_either_accepted_or_rejected(spark, tmp_path):
     lines = [EXPORT_HEADER, '2021-03-08,c,1,s,,"two\nlines",', "", "a,b,c,d,e,f,g,h", EXPORT_HEADER]
     (tmp_path / "a.csv").write_text("\n".join([*lines, 'a,"open']))
@@ -103,6 +117,14 @@ def test_member_files_are_numbered_by_name_and_bad_lines_reported(spark, tmp_pat
     assert "1 member lines as unclosed_quote" in caplog.text
 
 
+def test_the_member_list_is_read_by_the_header_of_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffNickname;X;"Member ID"\r\n"A;\nn";x;1\r\n\n'.encode())
+    (tmp_path / "b.csv").write_text(f'{MEMBER_HEADER}\n2;bo\n3;;;;;too many\n;;;;\n4;"open')
+    assert bag(members.read_members(spark, str(tmp_path))) == bag(
+        [("1", None, "A;\nn", None, None), ("2", "bo", None, None, None), (None,) * 5]
+    )
+
+
 def test_a_missing_member_file_is_an_empty_list(spark, folder):
     export = members.load_member_export(spark, f"{folder}/absent.csv")
     listed = members.read_members(spark, f"{folder}/absent.csv")
