@@ -2,7 +2,7 @@
 
 A day closes when the newest message of the earlier batches lies more than the watermark delay
 past its end. Its state is then released, its totals stay in the table, and messages that still
-arrive for it are dropped. Spark's watermark starts at 1970, so earlier days are never open.
+arrive for it are dropped.
 """
 
 from datetime import timedelta
@@ -17,6 +17,9 @@ from chattally.functions.times import in_micros, month_label, utc_day
 from chattally.operators.word_set import WordSet
 from chattally.streaming.live_table import LiveTable
 
+# Spark's watermark starts at 1970. Inside the query, time is moved on so far that year 1 is later.
+CLOCK_SHIFT = timedelta(days=720_000)
+
 
 class _DailyCounts(LiveTable):
     # With one stateful step, late rows can be told by the batch's own watermark rather than by
@@ -28,11 +31,14 @@ class _DailyCounts(LiveTable):
         self._delay = delay
 
     def _in_days(self, messages: DataFrame) -> DataFrame:
-        marked = dated(messages).withWatermark("sent_at", f"{in_micros(self._delay)} microseconds")
+        shifted = F.timestamp_micros(F.unix_micros("sent_at") + in_micros(CLOCK_SHIFT))
+        later = dated(messages).withColumn("sent_at", shifted)
+        marked = later.withWatermark("sent_at", f"{in_micros(self._delay)} microseconds")
         return marked.withColumn("window", F.window("sent_at", "1 day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch.withColumn("day", utc_day("window.start")), batch_id)
+        day = F.date_sub(utc_day("window.start"), CLOCK_SHIFT.days)
+        super().apply(batch.withColumn("day", day), batch_id)
 
 
 class DailyUserCounts(_DailyCounts):

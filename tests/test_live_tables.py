@@ -35,7 +35,8 @@ def feed(live: LiveTable, inbox: Inbox, *batches: list[dict]) -> None:
 
 def open_days(live: LiveTable) -> set[date]:
     state = live.spark.read.load(live.checkpoint, format="statestore")
-    return {start.date() for (start,) in rows_of(state.select("key.window.start"))}
+    starts = rows_of(state.select("key.window.start"))
+    return {(start - daily.CLOCK_SHIFT).date() for (start,) in starts}
 
 
 def assert_frequent_words(result: DataFrame, exact: Counter, capacity: int) -> None:
@@ -111,6 +112,15 @@ def test_daily_words_add_up_to_months_and_free_their_state(spark, folder, inbox,
     assert open_days(counts) == {date(2024, 2, 2)}
 
 
+def test_days_before_1970_count_while_there_is_no_watermark(spark, folder, inbox):
+    stream = inbox.deliver(numbered([sent("1969-12-31T12:00", message="chat")]))
+    by_user = daily.DailyUserCounts(spark, f"{folder}/users")
+    by_word = daily.DailyWordCounts(spark, f"{folder}/words", word_set(spark))
+    for counts, item in [(by_user, "1"), (by_word, "chat")]:
+        counts.catch_up(stream)
+        assert keyed(counts.read()) == {(date(1969, 12, 31), item): 1}
+
+
 def test_each_message_lies_in_two_windows_however_late(spark, folder, inbox):
     rate = channels.ChannelRate(spark, folder)
     feed(rate, inbox, [sent("2020-01-01T10:05"), sent("2024-01-01"), sent(None)])
