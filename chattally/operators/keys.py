@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chattally.operators.skew import MAX_BROADCAST_ROWS
 
+MAX_PUSHED_KEYS = 2_000
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``left.join(right, keys, how)``, except that null matches null."""
@@ -22,9 +24,15 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` that agree with some row of ``wanted`` in all its columns.
 
     ``wanted`` is counted first, so cache it if it is costly. If it is small, as the keys of one
-    batch usually are, it is broadcast and ``rows`` are scanned without a shuffle.
+    batch usually are, it is broadcast and ``rows`` are not shuffled. A few texts in its first
+    column also become a filter of the scan, which skips the other pages of files sorted by it.
     """
-    side = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted
+    count, (key, kind) = wanted.count(), wanted.dtypes[0]
+    if count <= MAX_PUSHED_KEYS and kind == "string":
+        spelled = {value for (value,) in wanted.select(F.hex(key)).collect()}
+        texts = ", ".join(f"string(X'{value or ''}')" for value in spelled or [None])
+        rows = rows.where(f"`{key}` IN ({texts}) OR {None in spelled} AND `{key}` IS NULL")
+    side = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
     return join_on_keys(rows, side, wanted.columns, "left_semi")
 
 

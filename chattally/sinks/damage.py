@@ -6,8 +6,18 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-# What Spark and Hadoop report when files are missing or corrupt.
-_SIGNS_OF_DAMAGE = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "ChecksumException")
+# What Spark, Hadoop and Delta Lake report when data files or commit records are missing or corrupt.
+_SIGNS_OF_DAMAGE = (
+    "FAILED_READ_FILE",
+    "PATH_NOT_FOUND",
+    "MALFORMED_RECORD_IN_PARSING",
+    "ChecksumException",
+    "DELTA_LOG_FILE_NOT_FOUND",
+    "DELTA_MISSING_PART_FILES",
+    "DELTA_STATE_RECOVER_ERROR",
+    "DELTA_TRUNCATED_TRANSACTION_LOG",
+    "DELTA_VERSIONS_NOT_CONTIGUOUS",
+)
 
 
 class DamagedTableError(Exception):

@@ -8,18 +8,19 @@ exactly, with null equal to null.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattally import files
-from chattally.operators.keys import matching
+from chattally.operators.keys import join_on_keys, matching
 from chattally.schemas import empty_frame
 from chattally.sinks.parquet_table import RETENTION, ParquetTable, Version
 from chattally.workspace import cached
 
 MAX_PARTS = 16
 MIN_ROWS_PER_FILE = 50_000
+MAX_BROADCAST_CHANGES = 1_000_000
 
 
 class KeyedTable:
@@ -57,14 +58,30 @@ class KeyedTable:
         return self.storage.version().progress
 
     def read(self) -> DataFrame:
-        """The table as of now; no rows if it does not exist. Later batches do not show."""
-        parts = self.storage.version().parts
-        return self._live(self.storage.read(parts), parts)
+        """The table as of now; no rows if it does not exist. Later batches do not show.
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some or all of the keys."""
+        The oldest part is most of a table. As long as the changes since are few enough to be
+        broadcast, it is only filtered by their keys and never shuffled.
+        """
+        parts = self.storage.version().parts
+        changes = self.storage.read(parts[1:])
+        if len(parts) < 2 or changes.count() > MAX_BROADCAST_CHANGES:
+            return self._live(self.storage.read(parts), parts)
+        oldest = self._live(self.storage.read(parts[:1]), parts[:1])
+        changed = F.broadcast(changes.select(self.keys))
+        unchanged = join_on_keys(oldest, changed, self.keys, "left_anti")
+        return unchanged.union(self._live(changes, parts[1:]))
+
+    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        Files are sorted by key, so a few keys cost a few pages. ``within`` narrows the scan
+        further. It must be a condition that no later version of a row can cease to meet.
+        """
         parts = self.storage.version().parts
         stored = self.storage.read(parts)
+        if within is not None:
+            stored = stored.where(within | F.col("_deleted"))
         return self._live(matching(stored, wanted) if parts else stored, parts)
 
     def upsert(
@@ -72,8 +89,8 @@ class KeyedTable:
     ) -> None:
         """Overwrite or insert ``rows`` and remove the keys in ``deletes``, as one batch.
 
-        A key may occur once in a batch. Applying a batch again leaves the same table, and an empty
-        batch writes nothing at all.
+        A batch that has a key twice is refused. Applying a batch again leaves the same table, and
+        an empty batch writes nothing at all.
         """
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if deletes is not None:
@@ -81,12 +98,14 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         base = self.storage.version()
         with cached(changes):
-            count = changes.count()
+            count, keys = changes.agg(F.count("*"), F.count_distinct(F.struct(*self.keys))).first()
             if not count:
                 return
+            if keys < count:
+                raise ValueError(f"a batch for {self.path} repeats a key")
             sized = changes.coalesce(max(1, count // MIN_ROWS_PER_FILE))
             stamped = sized.withColumn("_version", F.lit(base.number + 1))
-            self.storage.commit(stamped, base, base.parts, progress)
+            self.storage.commit(stamped.sortWithinPartitions(self.keys), base, base.parts, progress)
         if len(base.parts) >= self._max_parts:
             self._compact_small_parts()
 
@@ -110,7 +129,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, *, progress: object = None) -> None:
         """Make ``rows``, which are unique by key, the whole table."""
         oldest = {"_deleted": F.lit(False), "_version": F.lit(0)}
-        self.storage.replace(rows.select(self.columns).withColumns(oldest), progress)
+        ordered = rows.select(self.columns).sortWithinPartitions(self.keys)
+        self.storage.replace(ordered.withColumns(oldest), progress)
 
     def compact(self) -> None:
         """Rewrite the table so that it stores each live key once. Readers see no difference."""
@@ -132,7 +152,7 @@ class KeyedTable:
         newest = self._newest(self.storage.read(base.parts[start:]))
         if start == 0:
             newest = newest.where(~F.col("_deleted"))
-        self.storage.commit(newest, base, base.parts[:start], None)
+        self.storage.commit(newest.sortWithinPartitions(self.keys), base, base.parts[:start], None)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "_version").alias(name) for name in [*self._values, "_deleted"]]

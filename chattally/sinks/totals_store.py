@@ -11,6 +11,7 @@ Only the highest generation is in use.
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +23,55 @@ from chattally.sinks.keyed_table import KeyedTable
 WORDS, MONTHS, USERS = "word_counts", "monthly_counts", "user_stats"
 KEYS = {WORDS: "word", MONTHS: "month", USERS: "user_id"}
 TOTALS = tuple(KEYS)
+CHECKPOINTS = "checkpoints"
 
 TABLE_FORMATS = {"parquet": KeyedTable, "delta": DeltaKeyedTable}
 
 
 class TotalsStore:
-    """The three tables of totals under ``output``, each with its key and a ``count``."""
-
-    def __init__(self, spark: SparkSession, output: str, table_format: str = "parquet"):
+    """The three tables of totals under ``output``, each with its key and a ``count``.
+
+    ``paths`` gives another place to any of the :data:`TOTALS` or to the :data:`CHECKPOINTS`. After
+    a reset, such a path has ``-generation-<n>`` appended.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        table_format: str = "parquet",
+        paths: Mapping[str, str] | None = None,
+    ):
         if table_format not in TABLE_FORMATS:
             raise ValueError(f"table_format must be one of {sorted(TABLE_FORMATS)}")
         self.spark, self.output = spark, output
-        self._table_type = TABLE_FORMATS[table_format]
+        self._table_type, self._paths = TABLE_FORMATS[table_format], dict(paths or {})
+        if not self._paths.keys() <= {*TOTALS, CHECKPOINTS}:
+            raise ValueError(f"paths can be given for {[*TOTALS, CHECKPOINTS]}")
 
     def table(self, name: str) -> KeyedTable | DeltaKeyedTable:
         """One of the :data:`TOTALS` in the current generation."""
-        path, key = f"{self._folder(self._generation())}/{name}", KEYS[name]
-        return self._table_type(self.spark, path, f"{key} string, count bigint", [key])
+        return self._table_type(self.spark, self.place(name), *_columns(name))
+
+    def seed(self, name: str) -> KeyedTable:
+        """The share of one of the :data:`TOTALS` that came from an archive, if there was one."""
+        return KeyedTable(self.spark, self.place(f"seeds/{name}"), *_columns(name))
 
     def checkpoint(self, query: str) -> str:
         """Where a streaming query of the current generation keeps its progress."""
-        return f"{self._folder(self._generation())}/checkpoints/{query}"
+        return f"{self.place(CHECKPOINTS)}/{query}"
+
+    def is_streamed(self) -> bool:
+        """Whether the tables belong to a streaming job."""
+        return bool(files.names(self.spark, self.place(CHECKPOINTS)))
+
+    def place(self, name: str) -> str:
+        """Where the current generation keeps a table or its checkpoints."""
+        generation = self._generation()
+        if name not in self._paths:
+            return f"{self._folder(generation)}/{name}"
+        path = self._paths[name].rstrip("/")
+        return f"{path}-generation-{generation}" if generation else path
 
     def read(self) -> DataFrame:
         """All three tables as of now: ``table_name``, ``item``, ``count``."""
@@ -88,3 +117,8 @@ class TotalsStore:
 
     def _folder(self, generation: int) -> str:
         return f"{self.output}/generation-{generation}"
+
+
+def _columns(name: str) -> tuple[str, list[str]]:
+    """The schema and the keys of one of the totals."""
+    return f"{KEYS[name]} string, count bigint", [KEYS[name]]

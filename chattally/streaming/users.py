@@ -106,8 +106,10 @@ class UserSessions(LiveTable):
         reach = spans.groupBy("user_id").agg(
             (F.min(first) - gap).alias("earliest"), (F.max(last) + gap).alias("latest")
         )
+        # A stored session only ever grows, so one that ends too early can be skipped in the scan.
+        earliest = F.timestamp_micros(F.lit((spans.agg(F.min(first)).first()[0] or 0) - gap))
         return (
-            self.table.lookup(reach.select("user_id"))
+            self.table.lookup(reach.select("user_id"), within=F.col("last_sent") >= earliest)
             .join(reach, "user_id")
             .where((last >= F.col("earliest")) & (first <= F.col("latest")))
             .select(self.table.columns)
@@ -133,7 +135,8 @@ class MemberProfiles(LiveTable):
     ):
         super().__init__(spark, folder)
         self._tie_break = tie_break
-        self._names = materialize(latest_names(members), "member-names")
+        names = latest_names(members).sortWithinPartitions("user_id")
+        self._names = materialize(names, "member-names")
 
     def changes(self, messages: DataFrame) -> DataFrame:
         place = F.struct("sent_at", self._tie_break, "channel")

@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chattally import files
-from chattally.sinks import delta_table
+from chattally.sinks import delta_table, keyed_table
 from chattally.sinks.keyed_table import KeyedTable
-from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
+from chattally.sinks.totals_store import CHECKPOINTS, MONTHS, USERS, WORDS, TotalsStore
 from tests.support import bag, frame, keyed, rows_of
 
 SCHEMA = "key string, count bigint"
@@ -52,6 +52,31 @@ def test_batches_overwrite_by_key_and_may_be_repeated(table):
     assert keyed(table.read()) == {None: 5, "": 2, "a": None, "A": 1}
 
 
+def test_a_batch_that_repeats_a_key_is_refused(spark, table):
+    with pytest.raises(ValueError, match="repeats a key"):
+        table.upsert(frame(spark, SCHEMA, [(None, 1), ("a", 1), (None, 2)]))
+    assert not table.exists()
+
+
+def test_reading_shuffles_only_the_changes(table, capsys, monkeypatch):
+    upsert(table, {"a": 1, "b": 1, None: 1}, {"a": 2}, {"a": 3, None: 2})
+    table.read().orderBy(F.desc("count")).limit(10).explain()
+    oldest, changes = capsys.readouterr().out.split("- Exchange")
+    assert "LeftAnti, BuildRight" in oldest
+    assert changes.count("FileScan") == changes.count("(2 paths)") == 1
+    assert keyed(table.read()) == {"a": 3, "b": 1, None: 2}
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_CHANGES", 1)
+    assert keyed(table.read()) == {"a": 3, "b": 1, None: 2}
+
+
+def test_a_lookup_pushes_its_keys_into_the_scan_of_sorted_files(table, capsys):
+    upsert(table, {"z": 1, "é'": 2, None: 3, "": 4, "b": 5})
+    assert rows_of(table.storage.read().select("count")) == [(3,), (4,), (5,), (1,), (2,)]
+    table.lookup(batch(table, {"b": 0}).select("key")).explain("formatted")
+    assert "EqualTo(key,b)" in capsys.readouterr().out
+    assert keyed(table.lookup(batch(table, {"é'": 0, None: 0}).select("key"))) == {"é'": 2, None: 3}
+
+
 def test_a_reader_keeps_the_state_at_which_it_began(table):
     upsert(table, {"a": 1})
     earlier = table.read()
@@ -166,3 +191,15 @@ def test_a_reset_retires_tables_and_checkpoints_together(spark, folder):
     assert rows_of(TotalsStore(spark, folder).read()) == []
     assert store.checkpoint("job") != old_checkpoint
     assert Path(retired, WORDS).exists()
+
+
+def test_tables_and_checkpoints_may_have_paths_of_their_own(spark, folder):
+    paths = {WORDS: f"{folder}/words", CHECKPOINTS: f"{folder}/progress"}
+    store = TotalsStore(spark, f"{folder}/output", paths=paths)
+    upsert(store.table(WORDS), {"a": 1})
+    assert Path(folder, "words", "_versions").exists()
+    assert store.checkpoint("job") == f"{folder}/progress/job"
+    assert store.table(USERS).path.startswith(f"{folder}/output/")
+    store.reset()
+    assert rows_of(store.read()) == []
+    assert store.checkpoint("job") == f"{folder}/progress-generation-1/job"
