@@ -1,10 +1,12 @@
 """Batch jobs that check stored tables or bring them up to date without rebuilding them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattally.analytics.stop_words import leaked_words
-from chattally.analytics.totals import monthly_counts
+from chattally.functions.times import month_label, utc_month
 from chattally.operators.keys import with_outcome
 from chattally.operators.ranking import first_per_group
 from chattally.operators.word_set import WordSet
@@ -12,28 +14,38 @@ from chattally.sinks.keyed_table import KeyedTable
 from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
 from chattally.sources.members import load_member_export
 from chattally.sources.stop_words import clean_entries
+from chattally.sources.topics import decode_records
 from chattally.streaming.totals import recount_totals
+from chattally.workspace import cached, materialize
 
 
 def backfill_monthly_counts(table: KeyedTable, messages: DataFrame) -> None:
-    """Add the messages that arrived since the last backfill to the stored monthly counts.
+    """Add the messages that no backfill has counted yet to the stored monthly counts.
 
-    The table records the last arrival (``received_at``, then ``message_id``) that it has counted,
-    in the same commit as the counts, so a rerun counts nothing twice. Only the months that the new
-    messages touch are written.
+    The table records the ``message_id`` of each counted message as one bit, in the same commit as
+    the counts. So the messages may be new, old or given again, in any order, and count once. Only
+    the months that they touch are written, and a rerun writes nothing.
     """
-    counted = table.progress()
-    if counted is None and table.exists():
+    notes = table.progress() or []
+    if not isinstance(notes, list) or (table.exists() and not notes):
         raise ValueError(f"{table.path} does not record which messages it has counted")
-    if counted is not None:
-        time, message_id = F.timestamp_micros(F.lit(counted["micros"])), counted["message_id"]
-        later = (F.col("received_at") > time) | (F.col("message_id") > message_id)
-        messages = messages.where((F.col("received_at") >= time) & later)
-
-    arrivals = messages.select(F.unix_micros("received_at").alias("micros"), "message_id")
-    last = arrivals.orderBy(F.desc("micros"), F.desc("message_id")).first()
-    if last is not None:
-        table.add(monthly_counts(messages), progress=last.asDict())
+    bits = F.bit_or(F.expr("shiftleft(1L, int(message_id & 63))")).alias("bits")
+    block = F.shiftright("message_id", 6).alias("block")
+    given = messages.groupBy(block, utc_month("sent_at").alias("month")).agg(bits)
+    low, high = messages.select(block).agg(F.min("block"), F.max("block")).first()
+    counted = (
+        table.storage.read_folders(notes, "block bigint, bits bigint")
+        .where(F.col("block").between(low, high))
+        .groupBy("block")
+        .agg(F.bit_or("bits").alias("counted"))
+    )
+    new = given.join(counted, "block", "left").withColumn("bits", F.expr("bits & ~nvl(counted, 0)"))
+    with cached(new.where("bits != 0")) as new:
+        if new.isEmpty():
+            return
+        months = new.groupBy(month_label("month").alias("month"))
+        note = table.storage.write_note(new["block", "bits"].hint("rebalance"))
+        table.add(months.agg(F.sum(F.bit_count("bits")).alias("count")), progress=[*notes, note])
 
 
 def merge_member_export(table: KeyedTable, export_path: str) -> DataFrame:
@@ -65,9 +77,13 @@ def reconcile_totals(store: TotalsStore, records: DataFrame, stop_words: WordSet
     """Compare the stored totals with a batch recount of topic records, to see if a reset is due.
 
     One row per ``table_name`` with its number of ``items``, those ``missing`` from the table, those
-    ``unexpected`` in it, those ``different`` in count, and the ``drift`` of its sum.
+    ``unexpected`` in it, those ``different`` in count, and the ``drift`` of its sum. The share
+    of an archive that seeded the store is taken as counted.
     """
-    recounts = recount_totals(records, stop_words)
+    keep = partial(materialize, name="recount")
+    recounts = recount_totals(decode_records(records), None, keep)
+    recounts = {name: rows.union(store.seed(name).read()) for name, rows in recounts.items()}
+    recounts[WORDS] = stop_words.remove(recounts[WORDS])
     stored, recounted = F.col("stored"), F.col("recounted")
 
     def compare(name: str) -> DataFrame:

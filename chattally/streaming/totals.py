@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chattally import files, schemas
 from chattally.functions.text import words
 from chattally.functions.times import month_label, utc_day
 from chattally.operators.word_set import WordSet
@@ -19,17 +20,61 @@ from chattally.sinks.totals_store import KEYS, MONTHS, TOTALS, USERS, WORDS, Tot
 from chattally.sources.stop_words import read_stop_list
 from chattally.sources.topics import Topic, decode_records
 from chattally.streaming.runner import DEFAULT_TRIGGER, StreamingJob, start_query
-from chattally.workspace import cached, materialize, run_together
+from chattally.workspace import Keep, cached, run_together
 
 # The message column behind each total. Words come last, as a message has any number of them.
 _COLUMNS = {MONTHS: "sent_at", USERS: "user_id", WORDS: "message"}
 
 
-def run_totals(topic: Topic, stop_words_path: str | None, store: TotalsStore, **options) -> None:
-    """Run the job on a topic until it ends or fails; see :func:`start_totals` for the options."""
-    counts_words = WORDS in options.get("totals", TOTALS)
-    stop_words = read_stop_list(store.spark, stop_words_path) if counts_words else None
-    start_totals(topic.read_stream(store.spark), stop_words, store, **options).wait()
+def run_totals(
+    topic: Topic,
+    stop_words_path: str | None,
+    store: TotalsStore,
+    *,
+    archive_path: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    **choice,
+) -> None:
+    """Run the job on a topic until it ends or fails; see :func:`start_totals` for the options.
+
+    With ``archive_path``, a Parquet table of messages, the totals continue from that history.
+    """
+    spark, counts_words = store.spark, WORDS in choice.get("totals", TOTALS)
+    stop_words = read_stop_list(spark, stop_words_path) if counts_words else None
+    if archive_path:
+        seed_totals(archive_path, stop_words, store, **choice)
+    start_totals(topic.read_stream(spark), stop_words, store, trigger=trigger, **choice).wait()
+
+
+def seed_totals(
+    archive_path: str,
+    stop_words: WordSet | None,
+    store: TotalsStore,
+    *,
+    totals: Sequence[str] = TOTALS,
+    separate: bool = False,
+) -> None:
+    """Fill a new store with the totals of archived messages that the topic does not hold.
+
+    The archive's share is also kept on its own, and the job adds it to every total that it writes.
+    A store that has been seeded does not read the archive again, and an interrupted seeding is
+    completed.
+    """
+    spark, groups = store.spark, _groups(totals, separate)
+    names = [name for group in groups for name in group]
+    is_new = not any(store.table(name).exists() for name in names)
+    if not all(store.seed(name).exists() for name in names):
+        if not is_new:
+            raise ValueError(f"{store.output} has totals already; reset it before seeding")
+        archive = spark.read.schema(schemas.CHAT_MESSAGES).parquet(archive_path)
+        with cached(count_messages(archive, names)) as counts:
+            for name in names:
+                store.seed(name).replace(_rows_of(counts, names, name, None))
+    for group in groups if is_new else ():
+        files.make_folder(spark, _checkpoint(store, group))
+    for name in names:
+        if not store.table(name).exists():
+            store.table(name).upsert(_without_stop_words(store.seed(name).read(), name, stop_words))
 
 
 def start_totals(
@@ -45,10 +90,20 @@ def start_totals(
 
     By default one query reads and decodes each record once for all totals. With ``separate``, each
     total has a query and a checkpoint of its own and proceeds at its own pace, at the price of
-    reading the topic once per total. A failure in one total stops the job either way. Checkpoints
-    belong to a choice of ``totals`` and ``separate``; another choice recounts from the start.
+    reading the topic once per total. A failure in one total stops the job either way.
+
+    Checkpoints belong to a choice of ``totals`` and ``separate``. The job refuses to start on a
+    table without its checkpoint, since a recount of what the topic still holds would overwrite
+    all-time totals with smaller ones.
     """
     groups = _groups(totals, separate)
+    for names in groups:
+        is_new = not files.exists(store.spark, _checkpoint(store, names))
+        if is_new and any(store.table(name).exists() for name in names):
+            raise ValueError(
+                f"{store.output} has totals but no checkpoint for this choice of queries; "
+                "start the job as before, or reset the store"
+            )
     return StreamingJob((_start(records, stop_words, store, g, trigger) for g in groups), trigger)
 
 
@@ -65,20 +120,21 @@ def restore_totals(
     have the old records. It holds the stop words too, so this also applies a changed stop list.
     """
     for names in _groups(totals, separate):
-        state = store.spark.read.load(store.checkpoint("-".join(names)), format="statestore")
+        state = store.spark.read.load(_checkpoint(store, names), format="statestore")
         with cached(state.select("key.total", "key.item", "value.count")) as counts:
             for name in names:
-                store.table(name).replace(_rows_of(counts, names, name, stop_words))
+                rows = _added(_rows_of(counts, names, name, None), store.seed(name).read())
+                store.table(name).replace(_without_stop_words(rows, name, stop_words))
 
 
-def recount_totals(records: DataFrame, stop_words: WordSet | None) -> dict[str, DataFrame]:
-    """What each table must hold after these records, from one batch pass over them."""
+def recount_totals(messages: DataFrame, stop_words: WordSet | None, keep: Keep) -> dict:
+    """What these messages add to each table, from one batch pass over them."""
     names = list(_COLUMNS)
-    counts = materialize(count_items(records, names), "recount")
+    counts = keep(count_messages(messages, names))
     return {name: _rows_of(counts, names, name, stop_words) for name in names}
 
 
-def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def count_messages(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``count`` of each ``item`` of each ``total``, given as its position in ``names``."""
     items = {
         MONTHS: F.array(month_label(utc_day("sent_at"))),
@@ -87,8 +143,7 @@ def count_items(records: DataFrame, names: Sequence[str]) -> DataFrame:
     }
     listed = F.posexplode(F.concat(*(items[name] for name in names))).alias("position", "item")
     return (
-        decode_records(records, [_COLUMNS[name] for name in names])
-        .select(listed)
+        messages.select(listed)
         .withColumn("total", F.least("position", F.lit(len(names) - 1)))
         .groupBy("total", "item")
         .count()
@@ -106,13 +161,24 @@ def _groups(totals: Sequence[str], separate: bool) -> list[list[str]]:
 def _rows_of(
     counts: DataFrame, names: list[str], name: str, stop_words: WordSet | None
 ) -> DataFrame:
-    """One total's rows among the result of :func:`count_items`."""
+    """One total's rows among the result of :func:`count_messages`."""
     rows = counts.where(F.col("total") == names.index(name))
-    rows = rows.select(F.col("item").alias(KEYS[name]), "count")
-    # Stop words are dropped from the counted words: one test per word, not per occurrence.
+    return _without_stop_words(rows["item", "count"].toDF(KEYS[name], "count"), name, stop_words)
+
+
+def _without_stop_words(rows: DataFrame, name: str, stop_words: WordSet | None) -> DataFrame:
+    """Stop words are dropped from the counted words: one test per word, not per occurrence."""
     return stop_words.remove(rows) if stop_words and name == WORDS else rows
 
 
+def _added(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.union(more).groupBy(rows.columns[0]).agg(F.sum("count").alias("count"))
+
+
+def _checkpoint(store: TotalsStore, names: list[str]) -> str:
+    return store.checkpoint("-".join(names))
+
+
 def _start(
     records: DataFrame,
     stop_words: WordSet | None,
@@ -121,20 +187,25 @@ def _start(
     trigger: str,
 ) -> StreamingQuery:
     tables = {name: store.table(name) for name in names}
+    seeds = {name: seed for name in names if (seed := store.seed(name)).exists()}
 
     def upsert(changes: DataFrame, name: str) -> None:
-        tables[name].upsert(_rows_of(changes, names, name, stop_words))
+        rows = _rows_of(changes, names, name, stop_words)
+        if name in seeds:
+            rows = _added(rows, seeds[name].lookup(rows.drop("count")))
+        tables[name].upsert(rows)
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        if len(names) == 1:
+        if len(names) == 1 and not seeds:
             upsert(changes, names[0])
             return
         with cached(changes):
             if changes.count():
                 run_together(changes.sparkSession, [partial(upsert, changes, n) for n in names])
 
-    name = "-".join(names)
-    writer = count_items(records, names).writeStream.outputMode("update").foreachBatch(write)
+    counts = count_messages(decode_records(records, [_COLUMNS[name] for name in names]), names)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    checkpoint = _checkpoint(store, names)
     return start_query(
-        store.spark, writer, name=name, checkpoint=store.checkpoint(name), trigger=trigger
+        store.spark, writer, name="-".join(names), checkpoint=checkpoint, trigger=trigger
     )

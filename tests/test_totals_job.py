@@ -13,11 +13,20 @@ from chattally import schemas
 from chattally.jobs.dashboard import watch_reports
 from chattally.plans import reports
 from chattally.sinks.keyed_table import KeyedTable
-from chattally.sinks.totals_store import MONTHS, TOTALS, USERS, WORDS, TotalsStore
+from chattally.sinks.totals_store import CHECKPOINTS, MONTHS, TOTALS, USERS, WORDS, TotalsStore
 from chattally.sources.topics import FolderTopic
 from chattally.streaming.runner import AVAILABLE_NOW, STATE_DEFAULTS
-from chattally.streaming.totals import restore_totals, start_totals
-from tests.support import Inbox, assert_matches_sql, frame, keyed, record, rows_of, word_set
+from chattally.streaming.totals import restore_totals, seed_totals, start_totals
+from tests.support import (
+    Inbox,
+    assert_matches_sql,
+    frame,
+    keyed,
+    record,
+    rows_of,
+    word_set,
+    write_parquet,
+)
 
 FIRST = [record(Date="2024-05-01", UserID="1", Message="Le chat, chat"), {"payload": b"{cut"}]
 SECOND = [record(Date="2020-01-31T23:30-01:00", UserID="", Message="chat 1"), {"payload": None}]
@@ -134,6 +143,27 @@ def test_damaged_tables_are_restored_from_the_checkpoint(spark, store, inbox, se
     assert keyed(store.read()) == AFTER_BOTH
 
 
+def test_totals_are_not_recounted_in_another_mode_or_without_their_checkpoint(spark, store, inbox):
+    catch_up(inbox.deliver(FIRST), store)
+    lost = TotalsStore(spark, store.output, paths={CHECKPOINTS: f"{store.output}/elsewhere"})
+    for target, options in [(store, {"separate": True}), (store, {"totals": [USERS]}), (lost, {})]:
+        with pytest.raises(ValueError, match="no checkpoint"):
+            catch_up(inbox.stream, target, **options)
+    assert keyed(store.read()) == AFTER_FIRST
+
+
+def test_seeded_totals_keep_their_history_when_restarted_or_restored(spark, store, inbox, folder):
+    archive, listed = f"{folder}/archive.parquet", word_set(spark, "le")
+    write_parquet(archive, schemas.CHAT_MESSAGES, [{"message": "le vieux chat"}])
+    seed_totals(archive, listed, store)
+    catch_up(inbox.deliver(FIRST), store)
+    seed_totals(f"{folder}/absent", listed, store)
+    history = {(WORDS, "vieux"): 1, (WORDS, "chat"): 3, (MONTHS, None): 2, (USERS, None): 2}
+    assert keyed(store.read()) == AFTER_FIRST | history
+    restore_totals(store, listed)
+    assert keyed(store.read()) == AFTER_FIRST | history
+
+
 def test_the_job_may_start_before_anything_is_published(spark, store, folder):
     topic = FolderTopic(f"{folder}/topic")
     with start_totals(topic.read_stream(spark), None, store, trigger="100 milliseconds") as job:
