@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 
 from chattally import schemas
 from chattally.analytics import reports, totals
+from chattally.operators.keys import matching
 from chattally.operators.word_set import WordSet
 from chattally.sinks.damage import DamagedTableError, reading
 from chattally.sinks.keyed_table import KeyedTable
-from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
+from chattally.sinks.totals_store import KEYS, MONTHS, TOTALS, USERS, WORDS, TotalsStore
 from chattally.sources.members import read_members
-from chattally.workspace import Keep, drain, materialize, run_together, temporary_tables
+from chattally.workspace import Keep, materialize, run_together, temporary_tables
 
 log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 5.0
 REFRESHED_LINES = f"refresh int, {reports.REPORT_LINES}"
+TABLE_STATUS = "table_name string, state string, row_count bigint, total bigint, no_data boolean"
 
 
 def store_totals(messages: DataFrame, stop_words: WordSet, store: TotalsStore) -> None:
     """Count stored messages in a batch run and make the results the store's three tables."""
+    if store.is_streamed():
+        raise ValueError(f"the totals in {store.output} belong to a streaming job")
     results = {
         WORDS: totals.word_counts(messages, stop_words),
         MONTHS: totals.monthly_counts(messages),
@@ -39,9 +43,9 @@ def read_reports(
 ) -> DataFrame:
     """The four reports (``report``, ``place``, ``label``, ``count``) as of now.
 
-    Each table is scanned once, at its latest committed batch. A missing table gives an empty
-    report, and so does a damaged one, with a warning. Without a readable member list, users are
-    shown by id.
+    Each table is read at its latest committed batch. A missing table gives an empty report, and so
+    does a damaged one, with a warning. If nothing is left, a notice names the paths. Without a
+    readable member list, users are shown by id.
     """
     return _refresh(store, members_path, year, partial(materialize, name="report"))
 
@@ -80,39 +84,81 @@ def record_reports(spark: SparkSession, refreshes: Iterable[DataFrame], path: st
     return history.read().withColumn("is_final", F.col("refresh") == number)
 
 
-def _refresh(
-    store: TotalsStore, members_path: str | None, year: int | None, keep: Keep
-) -> DataFrame:
-    spark = store.spark
+def table_status(store: TotalsStore) -> DataFrame:
+    """Whether each table is ``ready``, ``missing`` or ``unreadable``, found by reading all of it.
+
+    ``row_count`` and ``total`` are 0 unless it is ready, and ``no_data`` tells that no table has a
+    readable row.
+    """
+
+    def measure(name: str, rows: DataFrame) -> tuple[int, int]:
+        sizes = F.count("*"), F.zeroifnull(F.sum("count")), F.count(KEYS[name])
+        return rows.agg(*sizes).first()[:2]
+
+    found = _inspect(store, measure)
+    rows = [(name, state, *(sizes or (0, 0))) for name, (state, sizes) in found.items()]
+    no_data = not any(row_count for _, _, row_count, _ in rows)
+    if no_data:
+        _tell_no_data(store)
+    lines = F.array(*(F.struct(*map(F.lit, (*row, no_data))) for row in rows))
+    return store.spark.range(1).select(F.inline(lines.cast(f"array<struct<{TABLE_STATUS}>>")))
 
-    def user_lines(user_totals: DataFrame) -> DataFrame:
-        return reports.user_lines(user_totals, _readable_members(spark, members_path))
 
-    def report_on(name: str, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _inspect(store: TotalsStore, compute: Callable[[str, DataFrame], object]) -> dict[str, tuple]:
+    """Each table's state, and what ``compute`` makes of its name and rows if it is ready."""
+
+    def inspect(name: str) -> tuple:
         table = store.table(name)
         try:
             with reading(table.path):
                 if table.exists():
-                    return keep(lines(table.read()))
+                    return "ready", compute(name, table.read())
         except DamagedTableError as error:
             log.warning("Reporting without %s: %s", name, error)
-        return schemas.empty_frame(spark, reports.REPORT_LINES)
+            return "unreadable", None
+        log.info("There is no table of %s at %s", name, table.path)
+        return "missing", None
+
+    found = run_together(store.spark, [partial(inspect, name) for name in TOTALS])
+    return dict(zip(TOTALS, found, strict=True))
+
 
-    sections = [
-        partial(report_on, WORDS, reports.word_lines),
-        partial(report_on, USERS, user_lines),
-        partial(report_on, MONTHS, partial(reports.month_lines, year=year)),
-    ]
-    return reduce(DataFrame.union, run_together(spark, sections))
+def _tell_no_data(store: TotalsStore) -> None:
+    paths = ", ".join(store.place(name) for name in TOTALS)
+    log.warning("No data yet: there is no readable row in %s", paths)
 
 
-def _readable_members(spark: SparkSession, path: str | None) -> DataFrame:
-    """The member list, read through once so that its damage is not blamed on the user table."""
+def _refresh(
+    store: TotalsStore, members_path: str | None, year: int | None, keep: Keep
+) -> DataFrame:
+    def report_on(name: str, rows: DataFrame) -> DataFrame | None:
+        if name == WORDS:
+            return keep(reports.word_lines(rows))
+        if name == MONTHS:
+            return keep(reports.month_lines(rows, year))
+        return _user_lines(rows, members_path, keep)
+
+    found = {name: lines for name, (_, lines) in _inspect(store, report_on).items()}
+    nothing = schemas.empty_frame(store.spark, reports.REPORT_LINES)
+    lines = reduce(DataFrame.union, (some for some in found.values() if some is not None), nothing)
+    if found[USERS] is None and lines.isEmpty():
+        _tell_no_data(store)
+    return lines
+
+
+def _user_lines(user_totals: DataFrame, members_path: str | None, keep: Keep) -> DataFrame | None:
+    """Only the users who reach the last place's count are looked up in the member list."""
+    spark = user_totals.sparkSession
+    best = user_totals.orderBy(F.desc("count")).take(reports.TOP_USERS)
+    if not best:
+        return None
+    leaders = user_totals.where(F.col("count") >= best[-1]["count"])
     try:
-        with reading(path):
-            members = read_members(spark, path)
-            drain(reports.member_names(members))
-            return members
+        # The user table has just been read through, so any damage now is the member list's.
+        with reading(members_path):
+            ids = leaders.select(F.col("user_id").alias("member_id"))
+            members = matching(read_members(spark, members_path), ids)
+            return keep(reports.user_lines(leaders, members))
     except DamagedTableError as error:
         log.warning("Showing users by id: %s", error)
-        return schemas.empty_frame(spark, schemas.MEMBERS)
+        return keep(reports.user_lines(leaders, schemas.empty_frame(spark, schemas.MEMBERS)))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally.analytics.members import current_members
-from chattally.jobs import maintenance
-from chattally.operators.keys import with_outcome
+from chattally.analytics.totals import authored
+from chattally.jobs import dashboard, erasure, maintenance
+from chattally.operators.keys import join_on_keys, with_outcome
 from chattally.plans import inputs, sql, totals
 from chattally.sinks.totals_store import MONTHS, WORDS, TotalsStore
 from chattally.sources.dataset import read_table, table_path
 from chattally.sources.members import member_table
-from chattally.workspace import fresh_folder
+from chattally.workspace import fresh_folder, materialize
 
 BACKFILL_START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -83,3 +84,42 @@ PURGED_WORD_COUNTS_SQL = f"""
 SELECT * FROM ({totals.WORD_COUNTS_SQL})
 WHERE word NOT IN (SELECT unnest({sql.word_list("entry")}) FROM stop_words)
 """
+
+
+def erase_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all messages and their totals, then erase the authors who are not members.
+
+    Returns each total, and the number of messages, as stored before and after. The erasure runs
+    twice, as it would after a retry.
+    """
+    folder, (messages, stop_words) = fresh_folder(spark, "erase"), inputs.text(spark, data_dir)
+    table, store = erasure.message_table(spark, f"{folder}/messages"), TotalsStore(spark, folder)
+    table.append(messages)
+    dashboard.store_totals(table.read(), stop_words, store)
+
+    def stored_counts() -> DataFrame:
+        size = table.read().agg(F.lit("messages"), F.lit(None).cast("string"), F.count("*"))
+        return store.read().union(size)
+
+    before = materialize(stored_counts().withColumnRenamed("count", "count_before"), "counts")
+    listed = inputs.members(spark, data_dir).select(F.col("member_id").alias("user_id"))
+    unlisted = authored(messages).select("user_id").distinct().join(listed, "user_id", "left_anti")
+    for _ in range(2):
+        erasure.erase_users(table, store, unlisted, stop_words)
+    return join_on_keys(before, stored_counts(), ["table_name", "item"], "full")
+
+
+ERASED_TOTALS_SQL = f"""
+WITH remaining AS (
+    FROM chat_messages
+    WHERE coalesce(user_id, '') = '' OR user_id IN (SELECT member_id FROM members)),
+earlier AS (
+    WITH {sql.totals("chat_messages")}
+    FROM totals UNION ALL SELECT 'messages', NULL, count(*) FROM chat_messages),
+later AS (
+    WITH {sql.totals("remaining")}
+    FROM totals UNION ALL SELECT 'messages', NULL, count(*) FROM remaining)
+SELECT earlier.table_name, earlier.item, earlier.count AS count_before, later.count
+FROM earlier LEFT JOIN later
+    ON later.table_name = earlier.table_name AND later.item IS NOT DISTINCT FROM earlier.item
+"""

@@ -3,15 +3,17 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from chattally import schemas
 from chattally.analytics import reports
 from chattally.analytics.members import current_members
-from chattally.analytics.totals import word_counts
-from chattally.jobs import dashboard, ingest, maintenance
-from chattally.sinks.totals_store import MONTHS, USERS, WORDS, TotalsStore
+from chattally.analytics.totals import monthly_counts, word_counts
+from chattally.jobs import dashboard, erasure, ingest, maintenance
+from chattally.sinks.delta_table import DeltaKeyedTable
+from chattally.sinks.keyed_table import KeyedTable
+from chattally.sinks.totals_store import MONTHS, TOTALS, USERS, WORDS, TotalsStore
 from chattally.sources.dataset import read_table
 from chattally.sources.members import member_table, read_members
 from chattally.sources.stop_words import read_stop_list, stop_list
@@ -65,11 +67,37 @@ def test_republished_messages_decode_to_the_same_values(spark, folder, odd_datas
 def test_a_rerun_adds_only_the_records_of_new_files(spark, tmp_path, export, job):
     pattern, target = f"{tmp_path}/*.csv", f"{tmp_path}/table"
     assert job(spark, pattern, target).read().count() == 1
-    assert job(spark, pattern, target).read().count() == 1
+    assert job(spark, pattern, target).version().number == 1
     (tmp_path / "copy.csv").write_bytes(Path(export).read_bytes())
     assert job(spark, pattern, target).read().count() == 2
 
 
+def test_a_replaced_export_leaves_none_of_its_old_records(spark, tmp_path):
+    exports, target = tmp_path / "exports", f"{tmp_path}/table"
+    exports.mkdir()
+
+    def write(name: str, *texts: str) -> None:
+        lines = [EXPORT_HEADER, *(f",,,,,{text}," for text in texts), "bad"]
+        (exports / name).write_text("\n".join(lines))
+
+    def stored() -> dict:
+        return keyed(ingest.loaded_table(spark, target).read()["message", "run_no"])
+
+    write("a [1] 100%.csv", "old", "older")
+    write("b.csv", "same")
+    assert ingest.sync_exports(spark, str(exports), target) == ingest.IngestCounts(3, 2)
+    write("a [1] 100%.csv", "new", "newer", "newest")
+    assert ingest.sync_exports(spark, str(exports), target) == ingest.IngestCounts(3, 1)
+    assert stored() == {"same": 1, "new": 2, "newer": 2, "newest": 2}
+
+    written = set(Path(target).rglob("*"))
+    assert ingest.sync_exports(spark, str(exports), target) == ingest.IngestCounts(0, 0)
+    ingest.load_exports(spark, f"{exports}/b.csv", target)
+    assert set(Path(target).rglob("*")) == written
+    ingest.sync_exports(spark, f"{exports}/b.csv", target)
+    assert stored() == {"same": 1}
+
+
 def test_the_four_reports(store, tmp_path):
     (tmp_path / "members.csv").write_text(f"{MEMBER_HEADER}\n1;ann;;;\n")
     lines = dashboard.read_reports(store, f"{tmp_path}/members.csv")
@@ -93,9 +121,22 @@ def test_a_member_listed_twice_holds_two_places_unless_reduced(spark):
     assert rows_of(once) == [(1, "New", 9), (2, "2", 5), (3, None, 5)]
 
 
-def test_no_tables_give_no_lines(spark, folder):
+def test_no_tables_give_no_lines_and_a_notice(spark, folder, caplog):
     lines = dashboard.read_reports(TotalsStore(spark, f"{folder}/absent"), None)
     assert (lines.columns, rows_of(lines)) == (["report", "place", "label", "count"], [])
+    assert "No data yet" in caplog.text
+    assert f"{folder}/absent/generation-0/user_stats" in caplog.text
+
+
+def test_a_damaged_delta_log_does_not_end_the_reports(spark, folder, monkeypatch):
+    def fail(table):
+        raise AnalysisException("[DELTA_STATE_RECOVER_ERROR] made-up damage")
+
+    monkeypatch.setattr(DeltaKeyedTable, "exists", lambda table: True)
+    monkeypatch.setattr(DeltaKeyedTable, "read", fail)
+    store = TotalsStore(spark, folder, "delta")
+    assert rows_of(dashboard.read_reports(store, None)) == []
+    assert rows_of(dashboard.table_status(store)) == [(n, "unreadable", 0, 0, True) for n in TOTALS]
 
 
 @pytest.mark.parametrize("victims", ["part-*/*.parquet", "_versions/*.json"])
@@ -145,6 +186,36 @@ def test_a_backfill_writes_only_touched_months_and_never_counts_twice(spark, fol
     assert bag(written) == bag([(None,), ("2024-01",)])
 
 
+def test_a_backfill_of_older_arrivals_equals_a_recount(spark, folder, odd_dataset):
+    table = TotalsStore(spark, folder).table(MONTHS)
+    stored = read_table(spark, odd_dataset, "chat_messages")
+    for arrivals in ("year(received_at) > 2021", "year(received_at) < 2024"):
+        maintenance.backfill_monthly_counts(table, stored.where(arrivals))
+    assert keyed(table.read()) == keyed(monthly_counts(stored))
+
+
+def test_an_interrupted_erasure_is_completed_and_subtracts_once(spark, folder, monkeypatch):
+    def fail(*arguments):
+        raise OSError("made to fail")
+
+    said = [{"user_id": "1", "message": "chat noir"}, {"user_id": "2", "message": "chat"}, {}]
+    table, store = erasure.message_table(spark, f"{folder}/messages"), TotalsStore(spark, folder)
+    table.append(messages(spark, said[1:]))
+    (untouched,) = table.version().parts
+    table.append(messages(spark, said))
+    dashboard.store_totals(table.read(), word_set(spark), store)
+    users = frame(spark, "user_id string", [("1",), ("1",), (None,), ("unknown",)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(KeyedTable, "delete", fail)
+        erasure.erase_users(table, store, users, word_set(spark))
+
+    assert erasure.erase_users(table, store, users, word_set(spark)) == []
+    expected = {(WORDS, "chat"): 2, (MONTHS, None): 4, (USERS, "2"): 2, (USERS, None): 2}
+    assert keyed(store.read()) == expected
+    assert untouched in table.version().parts
+    assert spark.read.parquet(f"{table.path}/part-*").where("user_id = '1'").isEmpty()
+
+
 def test_a_backfill_refuses_counts_of_unknown_origin(spark, store):
     with pytest.raises(ValueError, match="does not record"):
         maintenance.backfill_monthly_counts(store.table(MONTHS), messages(spark, [{}]))
