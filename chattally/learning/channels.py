@@ -1,58 +1,83 @@
-"""Which channel a message belongs in, learned from its words alone."""
+"""Which channel a message belongs in, learned from its words alone.
+
+The model is multinomial naive Bayes with add-one smoothing, kept as two tables of any size. The
+score of a channel for a message with ``n`` known words is::
+
+    log(messages) - n * log(words of the channel + vocabulary) + sum of log(1 + count of the word)
+
+The last sum has terms only where the channel has used the word, so it is a join on words. Of the
+channels that share no word with a message, only the best for its ``n`` can win.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.analytics.reports import most_frequent
 from chattally.analytics.totals import word_lists
+from chattally.operators.skew import spread_join
 from chattally.operators.word_set import WordSet
 from chattally.schemas import empty_frame
-from chattally.workspace import cached
+from chattally.workspace import cached, materialize, temporary_tables
 
 PREDICTIONS = "message_id bigint, channel string, predicted_channel string"
 
-# The model has a weight for each channel and word and goes to every executor, so both are bounded.
-MAX_WEIGHTS = 1 << 24
-MAX_CHANNELS = 1 << 14
+_WORDS = "word string, candidate string, count bigint"
+_CHANNELS = "candidate string, prior double, cost double"
+# A word of a message meets a row for each channel that knows it, so hot words are split early.
+_WORDS_PER_SHARD = 100_000
 
 
-def train(
-    messages: DataFrame, stop_words: WordSet, model_path: str, max_channels: int = MAX_CHANNELS
-) -> bool:
-    """Fit multinomial naive Bayes and save it in the new folder ``model_path``.
+def train(messages: DataFrame, stop_words: WordSet, model_path: str) -> bool:
+    """Count all words of all channels and save the model in the new folder ``model_path``.
 
-    Returns False, and saves nothing, if no message has both a channel and a word. The model can
-    suggest the ``max_channels`` most used names. If the vocabulary does not fit into
-    :data:`MAX_WEIGHTS` beside them, its rarest words are treated as unseen.
+    Returns False, and saves nothing, if no message has both a channel and a word.
     """
     examples = word_lists(messages.where(F.col("channel").isNotNull()), stop_words, "channel")
-    with cached(examples.drop("message_id")) as examples:
-        uses = examples.groupBy("channel").count().orderBy(most_frequent("channel"))
-        channels = [row.channel for row in uses.take(max_channels)]
-        if not channels:
+    # A null word is added to every message, so that one aggregation counts the messages too.
+    word = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word")
+    pairs = examples.select(word, F.col("channel").alias("candidate"))
+    with cached(pairs.groupBy("word", "candidate").count()) as counts:
+        vocabulary = counts.agg(F.count_distinct("word")).first()[0]
+        if not vocabulary:
             return False
-
-        counter = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(channels), 16)
-        ).fit(examples)
-        labels = StringIndexerModel.from_labels(channels, "channel", "label", handleInvalid="skip")
-        bayes = NaiveBayes(smoothing=1.0, probabilityCol="", rawPredictionCol="").fit(
-            labels.transform(counter.transform(examples))
-        )
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_channel", labels=channels)
-    PipelineModel([counter, bayes, naming]).write().save(model_path)
+        is_word = F.col("word").isNotNull()
+        counts.where(is_word).write.parquet(f"{model_path}/words")
+        counts.groupBy("candidate").agg(
+            F.log(F.sum(F.when(~is_word, F.col("count")))).alias("prior"),
+            F.log(F.sum(F.when(is_word, F.col("count"))) + vocabulary).alias("cost"),
+        ).write.parquet(f"{model_path}/channels")
     return True
 
 
 def predict(messages: DataFrame, stop_words: WordSet, model_path: str) -> DataFrame:
-    """The ``predicted_channel`` of each message with a word, beside its actual ``channel``."""
-    scored = PipelineModel.load(model_path).transform(word_lists(messages, stop_words, "channel"))
-    return scored.select("message_id", "channel", "predicted_channel")
+    """The ``predicted_channel`` of each message with a word, beside its actual ``channel``.
+
+    Unseen words are ignored, and of equally good channels the first by name wins.
+    """
+    spark = messages.sparkSession
+    counts = spark.read.schema(_WORDS).parquet(f"{model_path}/words")
+    channels = spark.read.schema(_CHANNELS).parquet(f"{model_path}/channels")
+    sizes = {"max_keys": counts.count(), "rows_per_shard": _WORDS_PER_SHARD}
+    with temporary_tables(spark, "channel-scores") as store:
+        asked = store(word_lists(messages, stop_words, "channel"))
+        words = asked.select("message_id", F.explode("words").alias("word"))
+        known = spread_join(words, counts.select("word").distinct(), "word", "left_semi", **sizes)
+        lengths = known.groupBy("message_id").agg(F.count("*").alias("n"))
+        asked = store(asked.drop("words").join(lengths, "message_id", "left").fillna({"n": 0}))
+
+        shared = spread_join(words, counts, "word", **sizes).withColumn("gain", F.log1p("count"))
+        fallbacks = asked.join(F.broadcast(_best_without_words(asked, channels)), "n")
+        gains = (
+            shared.unionByName(fallbacks.withColumn("gain", F.lit(0.0)), allowMissingColumns=True)
+            .groupBy("message_id", "candidate")
+            .agg(F.sum("gain").alias("gain"))
+        )
+        scored = spread_join(gains, channels, "candidate", max_keys=channels.count())
+        loss = F.col("n") * F.col("cost") - F.col("prior") - F.col("gain")
+        best = F.min(F.struct(loss, "candidate"))["candidate"].alias("predicted_channel")
+        predictions = scored.join(asked, "message_id").groupBy("message_id", "channel").agg(best)
+        return materialize(predictions, "channel-predictions")
 
 
 def backtest(
@@ -63,3 +88,15 @@ def backtest(
         return empty_frame(messages.sparkSession, PREDICTIONS)
     later = messages.where((F.col("sent_at") >= cutoff) & F.col("channel").isNotNull())
     return predict(later, stop_words, model_path)
+
+
+def _best_without_words(asked: DataFrame, channels: DataFrame) -> DataFrame:
+    """The best ``candidate`` for each ``n``; the longest message bounds the number of rows."""
+    lengths = asked.agg(F.collect_set("n")).scalar()
+    loss = F.col("n") * F.col("cost") - F.col("prior")
+    return (
+        channels.withColumn("lengths", lengths)
+        .withColumn("n", F.explode("lengths"))
+        .groupBy("n")
+        .agg(F.min(F.struct(loss, "candidate"))["candidate"].alias("candidate"))
+    )

@@ -1,10 +1,11 @@
 """The risk that a user falls silent, learned from how users fell silent before."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally.analytics.totals import authored, dated
@@ -13,8 +14,6 @@ from chattally.workspace import materialize
 
 HORIZON = timedelta(days=180)
 
-# With fewer examples of either outcome, a fitted model is no better than silence alone.
-MIN_EXAMPLES = 10
 _RECENT_DAYS = (30, 90, 180)
 
 
@@ -51,28 +50,31 @@ def churn_risk(messages: DataFrame, cutoff: datetime, horizon: timedelta = HORIZ
     """Each user's ``risk`` of writing nothing for ``horizon`` from ``cutoff``, and what happened.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers
-    are all known at the cut-off. Later messages decide ``churned`` and never the risk.
+    are all known at the cut-off. Later messages decide ``churned`` and never the risk. One prior
+    example of each outcome is added, so the model exists however few users there are.
     """
     rehearsal = cutoff - horizon
     activity = materialize(activity_at(messages, [rehearsal, cutoff], horizon), "user-activity")
     past, present = (activity.where(F.col("cutoff") == time) for time in (rehearsal, cutoff))
+    return present.select("user_id", "messages_before", "churned", _learned_risk(past, horizon))
 
-    outcomes = past.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
-    risk = _learned_risk(past) if min(outcomes) >= MIN_EXAMPLES else _risk_from_silence(horizon)
-    return present.select("user_id", "messages_before", "churned", risk.alias("risk"))
 
-
-def _learned_risk(past: DataFrame) -> Column:
+def _learned_risk(past: DataFrame, horizon: timedelta) -> Column:
     """The fitted model as a plain expression, which needs no model object on the executors."""
-    examples = past.select(
+    examples = past["features", "churned"].union(_prior_examples(past.sparkSession, horizon))
+    examples = examples.select(
         array_to_vector(F.col("features")).alias("features"),
         F.col("churned").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
     terms = (F.get("features", at) * float(weight) for at, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return (1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))).alias("risk")
 
 
-def _risk_from_silence(horizon: timedelta) -> Column:
-    """Rises from 0 towards 1 with the silence so far, and is one half after one horizon."""
-    return F.col("silent_days") / (F.col("silent_days") + horizon / timedelta(days=1))
+def _prior_examples(spark: SparkSession, horizon: timedelta) -> DataFrame:
+    """A user who wrote daily and stayed, and one who wrote once long ago and did not return."""
+    days = horizon / timedelta(days=1)
+    daily = [days, 1, days, *(min(recent, days) for recent in _RECENT_DAYS)]
+    once = [1, days, days, *(int(days <= recent) for recent in _RECENT_DAYS)]
+    users = F.lit([[math.log1p(measure) for measure in user] for user in (daily, once)])
+    return spark.range(2, numPartitions=1).select(users[F.col("id")], F.col("id") == 1)

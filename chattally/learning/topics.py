@@ -1,29 +1,40 @@
-"""Topics of discussion, found by latent Dirichlet allocation, and their share of each month."""
+"""Topics of discussion and their share of each month.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+The model is probabilistic latent semantic analysis (Hofmann, 1999), fitted by expectation
+maximisation. Every step reads all conversations. All words take part, hashed to a fixed number of
+buckets and weighted by their rarity, so the model has one size whatever the vocabulary.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.analytics.totals import dated
 from chattally.functions.text import words
 from chattally.functions.times import month_label, utc_day, utc_month
+from chattally.operators.ranking import top_per_group
 from chattally.operators.skew import spread_join
 from chattally.operators.word_set import WordSet
 from chattally.schemas import empty_frame
-from chattally.workspace import cached, materialize, temporary_tables
+from chattally.workers import Batches, map_batches
+from chattally.workspace import materialize, temporary_tables
 
 TOPIC_SHARES = "month string, topic int, top_words string, messages double, share double"
 
 TOPICS = 12
 MESSAGES_PER_DOCUMENT = 50
 
-# The model has a weight for each topic and word and goes to every executor.
-MAX_VOCABULARY = 1 << 17
+# The model has a weight for each topic and bucket of words, and goes to every executor.
+BUCKETS = 1 << 17
 
 _STEPS = 12
-_SMALLEST_STEP = 1_000
+_FITS_PER_STEP = 12
+_BUCKETS_PER_ROW = 1 << 10
+_SMOOTHING = 0.1
 _WORDS_PER_LABEL = 8
 _DAYS = 31
 
@@ -52,9 +63,11 @@ def conversations(messages: DataFrame, stop_words: WordSet) -> DataFrame:
         .select("talk", run.alias("run"), hand.alias("hand"), "message")
         .repartition(*document)
         .groupBy(document)
-        .agg(F.count("*").alias("messages"), words(text).alias("words"))
+        .agg(F.count("*").alias("messages"), F.array_append(words(text), "").alias("words"))
     )
-    return stop_words.remove_from_lists(documents).select("talk.month", "messages", "words")
+    # The empty word keeps a document that has nothing but stop words.
+    rest = F.array_remove("words", "").alias("words")
+    return stop_words.remove_from_lists(documents).select("talk.month", "messages", rest)
 
 
 def topic_shares(
@@ -62,55 +75,118 @@ def topic_shares(
 ) -> DataFrame:
     """One row per ``month`` and ``topic``, with the topic's ``top_words``.
 
-    A conversation's ``messages`` are divided among its topics in proportion, so the ``share``
-    values of a month sum to 1. The model is open to chance: numbering and borders of the topics
-    may change with the seed and with the partitioning.
+    A conversation's ``messages`` are divided among its topics in proportion, or evenly if it has no
+    words. So they add up to all dated messages with a text, and the ``share`` values of a month sum
+    to 1. Numbering and borders of the topics may change with the seed.
     """
     spark = messages.sparkSession
     with temporary_tables(spark, "conversations") as store:
-        documents = store(conversations(messages, stop_words))
+        documents = conversations(messages, stop_words)
+        documents = store(documents.withColumn("buckets", F.transform("words", _bucket)))
         count = documents.count()
         if not count:
             return empty_frame(spark, TOPIC_SHARES)
-        counter = _fit_vocabulary(documents, topics)
-        with cached(counter.transform(documents).drop("words")) as vectors:
-            model = _fit_topics(vectors, count, topics, seed)
-            months = materialize(_messages_by_month(model, vectors), "topic-months")
-
-    top_words = F.get(F.lit(_labels(model, counter.vocabulary)), "topic").alias("top_words")
-    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("month"))
-    return months.select("month", "topic", top_words, "messages", share.alias("share"))
-
-
-def _fit_vocabulary(documents: DataFrame, topics: int) -> CountVectorizerModel:
-    """Leave out the words too rare or too widespread to mark a topic, if enough others remain."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY)
-    telling = counter.fit(documents, {counter.minDF: 0.001, counter.maxDF: 0.4})
-    enough = len(telling.vocabulary) >= topics * _WORDS_PER_LABEL
-    return telling if enough else counter.fit(documents)
-
-
-def _fit_topics(vectors: DataFrame, count: int, topics: int, seed: int) -> LDAModel:
-    """Online LDA whose steps add up to one pass over many documents, or to several over few."""
-    rate = min(1.0, max(1 / _STEPS, _SMALLEST_STEP / count))
-    learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    return learner.fit(vectors)
-
-
-def _messages_by_month(model: LDAModel, vectors: DataFrame) -> DataFrame:
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "part")
+        model = _Model(_rarity(documents, count), topics, seed)
+        for _ in range(_STEPS):
+            model.update(_expected_counts(documents, model))
+        months = _messages_by_month(documents, model)
+        labelled = months.join(F.broadcast(_labels(documents, model)), "topic", "left")
+        share = F.col("messages") / F.sum("messages").over(Window.partitionBy("month"))
+        shares = labelled.select("month", "topic", "top_words", "messages", share.alias("share"))
+        return materialize(shares.fillna({"top_words": ""}), "topic-months")
+
+
+class _Model:
+    """The ``chances`` of each bucket of words in each topic."""
+
+    def __init__(self, rarity: np.ndarray, topics: int, seed: int):
+        self.rarity, self.topics = rarity, topics
+        self.update(np.random.default_rng(seed).gamma(10, size=(BUCKETS, topics)))
+
+    def update(self, counts: np.ndarray) -> None:
+        smoothed = counts + _SMOOTHING * (self.rarity > 0)[:, None]
+        self.chances = (smoothed / np.maximum(smoothed.sum(axis=0), _SMOOTHING)).astype(np.float32)
+
+    def fit(self, documents: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each document's mixture of topics, its buckets, and their weight divided among topics."""
+        values = documents.values.to_numpy()
+        for start, end in pairwise(documents.offsets.to_pylist()):
+            buckets, counts = np.unique(values[start:end], return_counts=True)
+            chances, weights = self.chances[buckets].astype(float), counts * self.rarity[buckets]
+            mixture = np.ones(self.topics)
+            for _ in range(_FITS_PER_STEP):
+                mixture = mixture * (weights / (chances @ mixture) @ chances) + _SMOOTHING
+            parts = chances * mixture * (weights / (chances @ mixture))[:, None]
+            yield mixture / mixture.sum(), buckets, parts
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(BUCKETS))
+
+
+def _rarity(documents: DataFrame, count: int) -> np.ndarray:
+    """The inverse document frequency of each bucket that is in use."""
+    used = documents.select(F.explode(F.array_distinct("buckets")).alias("bucket"))
+    spread, rarity = used.groupBy("bucket").count().toArrow(), np.zeros(BUCKETS)
+    rarity[spread["bucket"].to_numpy()] = np.log((count + 1) / spread["count"].to_numpy())
+    return rarity
+
+
+def _expected_counts(documents: DataFrame, model: _Model) -> np.ndarray:
+    """Each task sums its own documents, and the sums are added up in ranges of buckets."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def as_rows(ranges: dict[int, np.ndarray]) -> Batches:
+        rows = [{"range": number, "counts": counts.tobytes()} for number, counts in ranges.items()]
+        return [pa.RecordBatch.from_pylist(rows)] if rows else []
+
+    def expect(batches: Batches) -> Batches:
+        counts = np.zeros(shared.value.chances.shape)
+        for batch in batches:
+            for _, buckets, parts in shared.value.fit(batch["buckets"]):
+                counts[buckets] += parts
+        yield from as_rows(dict(enumerate(np.split(counts, BUCKETS // _BUCKETS_PER_ROW))))
+
+    def add_up(batches: Batches) -> Batches:
+        sums = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["range"]] = sums.get(row["range"], 0) + np.frombuffer(row["counts"])
+        yield from as_rows(sums)
+
+    schema = "range bigint, counts binary"
+    by_task = map_batches(documents.select("buckets"), expect, schema)
+    total = map_batches(by_task.repartition("range"), add_up, schema).toArrow().sort_by("range")
+    shared.destroy()
+    return np.frombuffer(b"".join(total["counts"].to_pylist())).reshape(BUCKETS, -1)
+
+
+def _messages_by_month(documents: DataFrame, model: _Model) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def mixture(buckets: pa.Array) -> pa.Array:
+        return pa.array([found for found, _, _ in shared.value.fit(buckets)])
+
+    parts = F.posexplode_outer(mixture("buckets")).alias("topic", "part")
     return (
-        model.transform(vectors)
-        .select(month_label("month").alias("month"), "messages", mixture)
+        documents.select(month_label("month").alias("month"), "messages", parts)
         .groupBy("month", "topic")
         .agg(F.sum(F.col("messages") * F.col("part")).alias("messages"))
-        .where(F.col("messages") > 0)
     )
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+def _labels(documents: DataFrame, model: _Model) -> DataFrame:
     """Name each topic by the words that are both frequent in it and peculiar to it."""
-    weights = model.topicsMatrix().toArray()
-    relevance = weights**2 / weights.sum(axis=1, keepdims=True)
-    leaders = (-relevance).argsort(axis=0, kind="stable")[:_WORDS_PER_LABEL]
-    return [" ".join(vocabulary[at] for at in topic) for topic in leaders.T]
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def peculiarity(buckets: pa.Array) -> pa.Array:
+        chances, rarity = (table[buckets] for table in (shared.value.chances, shared.value.rarity))
+        return pa.array(list(rarity[:, None] * (chances / chances.sum(axis=1, keepdims=True)) ** 2))
+
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    parts = F.posexplode_outer(peculiarity(_bucket(F.col("word")))).alias("topic", "part")
+    relevant = counts.select("*", parts).withColumn("relevance", F.col("count") * F.col("part"))
+    leaders = top_per_group(relevant, ["topic"], [F.desc("relevance"), "word"], _WORDS_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -59,13 +59,19 @@ def test_held_out_messages_get_the_channel_that_naive_bayes_gives(spark, request
         assert score(predicted, words) == pytest.approx(max(score(name, words) for name in names))
 
 
-@pytest.mark.parametrize(("max_channels", "suggested"), [(2, "a"), (1, "b")])
-def test_what_is_unknown_gets_the_most_used_channel(spark, folder, max_channels, suggested):
+def test_what_is_unknown_gets_the_most_used_channel(spark, folder):
     rows = [{"channel": name, "message": name} for name in ("a", "b", "b")]
-    assert channels.train(messages(spark, rows), word_set(spark), f"{folder}/model", max_channels)
+    assert channels.train(messages(spark, rows), word_set(spark), f"{folder}/model")
     asked = messages(spark, [{"message": "unseen"}, {"message": "a a a"}, {"message": "é"}])
     predicted = channels.predict(asked, word_set(spark), f"{folder}/model")
-    assert keyed(predicted.drop("channel")) == {0: "b", 1: suggested}
+    assert keyed(predicted.drop("channel")) == {0: "b", 1: "a"}
+
+
+def test_each_of_thousands_of_channels_is_told_by_its_own_word(spark, folder):
+    said = messages(spark, [{"channel": f"c{n}", "message": f"w{n}"} for n in range(6_000)])
+    channels.train(said, word_set(spark), f"{folder}/model")
+    predicted = channels.predict(said, word_set(spark), f"{folder}/model")
+    assert predicted.where("predicted_channel = channel").count() == 6_000
 
 
 @pytest.mark.parametrize("dataset", ["sample_dataset", "odd_dataset"])
@@ -115,7 +121,7 @@ def test_churn_risk_ranks_held_out_outcomes_as_well_as_silence_does(spark):
     assert brute_force.area_under_curve(risks, churned) >= by_silence - 0.05
 
 
-@pytest.mark.parametrize("users", [4, 200], ids=["too few to learn from", "learned"])
+@pytest.mark.parametrize("users", [4, 200], ids=["few users", "many users"])
 def test_later_messages_never_change_the_risk(spark, users):
     chance = random.Random(8)
     times = [models.CUTOFF + timedelta(days=day) for day in range(-500, 200)]
@@ -170,24 +176,39 @@ def test_planted_topics_are_found_in_their_months(spark):
         assert 0.9 < sum(on_theme) <= 1
 
 
-def test_words_of_a_theme_are_grouped_and_nearest_to_each_other(spark):
+def test_words_are_grouped_by_usage_and_rare_ones_by_spelling(spark):
     chance = random.Random(10)
     rows = [{"message": themed_text(chance, theme)} for theme in THEMES for _ in range(150)]
-    said = messages(spark, [*rows, {}, {"message": "rare cat1"}])
-    vectors = similar_words.word_vectors(said, word_set(spark, "le"))
+    others = ["rare cat1", "alone", "bonjourr", *["bonjour"] * 20]
+    said = messages(spark, [*rows, {}, *({"message": text} for text in others)])
+    profiles = similar_words.word_profiles(said, word_set(spark, "le"))
+
+    groups = rows_of(similar_words.word_groups(profiles))
+    heads = {word: head for word, _, head, _ in groups}
+    assert len(groups) == len(heads) == 3 * 12 + 4
+    assert all(word[:3] == head[:3] and 0.5 <= similarity for word, _, head, similarity in groups)
+    assert [heads[word] for word in ("rare", "alone", "bonjourr")] == ["rare", "alone", "bonjour"]
+    assert len(set(heads.values())) <= 9 + 3
 
-    groups = rows_of(similar_words.word_groups(vectors, groups=9))
-    assert sorted(word for word, *_ in groups) == sorted(sum(THEMES.values(), []))
-    assert all(word[:3] == head[:3] and 0.5 < similarity for word, _, head, similarity in groups)
+    exact = {word: (n, dict(usage), set(triples)) for word, n, usage, triples in rows_of(profiles)}
 
-    exact = keyed(vectors.drop("count"))
-    cosines = {word: np.dot(vector, exact["cat1"]) for word, vector in exact.items()}
-    nearest = keyed(similar_words.nearest_words(vectors, "cat1", k=11).drop("place"))
-    assert nearest == pytest.approx({w: cosines[w] for w in THEMES["cat"] if w != "cat1"})
+    def similarity(word: str) -> float:
+        counts, usages, spellings = zip(exact[word], exact["cat1"], strict=True)
+        usage = sum(weight * usages[1].get(axis, 0) for axis, weight in usages[0].items())
+        spelling = len(spellings[0] & spellings[1]) / math.sqrt(math.prod(map(len, spellings)))
+        return (9 * spelling + min(counts) * usage) / (9 + min(counts))
+
+    nearest = keyed(similar_words.nearest_words(profiles, "cat1", k=11).drop("place"))
+    assert nearest == pytest.approx({w: similarity(w) for w in THEMES["cat"] if w != "cat1"})
 
 
 def test_the_text_models_cope_with_odd_rows(spark, odd_dataset):
-    shares = keyed(models.learn_topics(spark, odd_dataset).groupBy("month").sum("share"))
+    found = models.learn_topics(spark, odd_dataset)
+    texts = read_table(spark, odd_dataset, "chat_messages").dropna(subset="sent_at")
+    assert sum(row.messages for row in found.collect()) == pytest.approx(
+        texts.where("message != ''").count()
+    )
+    shares = keyed(found.groupBy("month").sum("share"))
     assert shares
     assert shares == pytest.approx(dict.fromkeys(shares, 1.0))
     heads = keyed(models.learn_similar_words(spark, odd_dataset).select("word", "group_word"))
