@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattally.llm.tasks import map_shares
 from chattally.operators.skew import spread_join
-from chattally.workers import map_groups
 from chattally.workspace import Keep
 
 LINKS_PER_TASK = 500_000
@@ -27,8 +27,7 @@ def smallest_reachable(
     while True:
         count = links.count()
         tasks = max(math.ceil(count / links_per_task), 1)
-        dealt = links.withColumn("task", F.pmod(F.xxhash64(*dealt_by), F.lit(tasks)))
-        stars = store(map_groups(dealt, ["task"], _stars, "node bigint, root bigint"))
+        stars = store(map_shares(links, dealt_by, tasks, _stars, "node bigint, root bigint"))
         if tasks == 1:
             return stars
         above = stars.groupBy("node").agg(F.min("root"), F.count("*"))

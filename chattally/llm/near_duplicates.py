@@ -2,39 +2,45 @@
 
 1. Documents with equal shingle sets are linked at once, and one of them stands for all.
 2. Signatures are cut into bands, and documents that agree in a band share a bucket.
-3. A bucket of n documents gives the n - 1 edges of a star around its smallest id.
-4. A star misses the links that do not pass through its centre. So where a bucket still holds
-   several groups, each document outside the largest becomes the centre of a star to the few members
-   of other groups whose signatures are most like its own. These stars grow from round to round
-   until no plausible edge between two groups is left untested.
+3. A bucket proposes a star around its smallest id, and each document takes the edge that most of
+   its buckets propose. So there are fewer candidate edges than documents.
+4. A star misses the links that do not pass through its centre. Where a bucket still holds several
+   groups, each document outside the largest is therefore the centre of a further star to the other
+   groups. These stars are screened by signature and confirmed inside tasks, block by block, and
+   only edges that join two groups come out.
 
 Every edge is confirmed on the full shingle sets before it links anything.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from chattally.llm.arrays import from_binary
+from chattally.llm.arrays import bounds_of
 from chattally.llm.components import smallest_reachable
 from chattally.llm.documents import id_and_text, without
 from chattally.llm.minhash import shingle_sets, signature
-from chattally.llm.tasks import lasting_table, scratch_tables, text_function
+from chattally.llm.tasks import lasting_table, runs, scratch_tables, text_function
 from chattally.operators.keys import matching
-from chattally.operators.ranking import first_per_group, top_per_group
+from chattally.operators.ranking import first_per_group
 from chattally.operators.skew import spread_join
-from chattally.workers import map_groups
+from chattally.workers import Batches, map_batches
 from chattally.workspace import Keep
 
 _BINS_PER_BAND = 8
-_FIRST_SPOKES, _SPOKE_GROWTH = 8, 32
+_BLOCK = ["bucket", "centres", "partners"]
+_BLOCK_ROWS = (
+    "bucket bigint, centres bigint, partners bigint, is_centre boolean, "
+    "doc_id bigint, root bigint, signature binary"
+)
+_LINKS = "node bigint, root bigint"
 # Signatures that agree this many standard errors less than the threshold rule an edge out.
 _STANDARD_ERRORS = 6
 
@@ -65,6 +71,11 @@ class Similarity:
         expected = self.bins * self.threshold
         return expected - _STANDARD_ERRORS * math.sqrt(expected * (1 - self.threshold))
 
+    def is_link(self, shared, both):
+        """Whether ``shared`` of the summed sizes ``both`` reach the threshold, in whole numbers."""
+        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        return shared * (whole + part) >= both * part
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -86,10 +97,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         originals = store(originals)
         copied = originals.where("copies > 1").drop("signature")
         copies = spread_join(usable.select("digest", "doc_id"), copied, "digest", counts="copies")
-        copies = store(copies.select("doc_id", "original").where("doc_id != original"))
+        copies = copies.select("doc_id", "original").where("doc_id != original")
+
         signatures = originals.select(F.col("original").alias("doc_id"), "signature")
-        groups = _link(texts, signatures, copies, similarity, store).toDF("doc_id", "root")
-        verdicts = sketches.join(groups, "doc_id", "left").select(
+        members = store(_bucket_members(signatures, similarity.bands, store))
+        stars = _confirmed_stars(members, texts, similarity, store)
+        groups = smallest_reachable(store(copies.union(stars)), store)
+
+        mixed = _in_mixed_buckets(members, groups, store).join(signatures, "doc_id")
+        suspects = store(_by_block(_in_blocks(mixed, similarity), _screen, similarity, _BLOCK_ROWS))
+        if not suspects.isEmpty():
+            sets = _sets_of(suspects.select("doc_id"), texts, similarity, store)
+            bridges = _by_block(suspects.join(sets, "doc_id"), _bridge, similarity, _LINKS)
+            groups = smallest_reachable(store(groups.union(bridges)), store)
+
+        verdicts = sketches.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("root", "doc_id").alias("component_id"),
@@ -129,30 +151,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _link(
-    texts: DataFrame, signatures: DataFrame, groups: DataFrame, similarity: Similarity, store: Keep
-) -> DataFrame:
-    """Extend ``groups``, a table of linked id pairs, by all confirmed edges, and flatten it."""
-    members = store(_bucket_members(signatures, similarity.bands, store))
-    edges = tested = store(members.select("doc_id", "centre").distinct())
-    spokes, is_last = _FIRST_SPOKES, False
-    while True:
-        links = store(_confirm(edges, texts, similarity, store))
-        groups = smallest_reachable(groups.union(links), store)
-        if is_last:
-            return groups
-        members = store(_in_mixed_buckets(members.select("bucket", "doc_id"), groups, store))
-        stars = store(_further_stars(members.join(signatures, "doc_id"), spokes, similarity))
-        longest = stars.agg(F.max("place")).first()[0]
-        if longest is None:
-            return groups
-        ends = F.greatest("doc_id", "centre"), F.least("doc_id", "centre")
-        edges = store(stars.select(*ends).toDF("doc_id", "centre").subtract(tested))
-        tested, is_last, spokes = tested.union(edges), longest < spokes, spokes * _SPOKE_GROWTH
-
-
 def _bucket_members(signatures: DataFrame, bands: int, store: Keep) -> DataFrame:
-    """``bucket``, ``doc_id`` and ``centre`` for all members of a bucket other than its centre.
+    """``bucket``, ``doc_id`` and ``centre`` for the members of all buckets that have several.
 
     A bucket's number is a hash of its bins, and its band modulo ``bands``.
     """
@@ -163,32 +163,41 @@ def _bucket_members(signatures: DataFrame, bands: int, store: Keep) -> DataFrame
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("centre"), F.count("*").alias("size")
     )
-    shared = spread_join(members, store(buckets.where("size > 1")), "bucket", counts="size")
-    return shared.where("doc_id != centre").drop("size")
+    shared = store(buckets.where("size > 1"))
+    return spread_join(members, shared, "bucket", counts="size").drop("size")
 
 
-def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep) -> DataFrame:
-    """The edges whose full shingle sets are similar. Only their documents are shingled again."""
+def _sets_of(ids: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep) -> DataFrame:
+    """The ``shingles`` of some documents. Only those that an edge needs are shingled again."""
 
     def shingle(batch: pa.Array) -> pa.Array:
         sets = [found.view(np.int64) for found in shingle_sets(batch, similarity.shingle_words)]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    ends = edges.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"))
-    needed = matching(texts, store(ends.distinct())).distinct()
+    needed = matching(texts, store(ids.toDF("doc_id").distinct())).distinct()
     sets = text_function(texts.sparkSession, shingle, "array<bigint>")(F.col("text"))
-    sets, count = store(needed.select("doc_id", sets.alias("shingles"))), edges.count()
-    for end in ("centre", "doc_id"):
-        edges = spread_join(edges, sets.toDF(end, f"{end}_set"), end, max_rows=count)
-    shared = F.size(F.array_intersect("centre_set", "doc_id_set")).cast("bigint")
-    both = F.size("centre_set").cast("bigint") + F.size("doc_id_set")
-    part, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
-    return edges.where(shared * (whole + part) >= both * part).select("doc_id", "centre")
+    return store(needed.select("doc_id", sets.alias("shingles")))
+
+
+def _confirmed_stars(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep
+) -> DataFrame:
+    """An edge that only one bucket proposes is seldom a link, and is left to the screening."""
+    spokes = members.where("doc_id != centre").repartition("doc_id")
+    votes = spokes.groupBy("doc_id", "centre").count().where("count > 1")
+    favourite = F.max(F.struct("count", "centre"))["centre"].alias("centre")
+    edges = store(votes.groupBy("doc_id").agg(favourite))
+    sets = _sets_of(edges.select(F.explode(F.array("doc_id", "centre"))), texts, similarity, store)
+    centres = sets.toDF("centre", "others")
+    pairs = spread_join(edges.join(sets, "doc_id"), centres, "centre", max_rows=edges.count())
+    shared = F.size(F.array_intersect("shingles", "others")).cast("bigint")
+    both = F.size("shingles").cast("bigint") + F.size("others")
+    return pairs.where(similarity.is_link(shared, both)).select("doc_id", "centre")
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame, store: Keep) -> DataFrame:
     """The members of buckets with several groups, and whether they are ``outside`` the largest."""
-    labelled = members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
+    labelled = members.drop("centre").join(groups.toDF("doc_id", "root"), "doc_id", "left")
     labelled = store(labelled.withColumn("root", F.coalesce("root", "doc_id")))
     buckets = (
         labelled.groupBy("bucket", "root")
@@ -197,52 +206,78 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame, store: Keep) -> Dat
         .agg(
             F.sum("count").alias("size"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max(F.struct("count", "root"))["root"].alias("largest"),
+            F.max_by("root", "count").alias("largest"),
         )
     )
     mixed = spread_join(labelled, store(buckets.where("outsiders > 0")), "bucket", counts="size")
-    return mixed.withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
-
+    return mixed.withColumn("outside", F.col("root") != F.col("largest"))
 
-def _further_stars(members: DataFrame, spokes: int, similarity: Similarity) -> DataFrame:
-    """Each outsider as ``centre`` with its ``spokes`` most plausible partners, ranked by ``place``.
 
-    A large bucket is cut into blocks of centres and blocks of partners, and each pair of blocks is
-    compared in a task of its own.
-    """
+def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each bucket into bounded blocks, one for each share of centres and of partners."""
 
-    def blocks(count: str, own: bool):
+    def shares(count: str, is_own: Column) -> Column:
         number = F.ceil(F.col(count) / similarity.block_size)
-        every = F.explode(F.sequence(F.lit(0), number - 1))
-        return F.pmod(F.xxhash64("doc_id"), number) if own else every
-
-    def cast_as(is_centre: bool) -> DataFrame:
-        return members.where(F.col("outside") | F.lit(not is_centre)).select(
-            *("bucket", "doc_id", "root", "signature", F.lit(is_centre).alias("is_centre")),
-            blocks("outsiders", own=is_centre).alias("centres"),
-            blocks("size", own=not is_centre).alias("partners"),
-        )
-
-    found = map_groups(
-        cast_as(is_centre=True).union(cast_as(is_centre=False)),
-        ["bucket", "centres", "partners"],
-        partial(_plausible_partners, spokes=spokes, similarity=similarity),
-        "centre bigint, doc_id bigint, agreement bigint",
+        own = F.array(F.pmod(F.xxhash64("doc_id"), number))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), number - 1)))
+
+    roles = F.array_distinct(F.array(F.lit(False), "outside"))
+    return (
+        members.withColumn("is_centre", F.explode(roles))
+        .withColumn("centres", shares("outsiders", F.col("is_centre")))
+        .withColumn("partners", shares("size", ~F.col("is_centre")))
+        .select(*_BLOCK, "is_centre", "doc_id", "root", "signature")
     )
-    return top_per_group(found, ["centre"], [F.desc("agreement"), "doc_id"], spokes)
 
 
-def _plausible_partners(block: pa.Table, spokes: int, similarity: Similarity) -> pa.Table:
-    """A pair shares many buckets, and is reported only by that of the first band they agree in."""
-    ids, roots, is_centre = (block[name].to_numpy() for name in ("doc_id", "root", "is_centre"))
-    bins = from_binary(block["signature"], np.uint8)[0].reshape(len(ids), -1)
+def _by_block(rows: DataFrame, step: Callable, similarity: Similarity, schema: str) -> DataFrame:
+    """Most blocks have two or three rows, so a task streams through many in one call."""
+
+    def apply(batches: Batches) -> Batches:
+        blocks = (pa.concat_batches(list(parts)) for parts in runs(batches, _BLOCK))
+        yield from filter(len, (step(block, similarity) for block in blocks))
+
+    return map_batches(rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK), apply, schema)
+
+
+def _plausible_stars(
+    block: pa.RecordBatch, roots: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each centre's row with the rows of other groups whose signatures do not rule a link out.
+
+    A pair shares many buckets, and is looked at only in that of the first band they agree in.
+    """
+    is_centre = block["is_centre"].to_numpy(zero_copy_only=False)
+    bins = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(block), -1)
     earlier_bands = bins.view(np.uint64)[:, : block["bucket"][0].as_py() % similarity.bands]
-    edges = [np.empty((3, 0), np.int64)]
     for centre in np.flatnonzero(is_centre):
         others = np.flatnonzero(~is_centre & (roots != roots[centre]))
         others = others[(earlier_bands[others] != earlier_bands[centre]).all(axis=1)]
-        agreement = (bins[others] == bins[centre]).sum(axis=1)
-        best = np.lexsort((ids[others], -agreement))[:spokes]
-        best = best[agreement[best] >= similarity.min_agreement]
-        edges.append([np.full(len(best), ids[centre]), ids[others[best]], agreement[best]])
-    return pa.table(list(np.hstack(edges)), ["centre", "doc_id", "agreement"])
+        others = others[(bins[others] == bins[centre]).sum(axis=1) >= similarity.min_agreement]
+        if len(others):
+            yield centre, others
+
+
+def _screen(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """The rows that are part of a plausible star."""
+    is_suspect = np.zeros(len(block), bool)
+    for centre, others in _plausible_stars(block, block["root"].to_numpy(), similarity):
+        is_suspect[centre] = is_suspect[others] = True
+    return block.filter(is_suspect) if is_suspect.any() else block[:0]
+
+
+def _bridge(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Pairs of groups that full shingle sets join. Groups once joined are not compared again."""
+    roots, links = block["root"].to_numpy().copy(), []
+    bounds, shingles = block["shingles"].offsets.to_numpy(), block["shingles"].values.to_numpy()
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    sets, sizes = np.split(numbers, bounds)[1:-1], np.diff(bounds).astype(np.int64)
+    for centre, others in _plausible_stars(block, roots, similarity):
+        in_centre = np.zeros(len(distinct), bool)
+        in_centre[sets[centre]] = True
+        hits = in_centre[np.concatenate([sets[other] for other in others])]
+        shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
+        joined = np.unique(roots[others[similarity.is_link(shared, sizes[others] + sizes[centre])]])
+        links += ((root, roots[centre]) for root in joined)
+        roots[np.isin(roots, joined)] = roots[centre]
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])

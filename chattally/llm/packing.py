@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from chattally.llm.arrays import bounds_of, owners, places, to_binary
 from chattally.llm.bpe import ByteBpe
 from chattally.llm.documents import id_and_text
-from chattally.llm.tasks import lasting_table, sliced
-from chattally.workers import Batches, map_batches, map_groups
+from chattally.llm.tasks import lasting_table, map_shares, sliced
+from chattally.workers import Batches, map_batches
 
 SEQUENCE_LENGTH = 2048
 
@@ -105,9 +105,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_round(items: DataFrame, tasks: int, seed: int, capacity: int) -> DataFrame:
-    dealt = items.withColumn("task", F.pmod(F.xxhash64("item", F.lit(seed)), F.lit(tasks)))
+    best_fit = partial(_best_fit, capacity=capacity)
     schema = "item bigint, bin bigint, offset bigint, filled bigint"
-    return map_groups(dealt, ["task"], partial(_best_fit, capacity=capacity), schema)
+    return map_shares(items, ["item", F.lit(seed)], tasks, best_fit, schema)
 
 
 def _best_fit(items: pa.Table, capacity: int) -> pa.Table:

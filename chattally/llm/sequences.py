@@ -1,8 +1,6 @@
 """Training sequences that are numbered from 0 without gaps, the same in every run."""
 
 import math
-from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +11,7 @@ from chattally.llm.arrays import to_binary
 from chattally.llm.bpe import TOKEN, ByteBpe
 from chattally.llm.documents import id_and_text
 from chattally.llm.packing import SEQUENCE_LENGTH
-from chattally.llm.tasks import lasting_table, sliced
+from chattally.llm.tasks import lasting_table, runs, sliced
 from chattally.workers import Batches, map_batches
 
 ROWS_PER_STREAM = 4096
@@ -38,9 +36,10 @@ def cut_sequences(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Batches) -> Batches:
-        for stream, parts in groupby(_by_stream(batches), lambda part: part["stream"][0].as_py()):
-            chain = _Chain(stream, length)
-            for part in parts:
+        for stream in runs(sliced(batches), ["stream"]):
+            chain = None
+            for part in stream:
+                chain = chain or _Chain(part["stream"][0].as_py(), length)
                 yield chain.extend(part["doc_id"], *shared.value.encode(part["text"], end_id))
             yield chain.close()
 
@@ -91,12 +90,6 @@ class _Chain:
         return pa.record_batch(sequences)
 
 
-def _by_stream(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        cuts = np.flatnonzero(np.diff(batch["stream"].to_numpy(), prepend=-1, append=-1))
-        yield from (batch[start:end] for start, end in pairwise(cuts.tolist()))
-
-
 def _in_streams(rows: DataFrame, order: list[str], rows_per_stream: int) -> DataFrame:
     streams = min(max(math.ceil(rows.count() / rows_per_stream), 1), _MAX_STREAMS)
     dealt = rows.withColumn("stream", F.pmod(F.xxhash64(*order), F.lit(streams)).cast("int"))

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from itertools import groupby, pairwise
+from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattally.llm.arrays import text_slices
-from chattally.workers import Batches, prepare_workers
+from chattally.workers import Batches, map_groups, prepare_workers
 from chattally.workspace import Keep, fresh_folder, session_settings, temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,11 +31,32 @@ def text_function(
     return by_slices
 
 
+def map_shares(
+    rows: DataFrame, by: list, tasks: int, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Deal rows to ``tasks`` tasks by the hash of ``by``, and apply ``function`` to each share."""
+    dealt = rows.withColumn("task", F.pmod(F.xxhash64(*by), F.lit(tasks)).cast("int"))
+    return map_groups(dealt.repartitionById(tasks, "task"), ["task"], function, schema)
+
+
 def sliced(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column has a bounded size."""
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
+def runs(batches: Batches, keys: list[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of rows that agree in some integer columns, as they arrive."""
+
+    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    return ((part for _, part in run) for _, run in groupby(parts(), itemgetter(0)))
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have each write in the block free its shuffle files when it ends, not at some later time."""
     return session_settings(spark, {_RELEASE_SHUFFLES: "true"})
