@@ -87,7 +87,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, data_dir)
     pieces = keyed(packed["doc_id", "piece", "ids"])
-    decoded = {key: LIBRARY.decode(np.frombuffer(ids, TOKEN)) for (key, _), ids in pieces.items()}
+    decoded = {n: LIBRARY.decode(np.frombuffer(ids, TOKEN)[:-1]) for (n, _), ids in pieces.items()}
     assert {n: decoded[n] for n in range(100, 400) if n in decoded} == clean | {100: planted[100]}
     assert decoded.keys() & {1, 2, 3, 4, 7, 8, None, -(2**63)} == {7, 8, None, -(2**63)}
     assert max(sequence_lengths(packed)) == 2048
