@@ -48,7 +48,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole texts of about ``size`` bytes, to bound working memory."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # Workers outlive their tasks, and Arrow would keep what the slices have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
