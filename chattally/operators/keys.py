@@ -27,12 +27,14 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     batch usually are, it is broadcast and ``rows`` are not shuffled. A few texts in its first
     column also become a filter of the scan, which skips the other pages of files sorted by it.
     """
-    count, (key, kind) = wanted.count(), wanted.dtypes[0]
-    if count <= MAX_PUSHED_KEYS and kind == "string":
-        spelled = {value for (value,) in wanted.select(F.hex(key)).collect()}
-        texts = ", ".join(f"string(X'{value or ''}')" for value in spelled or [None])
-        rows = rows.where(f"`{key}` IN ({texts}) OR {None in spelled} AND `{key}` IS NULL")
-    side = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
+    key, kind = wanted.dtypes[0]
+    first = wanted.orderBy(key).limit(MAX_PUSHED_KEYS)
+    spelled = first.select(F.hex(key)).collect() if kind == "string" else []
+    is_few = 0 < len(spelled) < MAX_PUSHED_KEYS
+    if is_few:
+        texts = ", ".join({f"string(X'{value or ''}')" for (value,) in spelled})
+        rows = rows.where(f"`{key}` IN ({texts}) OR {(None,) in spelled} AND `{key}` IS NULL")
+    side = F.broadcast(wanted) if is_few or wanted.count() <= MAX_BROADCAST_ROWS else wanted
     return join_on_keys(rows, side, wanted.columns, "left_semi")
 
 

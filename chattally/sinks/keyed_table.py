@@ -8,7 +8,7 @@ exactly, with null equal to null.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,14 +98,11 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         base = self.storage.version()
         with cached(changes):
-            count, keys = changes.agg(F.count("*"), F.count_distinct(F.struct(*self.keys))).first()
+            count = changes.count()
             if not count:
                 return
-            if keys < count:
-                raise ValueError(f"a batch for {self.path} repeats a key")
-            sized = changes.coalesce(max(1, count // MIN_ROWS_PER_FILE))
-            stamped = sized.withColumn("_version", F.lit(base.number + 1))
-            self.storage.commit(stamped.sortWithinPartitions(self.keys), base, base.parts, progress)
+            stamped = self._in_files(changes, count).withColumn("_version", F.lit(base.number + 1))
+            self.storage.commit(stamped, base, base.parts, progress)
         if len(base.parts) >= self._max_parts:
             self._compact_small_parts()
 
@@ -138,6 +135,14 @@ class KeyedTable:
         if len(base.parts) > 1:
             self._fold(base, 0)
 
+    def _in_files(self, changes: DataFrame, count: int) -> DataFrame:
+        """A batch in few partitions, sorted by key. That also shows a repeated key at no cost."""
+        tasks = count // MIN_ROWS_PER_FILE
+        sized = changes.repartition(tasks, *self.keys) if tasks > 1 else changes.coalesce(1)
+        is_single = F.count("*").over(Window.partitionBy(self.keys)) == 1
+        refusal = F.raise_error(f"a batch for {self.path} repeats a key")
+        return sized.withColumn("_deleted", F.when(is_single, F.col("_deleted")).otherwise(refusal))
+
     def _compact_small_parts(self) -> None:
         """Fold from the first part that is no larger than all later ones together.
 

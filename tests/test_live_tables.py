@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from chattally import schemas
+from chattally.operators.keys import matching
 from chattally.plans.streams import stream_frequent_words
 from chattally.plans.totals import WORD_COUNTS_SQL
+from chattally.sinks import keyed_table
 from chattally.streaming import channels, daily, users, words
 from chattally.streaming.landing import Landing
 from chattally.streaming.live_table import LiveTable
@@ -164,6 +166,26 @@ def test_profiles_follow_event_time_and_take_the_latest_name(spark, folder, inbo
     )
 
 
+@pytest.mark.parametrize(
+    "job", [users.DistinctUserCounts, users.UserSessions, users.MemberProfiles]
+)
+def test_a_batch_of_one_user_scans_for_that_user(spark, folder, inbox, job, monkeypatch, capsys):
+    def explained(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = matching(rows, wanted)
+        found.explain("formatted")
+        return found
+
+    listed = [frame(spark, schemas.MEMBERS, [{"member_id": "7"}])] * (job is users.MemberProfiles)
+    live = job(spark, folder, *listed)
+    feed(live, inbox, [sent("2024-01-01", user) for user in "678"])
+    for module in (keyed_table, users):
+        monkeypatch.setattr(module, "matching", explained)
+    feed(live, inbox, [sent("2024-01-02", "7")])
+    plan = capsys.readouterr().out
+    assert "EqualTo(user_id,7)" in plan
+    assert ("GreaterThanOrEqual(last_sent," in plan) == (job is users.UserSessions)
+
+
 def test_words_leave_and_reenter_a_monthly_ranking(spark, folder, inbox):
     def january() -> list[tuple]:
         return sorted(rows_of(ranking.read().where("month = '2024-01'").drop("month")))

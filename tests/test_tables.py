@@ -53,7 +53,7 @@ def test_batches_overwrite_by_key_and_may_be_repeated(table):
 
 
 def test_a_batch_that_repeats_a_key_is_refused(spark, table):
-    with pytest.raises(ValueError, match="repeats a key"):
+    with pytest.raises(PySparkException, match="repeats a key"):
         table.upsert(frame(spark, SCHEMA, [(None, 1), ("a", 1), (None, 2)]))
     assert not table.exists()
 
