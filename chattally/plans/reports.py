@@ -6,14 +6,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chattally.analytics import reports
+from chattally.functions.times import utc_year
 from chattally.jobs import dashboard
 from chattally.jobs.flow import run_flow
 from chattally.plans import inputs, sql, totals
 from chattally.sinks.totals_store import TotalsStore
 from chattally.sources.dataset import read_table, table_path
-from chattally.sources.replay import replay_by_year
+from chattally.sources.replay import staged
 from chattally.sources.topics import FolderTopic
-from chattally.streaming.runner import AVAILABLE_NOW
 from chattally.streaming.totals import start_totals
 from chattally.workspace import fresh_folder
 
@@ -116,8 +116,14 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, every: float = 2.
     members_path = table_path(data_dir, "members")
 
     def count_topic() -> None:
-        for records in replay_by_year(read_table(spark, data_dir, "topic_records")):
-            start_totals(records, stop_words, store, trigger=AVAILABLE_NOW).wait()
+        topic = read_table(spark, data_dir, "topic_records")
+        with (
+            staged(topic, utc_year("received_at")) as (records, years),
+            start_totals(records, stop_words, store, trigger="200 milliseconds") as job,
+        ):
+            for deliver in years:
+                deliver()
+                job.catch_up()
 
     with ThreadPoolExecutor(1) as pool:
         counting = pool.submit(inheritable_thread_target(spark)(count_topic))

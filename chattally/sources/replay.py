@@ -1,6 +1,8 @@
 """Replaying stored history through a streaming job, one period of arrival after another."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,12 @@ from chattally.functions.times import utc_year
 from chattally.workspace import temporary_folder
 
 
-def replay(rows: DataFrame, period: Column) -> Iterator[DataFrame]:
-    """Yield the same stream again and again, each time with one more period of ``rows`` in it.
+@contextmanager
+def staged(rows: DataFrame, period: Column) -> Iterator[tuple[DataFrame, list[Callable[[], None]]]]:
+    """Yield an empty stream, and for each period of ``rows`` a function that delivers it at once.
 
-    ``period`` is a non-null whole number; periods come in ascending order. A job that catches up
-    after each step, under one checkpoint, sees each period as exactly one batch. The rows are
-    copied once, by all tasks in parallel, so a period can be of any size. The copy is removed when
-    the replay ends.
+    ``period`` is a non-null whole number; periods come in ascending order. The rows are copied
+    once, by all tasks in parallel, so a period can be of any size. The copy lasts for the block.
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
@@ -27,8 +28,19 @@ def replay(rows: DataFrame, period: Column) -> Iterator[DataFrame]:
 
         stream = spark.readStream.schema(rows.schema).parquet(delivered, recursiveFileLookup=True)
         names = [name for name in files.names(spark, waiting) if name.startswith("period=")]
-        for name in sorted(names, key=lambda name: int(name.removeprefix("period="))):
-            files.move(spark, f"{waiting}/{name}", f"{delivered}/{name}")
+        names.sort(key=lambda name: int(name.removeprefix("period=")))
+        moves = [(f"{waiting}/{name}", f"{delivered}/{name}") for name in names]
+        yield stream, [partial(files.move, spark, *move) for move in moves]
+
+
+def replay(rows: DataFrame, period: Column) -> Iterator[DataFrame]:
+    """Yield the same stream again and again, each time with one more period of ``rows`` in it.
+
+    A job that catches up after each step, under one checkpoint, sees each period as one batch.
+    """
+    with staged(rows, period) as (stream, deliveries):
+        for deliver in deliveries:
+            deliver()
             yield stream
 
 

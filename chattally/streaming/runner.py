@@ -88,6 +88,13 @@ class StreamingJob:
             while not ended([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
                 continue
 
+    def catch_up(self) -> None:
+        """Block until the running queries have consumed what their sources hold now."""
+        for query in self.queries:
+            # The first call may be answered by a look at the source that began before it.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
     def stop(self) -> None:
         """Stop all queries. A later start resumes from their checkpoints."""
         for query in self.queries:
