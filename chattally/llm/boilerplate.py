@@ -115,7 +115,9 @@ def _decide(spread: DataFrame, lines: DataFrame, min_sites: int, precision: int)
 
 
 def _cut(docs: DataFrame, cuts: DataFrame, report: bool) -> DataFrame:
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(cuts, "key", "left")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # A hash join on the narrow side spares the texts a sort.
+    rows = rows.join(cuts.hint("shuffle_hash"), "key", "left")
     rows = rows.select("row", "cuts", _split(text_or_empty("row.text")).alias("lines"))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
     rest = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
