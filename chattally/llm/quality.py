@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chattally.llm.arrays import mix, owners, places, sigmoid
 from chattally.llm.documents import id_and_text, text_or_empty
-from chattally.llm.tasks import scratch_tables, sliced, text_function
+from chattally.llm.tasks import releasing_shuffles, scratch_tables, sliced, text_function
 from chattally.llm.words import hash_words, ngrams_ending
 from chattally.workers import Batches, map_batches
 
@@ -179,7 +179,9 @@ def _epoch(
     changes = map_batches(
         dealt.sortWithinPartitions(turn), learn, "feature bigint, z double, n double"
     )
-    sums = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    sums = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
+    with releasing_shuffles(examples.sparkSession):
+        sums = sums.select("feature", "z", "n").toArrow()
     shared.destroy()
     change = np.zeros_like(state)
     change[:, sums["feature"].to_numpy()] = sums["z"].to_numpy(), sums["n"].to_numpy()

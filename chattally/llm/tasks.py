@@ -58,7 +58,7 @@ def runs(batches: Batches, keys: list[str]) -> Iterator[Iterator[pa.RecordBatch]
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have each write in the block free its shuffle files when it ends, not at some later time."""
+    """Have each query made in the block free its shuffle files when it ends, not later."""
     return session_settings(spark, {_RELEASE_SHUFFLES: "true"})
 
 
