@@ -6,6 +6,9 @@ Nulls, empty texts and repeated rows are treated as each stage's operator descri
 table passes through all stages.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores the pieces itself, so its result outlives the tables before it.
         return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline under ``spark-submit`` and save the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    given = parser.parse_args(argv)
+    run(SparkSession.builder.getOrCreate(), given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
