@@ -11,10 +11,11 @@ also counts a frequent n-gram once per chunk before the shuffle, so no key is ho
 """
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +25,50 @@ from chattally.llm.tasks import lasting_table, scratch_tables, sliced
 from chattally.llm.words import index_words, ngrams_ending
 from chattally.workers import Batches, map_batches, map_groups
 
+ORDER = 3
+NGRAMS_PER_PART = 1_000_000
+
 _CHUNKS = "n_words bigint, doc_ids array<bigint>, bounds binary, vocabulary binary, words binary"
-_NGRAMS = "part bigint, chunk bigint, scored boolean, ngrams binary, counts binary"
+_NGRAMS = "part bigint, chunk bigint, ngrams binary, counts binary"
+_COUNTS = "ngram bigint, count bigint"
 _MATCHES = "part bigint, chunk bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_backoffs bigint, n_unseen bigint"
 
 
+def count_ngrams(
+    corpus: DataFrame, order: int = ORDER, ngrams_per_part: int = NGRAMS_PER_PART
+) -> DataFrame:
+    """The count tables of a corpus: ``n`` up to ``order``, the hash ``ngram`` and its ``count``.
+
+    Nothing is pruned. Save the result to score other documents by this corpus later.
+    """
+    with scratch_tables(corpus.sparkSession, "ngrams") as store:
+        chunks = store(_chunks(corpus))
+        parts = _total(chunks, "n_words") // ngrams_per_part + 1
+
+        def table(n: int) -> DataFrame:
+            counts = map_groups(_exploded(chunks, n, parts), ["part"], _count, _COUNTS)
+            return lasting_table(counts.select(F.lit(n).alias("n"), "*"), "ngram-counts")
+
+        return reduce(DataFrame.union, map(table, range(1, order + 1)))
+
+
 def score_documents(
     docs: DataFrame,
-    corpus: DataFrame | None = None,
-    order: int = 3,
+    counts: DataFrame | None = None,
+    order: int = ORDER,
     backoff: float = 0.4,
-    ngrams_per_part: int = 1_000_000,
+    ngrams_per_part: int = NGRAMS_PER_PART,
 ) -> DataFrame:
-    """Score every row of ``docs`` by the n-gram counts of all of ``corpus``.
+    """Score every row of ``docs`` by the ``counts`` that :func:`count_ngrams` made of some corpus.
+
+    Without ``counts``, a row is scored by all *other* rows of ``docs``; its own counts would make
+    every n-gram a seen one. The count tables are then built in the shuffle of the join itself.
 
-    Without a ``corpus``, a row is scored by all *other* rows of ``docs``; its own counts would make
-    every n-gram a seen one. A word scores ``count(n-gram) / count(its context)`` for the longest
-    seen n-gram of at most ``order`` words that ends in it, times ``backoff`` for each longer one
-    that was not seen. An unseen word backs off once more, to a count of 1. Words lie between ASCII
-    white space and have ``A-Z`` in lower case.
+    A word scores ``count(n-gram) / count(its context)`` for the longest seen n-gram of at most
+    ``order`` words that ends in it, times ``backoff`` for each longer one that was not seen. An
+    unseen word backs off once more, to a count of 1. Words lie between ASCII white space and have
+    ``A-Z`` in lower case.
 
     Returns ``doc_id``, ``n_words``, the sum ``log10_score``, ``perplexity``, and the numbers of
     words that backed off (``n_backoffs``) and that were never seen (``n_unseen``).
@@ -51,24 +76,19 @@ def score_documents(
     A text without words scores 0 and has a null perplexity. A repeated row is another document, so
     each copy sees the other. An empty corpus counts as one word long, and all words are unseen.
     """
-    chunks = _chunks(docs, scored=True, counted=corpus is None)
-    if corpus is not None:
-        chunks = chunks.union(_chunks(corpus, scored=False, counted=True))
     with scratch_tables(docs.sparkSession, "ngrams") as store:
-        chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-        sizes = chunks.agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words"))))
-        all_words, corpus_words = (size or 0 for size in sizes.first())
-        parts = max(math.ceil(all_words / ngrams_per_part), 1)
-        matches = []
-        for n in range(1, order + 1):
-            ngrams = map_batches(chunks, partial(_explode, n=n, parts=parts), _NGRAMS)
-            joined = store(map_groups(ngrams, ["part"], _join_counts, _MATCHES))
-            matches.append(joined.withColumn("n", F.lit(n)))
+        chunks, is_own = store(_chunks(docs)), counts is None
+        words = _total(chunks, "n_words")
+        parts = (words if is_own else words + counts.count()) // ngrams_per_part + 1
+        matches = [store(_matches(chunks, counts, n, parts)) for n in range(1, order + 1)]
+        corpus_words = words if is_own else _total(counts.where("n = 1"), "count")
+
+        def sum_scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
+            return _sum_scores(chunk, found, order, backoff, corpus_words, is_own)
+
         by_chunk = reduce(DataFrame.union, matches).groupBy("chunk")
-        sums = partial(_sum_scores, order=order, backoff=backoff, corpus_words=corpus_words)
-        together = chunks.where("scored").groupBy("chunk").cogroup(by_chunk)
-        scores = together.applyInArrow(lambda chunk, found: sums(chunk, found), _SCORES)
-        scores = lasting_table(scores, "language-scores")
+        together = chunks.groupBy("chunk").cogroup(by_chunk)
+        scores = lasting_table(together.applyInArrow(sum_scores, _SCORES), "language-scores")
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "n_backoffs", "n_unseen")
 
@@ -88,7 +108,7 @@ class _Chunk:
         return ngrams_ending(self._words, self.positions, n)[ends], ends
 
 
-def _chunks(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
+def _chunks(docs: DataFrame) -> DataFrame:
     def split(batches: Batches) -> Batches:
         for batch in sliced(batches):
             vocabulary, words, bounds = index_words(batch["text"])
@@ -103,44 +123,67 @@ def _chunks(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
             )
 
     chunks = map_batches(id_and_text(docs), split, _CHUNKS)
-    return chunks.withColumns({"scored": F.lit(scored), "counted": F.lit(counted)})
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
 
-def _explode(batches: Batches, n: int, parts: int) -> Batches:
+def _exploded(chunks: DataFrame, n: int, parts: int) -> DataFrame:
     """Each chunk's distinct n-grams in ascending order with their counts, cut at the partitions."""
-    for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-        ngrams, counts = np.unique(_Chunk(row).ngrams(n)[0], return_counts=True)
-        present, starts = np.unique((ngrams >> 32) * parts >> 32, return_index=True)
-        bounds = np.append(starts, len(ngrams))
-        yield pa.record_batch(
-            {
-                "part": present.astype(np.int64),
-                "chunk": np.full(len(present), row["chunk"]),
-                "scored": np.full(len(present), row["scored"]),
-                "ngrams": to_binary(ngrams, bounds),
-                "counts": to_binary((counts * row["counted"]).astype(np.int32), bounds),
-            }
-        )
-
-
-def _join_counts(part: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and give each chunk's n-grams their corpus counts."""
-    ngrams, bounds = from_binary(part["ngrams"], np.uint64)
-    table_rows = pa.array(ngrams).dictionary_encode().indices.to_numpy()
-    table = np.bincount(table_rows, from_binary(part["counts"], np.int32)[0]).astype(np.int64)
-    found = part.select(["part", "chunk"]).append_column(
-        "counts", to_binary(table[table_rows], bounds)
-    )
-    return found.filter(part["scored"])
+
+    def explode(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ngrams, counts = np.unique(_Chunk(row).ngrams(n)[0], return_counts=True)
+            present, starts = np.unique((ngrams >> 32) * parts >> 32, return_index=True)
+            bounds = np.append(starts, len(ngrams))
+            yield pa.record_batch(
+                {
+                    "part": present.astype(np.int64),
+                    "chunk": np.full(len(present), row["chunk"]),
+                    "ngrams": to_binary(ngrams, bounds),
+                    "counts": to_binary(counts.astype(np.int32), bounds),
+                }
+            )
+
+    return map_batches(chunks, explode, _NGRAMS)
+
+
+def _matches(chunks: DataFrame, counts: DataFrame | None, n: int, parts: int) -> DataFrame:
+    """The chunks' n-grams joined to the count table, partition by partition."""
+    ngrams = _exploded(chunks, n, parts).groupBy("part")
+    if counts is None:
+        joined = ngrams.applyInArrow(lambda part: _join(part, _count(part)), _MATCHES)
+    else:
+        part = F.shiftright(F.shiftrightunsigned("ngram", 32) * parts, 32).alias("part")
+        table = counts.where(F.col("n") == n).select(part, "ngram", "count")
+        joined = ngrams.cogroup(table.groupBy("part")).applyInArrow(_join, _MATCHES)
+    return joined.withColumn("n", F.lit(n))
+
+
+def _count(part: pa.Table) -> pa.Table:
+    """One partition of a count table."""
+    ngrams = pa.array(from_binary(part["ngrams"], np.int64)[0]).dictionary_encode()
+    counts = np.bincount(ngrams.indices, from_binary(part["counts"], np.int32)[0])
+    return pa.table({"ngram": ngrams.dictionary, "count": counts.astype(np.int64)})
+
+
+def _join(part: pa.Table, table: pa.Table) -> pa.Table:
+    """The count of each of a partition's n-grams in ``table``, or 0, in the n-grams' order."""
+    ngrams, bounds = from_binary(part["ngrams"], np.int64)
+    rows = pc.index_in(ngrams, table["ngram"].combine_chunks())
+    counts = table["count"].take(rows).fill_null(0).to_numpy()
+    return part.select(["part", "chunk"]).append_column("counts", to_binary(counts, bounds))
 
 
 def _sum_scores(
-    rows: pa.Table, matches: pa.Table, order: int, backoff: float, corpus_words: int
+    rows: pa.Table, matches: pa.Table, order: int, backoff: float, corpus_words: int, is_own: bool
 ) -> pa.Table:
     (row,) = rows.to_pylist()
     chunk, matches = _Chunk(row), matches.sort_by("part")
     docs, sizes = owners(chunk.bounds), np.diff(chunk.bounds)
-    context = np.maximum(corpus_words - sizes * row["counted"], 1)[docs]
+    context = np.maximum(corpus_words - sizes * is_own, 1)[docs]
     shares, longest = 1 / context, np.zeros(len(docs), np.int64)
     for n in range(1, order + 1):
         table = from_binary(matches["counts"].filter(matches["n"].to_numpy() == n), np.int64)[0]
@@ -148,7 +191,7 @@ def _sum_scores(
         table_rows = np.unique(ngrams, return_inverse=True)[1]
         counts = np.zeros(len(docs), np.int64)
         counts[ends] = table[table_rows]
-        if row["counted"]:
+        if is_own:
             counts[ends] -= _multiplicities(docs[ends] * len(table) + table_rows)
         seen = counts > 0
         np.divide(counts, context, out=shares, where=seen)

@@ -6,14 +6,14 @@ from random import Random
 
 import pytest
 
-from chattally.llm.language_model import score_documents
+from chattally.llm.language_model import count_ngrams, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, plain_words
-from tests.support import rows_of
+from tests.support import bag, rows_of
 
-CHATTER = [(100 + n, " ".join(Random(n).choices("aaabcdeFfghij", k=n)), None) for n in range(30)]
+CHATTER = [(100 + n, " ".join(Random(n).choices("aaabcdeFfghij", k=n)), None) for n in range(60)]
 
 
-def count_ngrams(rows: list[tuple], order: int) -> Counter:
+def count_by_hand(rows: list[tuple], order: int) -> Counter:
     texts = [plain_words(text) for _, text, _ in rows]
     counts = Counter({(): sum(map(len, texts))})
     for words in texts:
@@ -47,17 +47,19 @@ def assert_scores(found, expected: list[tuple]) -> None:
     "rows", [ODD_ROWS + CHATTER, ODD_ROWS[1:4], []], ids=["odd rows", "no words", "no rows"]
 )
 def test_each_row_is_scored_by_all_other_rows(spark, rows):
-    counts = count_ngrams(rows, 3)
+    counts = count_by_hand(rows, 3)
     assert_scores(
         score_documents(documents(spark, rows).repartition(5), ngrams_per_part=5000),
-        [(r[0], *score(plain_words(r[1]), counts, count_ngrams([r], 3), 3)) for r in rows],
+        [(r[0], *score(plain_words(r[1]), counts, count_by_hand([r], 3), 3)) for r in rows],
     )
 
 
 @pytest.mark.parametrize(("corpus", "order"), [(CHATTER[10:], 4), ([], 1)], ids=["corpus", "none"])
 def test_documents_are_scored_by_another_corpus(spark, corpus, order):
-    rows, counts = ODD_ROWS[:6] + CHATTER[:12], count_ngrams(corpus, order)
+    rows, counts = ODD_ROWS[:6] + CHATTER[:12], count_by_hand(corpus, order)
+    tables = count_ngrams(documents(spark, corpus).repartition(3), order, ngrams_per_part=700)
+    assert bag(tables["n", "count"]) == bag([(len(key), n) for key, n in counts.items() if key])
     assert_scores(
-        score_documents(documents(spark, rows), documents(spark, corpus).repartition(3), order),
+        score_documents(documents(spark, rows), tables, order, ngrams_per_part=100),
         [(doc_id, *score(plain_words(text), counts, Counter(), order)) for doc_id, text, _ in rows],
     )
