@@ -4,14 +4,89 @@ See Li, Owen and Zhang, "One permutation hashing" (2012), and Shrivastava, "Opti
 for fast and accurate minwise hashing" (2017).
 """
 
+import math
+from dataclasses import dataclass
+from fractions import Fraction
 from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from chattally.llm.arrays import mix, places
+from chattally.llm.tasks import text_function
 from chattally.llm.words import hash_words, ngrams_ending
+from chattally.operators.keys import matching
+from chattally.workspace import Keep
+
+BINS_PER_BAND = 8
+
+# Signatures that agree this many standard errors less than the threshold rule an edge out.
+_STANDARD_ERRORS = 6
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Which documents are linked, and how they are searched for.
+
+    A link needs a Jaccard similarity of ``threshold`` or more between the sets of distinct
+    ``shingle_words``-word shingles. Such a pair shares no bucket with a probability of at most
+    ``(1 - threshold**8) ** bands``, which is 8 in a million by default; a lower threshold needs
+    more bands. No task gets more than about twice ``block_size`` documents of one bucket.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    bands: int = 64
+    block_size: int = 1024
+
+    @property
+    def bins(self) -> int:
+        """The length of a signature."""
+        return self.bands * BINS_PER_BAND
+
+    @property
+    def min_agreement(self) -> float:
+        """The number of equal bins that makes an edge plausible."""
+        expected = self.bins * self.threshold
+        return expected - _STANDARD_ERRORS * math.sqrt(expected * (1 - self.threshold))
+
+    def is_link(self, shared, both):
+        """Whether ``shared`` of the summed sizes ``both`` reach the threshold, in whole numbers."""
+        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        return shared * (whole + part) >= both * part
+
+
+def sketches_of(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each row: ``doc_id``, and ``n_shingles``, ``digest`` and ``signature`` of its set."""
+
+    def sketch(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(batch, similarity.shingle_words)
+        columns = {
+            "n_shingles": [len(found) for found in sets],
+            "digest": [xxh3_128_digest(found) for found in sets],
+            "signature": [signature(found, similarity.bins) for found in sets],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    returns = "n_shingles bigint, digest binary, signature binary"
+    sketched = text_function(texts.sparkSession, sketch, returns)(F.col("text"))
+    return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
+
+
+def sets_of(ids: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep) -> DataFrame:
+    """The ``shingles`` of some documents. Only those that an edge needs are shingled again."""
+
+    def shingle(batch: pa.Array) -> pa.Array:
+        sets = [found.view(np.int64) for found in shingle_sets(batch, similarity.shingle_words)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    needed = matching(texts, store(ids.toDF("doc_id").distinct())).distinct()
+    sets = text_function(texts.sparkSession, shingle, "array<bigint>")(F.col("text"))
+    return store(needed.select("doc_id", sets.alias("shingles")))
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:

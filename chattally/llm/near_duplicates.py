@@ -4,77 +4,27 @@
 2. Signatures are cut into bands, and documents that agree in a band share a bucket.
 3. A bucket proposes a star around its smallest id, and each document takes the edge that most of
    its buckets propose. So there are fewer candidate edges than documents.
-4. A star misses the links that do not pass through its centre. Where a bucket still holds several
-   groups, each document outside the largest is therefore the centre of a further star to the other
-   groups. These stars are screened by signature and confirmed inside tasks, block by block, and
-   only edges that join two groups come out.
+4. A star misses the links that do not pass through its centre. Buckets that still hold several
+   groups are therefore searched for the rest; see :mod:`chattally.llm.mixed_buckets`.
 
 Every edge is confirmed on the full shingle sets before it links anything.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from chattally.llm.arrays import bounds_of
 from chattally.llm.components import smallest_reachable
 from chattally.llm.documents import id_and_text, without
-from chattally.llm.minhash import shingle_sets, signature
-from chattally.llm.tasks import lasting_table, runs, scratch_tables, text_function
+from chattally.llm.minhash import BINS_PER_BAND, Similarity, sets_of, sketches_of
+from chattally.llm.mixed_buckets import links_between_groups
+from chattally.llm.tasks import lasting_table, scratch_tables
 from chattally.operators.keys import matching
 from chattally.operators.ranking import first_per_group
 from chattally.operators.skew import spread_join
-from chattally.workers import Batches, map_batches
 from chattally.workspace import Keep
 
-_BINS_PER_BAND = 8
-_BLOCK = ["bucket", "centres", "partners"]
-_BLOCK_ROWS = (
-    "bucket bigint, centres bigint, partners bigint, is_centre boolean, "
-    "doc_id bigint, root bigint, signature binary"
-)
-_LINKS = "node bigint, root bigint"
-# Signatures that agree this many standard errors less than the threshold rule an edge out.
-_STANDARD_ERRORS = 6
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Which documents are linked, and how they are searched for.
-
-    A link needs a Jaccard similarity of ``threshold`` or more between the sets of distinct
-    ``shingle_words``-word shingles. Such a pair shares no bucket with a probability of at most
-    ``(1 - threshold**8) ** bands``, which is 8 in a million by default; a lower threshold needs
-    more bands. No task gets more than about twice ``block_size`` documents of one bucket.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 64
-    block_size: int = 1024
-
-    @property
-    def bins(self) -> int:
-        """The length of a signature."""
-        return self.bands * _BINS_PER_BAND
-
-    @property
-    def min_agreement(self) -> float:
-        """The number of equal bins that makes an edge plausible."""
-        expected = self.bins * self.threshold
-        return expected - _STANDARD_ERRORS * math.sqrt(expected * (1 - self.threshold))
-
-    def is_link(self, shared, both):
-        """Whether ``shared`` of the summed sizes ``both`` reach the threshold, in whole numbers."""
-        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        return shared * (whole + part) >= both * part
+# Shingle sets are wide rows, so the star of a very large group is split early.
+_SETS_PER_SHARD = 50_000
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,7 +39,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = id_and_text(docs)
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
-        sketches = store(_sketch(texts, similarity))
+        sketches = store(sketches_of(texts, similarity))
         usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         originals = usable.groupBy("digest", "signature").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("copies")
@@ -104,11 +54,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         stars = _confirmed_stars(members, texts, similarity, store)
         groups = smallest_reachable(store(copies.union(stars)), store)
 
-        mixed = _in_mixed_buckets(members, groups, store).join(signatures, "doc_id")
-        suspects = store(_by_block(_in_blocks(mixed, similarity), _screen, similarity, _BLOCK_ROWS))
-        if not suspects.isEmpty():
-            sets = _sets_of(suspects.select("doc_id"), texts, similarity, store)
-            bridges = _by_block(suspects.join(sets, "doc_id"), _bridge, similarity, _LINKS)
+        bridges = links_between_groups(members, groups, signatures, texts, similarity, store)
+        if bridges is not None:
             groups = smallest_reachable(store(groups.union(bridges)), store)
 
         verdicts = sketches.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -136,27 +83,12 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     return single.union(firsts.select(F.inline(F.array("row"))))
 
 
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def sketch(batch: pa.Array) -> pa.Array:
-        sets = shingle_sets(batch, similarity.shingle_words)
-        columns = {
-            "n_shingles": [len(found) for found in sets],
-            "digest": [xxh3_128_digest(found) for found in sets],
-            "signature": [signature(found, similarity.bins) for found in sets],
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    returns = "n_shingles bigint, digest binary, signature binary"
-    sketched = text_function(texts.sparkSession, sketch, returns)(F.col("text"))
-    return texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
-
-
 def _bucket_members(signatures: DataFrame, bands: int, store: Keep) -> DataFrame:
     """``bucket``, ``doc_id`` and ``centre`` for the members of all buckets that have several.
 
     A bucket's number is a hash of its bins, and its band modulo ``bands``.
     """
-    bins = F.substring("signature", F.col("band") * _BINS_PER_BAND + 1, _BINS_PER_BAND)
+    bins = F.substring("signature", F.col("band") * BINS_PER_BAND + 1, BINS_PER_BAND)
     bucket = F.shiftright(F.xxhash64(bins), bands.bit_length()) * bands + F.col("band")
     members = signatures.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     members = members.select(bucket.alias("bucket"), "doc_id")
@@ -167,18 +99,6 @@ def _bucket_members(signatures: DataFrame, bands: int, store: Keep) -> DataFrame
     return spread_join(members, shared, "bucket", counts="size").drop("size")
 
 
-def _sets_of(ids: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep) -> DataFrame:
-    """The ``shingles`` of some documents. Only those that an edge needs are shingled again."""
-
-    def shingle(batch: pa.Array) -> pa.Array:
-        sets = [found.view(np.int64) for found in shingle_sets(batch, similarity.shingle_words)]
-        return pa.array(sets, pa.list_(pa.int64()))
-
-    needed = matching(texts, store(ids.toDF("doc_id").distinct())).distinct()
-    sets = text_function(texts.sparkSession, shingle, "array<bigint>")(F.col("text"))
-    return store(needed.select("doc_id", sets.alias("shingles")))
-
-
 def _confirmed_stars(
     members: DataFrame, texts: DataFrame, similarity: Similarity, store: Keep
 ) -> DataFrame:
@@ -187,97 +107,10 @@ def _confirmed_stars(
     votes = spokes.groupBy("doc_id", "centre").count().where("count > 1")
     favourite = F.max(F.struct("count", "centre"))["centre"].alias("centre")
     edges = store(votes.groupBy("doc_id").agg(favourite))
-    sets = _sets_of(edges.select(F.explode(F.array("doc_id", "centre"))), texts, similarity, store)
+    sets = sets_of(edges.select(F.explode(F.array("doc_id", "centre"))), texts, similarity, store)
     centres = sets.toDF("centre", "others")
-    pairs = spread_join(edges.join(sets, "doc_id"), centres, "centre", max_rows=edges.count())
+    sizes = {"max_rows": edges.count(), "rows_per_shard": _SETS_PER_SHARD}
+    pairs = spread_join(edges.join(sets, "doc_id"), centres, "centre", **sizes)
     shared = F.size(F.array_intersect("shingles", "others")).cast("bigint")
     both = F.size("shingles").cast("bigint") + F.size("others")
     return pairs.where(similarity.is_link(shared, both)).select("doc_id", "centre")
-
-
-def _in_mixed_buckets(members: DataFrame, groups: DataFrame, store: Keep) -> DataFrame:
-    """The members of buckets with several groups, and whether they are ``outside`` the largest."""
-    labelled = members.drop("centre").join(groups.toDF("doc_id", "root"), "doc_id", "left")
-    labelled = store(labelled.withColumn("root", F.coalesce("root", "doc_id")))
-    buckets = (
-        labelled.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.sum("count").alias("size"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.max_by("root", "count").alias("largest"),
-        )
-    )
-    mixed = spread_join(labelled, store(buckets.where("outsiders > 0")), "bucket", counts="size")
-    return mixed.withColumn("outside", F.col("root") != F.col("largest"))
-
-
-def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each bucket into bounded blocks, one for each share of centres and of partners."""
-
-    def shares(count: str, is_own: Column) -> Column:
-        number = F.ceil(F.col(count) / similarity.block_size)
-        own = F.array(F.pmod(F.xxhash64("doc_id"), number))
-        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), number - 1)))
-
-    roles = F.array_distinct(F.array(F.lit(False), "outside"))
-    return (
-        members.withColumn("is_centre", F.explode(roles))
-        .withColumn("centres", shares("outsiders", F.col("is_centre")))
-        .withColumn("partners", shares("size", ~F.col("is_centre")))
-        .select(*_BLOCK, "is_centre", "doc_id", "root", "signature")
-    )
-
-
-def _by_block(rows: DataFrame, step: Callable, similarity: Similarity, schema: str) -> DataFrame:
-    """Most blocks have two or three rows, so a task streams through many in one call."""
-
-    def apply(batches: Batches) -> Batches:
-        blocks = (pa.concat_batches(list(parts)) for parts in runs(batches, _BLOCK))
-        yield from filter(len, (step(block, similarity) for block in blocks))
-
-    return map_batches(rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK), apply, schema)
-
-
-def _plausible_stars(
-    block: pa.RecordBatch, roots: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each centre's row with the rows of other groups whose signatures do not rule a link out.
-
-    A pair shares many buckets, and is looked at only in that of the first band they agree in.
-    """
-    is_centre = block["is_centre"].to_numpy(zero_copy_only=False)
-    bins = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(block), -1)
-    earlier_bands = bins.view(np.uint64)[:, : block["bucket"][0].as_py() % similarity.bands]
-    for centre in np.flatnonzero(is_centre):
-        others = np.flatnonzero(~is_centre & (roots != roots[centre]))
-        others = others[(earlier_bands[others] != earlier_bands[centre]).all(axis=1)]
-        others = others[(bins[others] == bins[centre]).sum(axis=1) >= similarity.min_agreement]
-        if len(others):
-            yield centre, others
-
-
-def _screen(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """The rows that are part of a plausible star."""
-    is_suspect = np.zeros(len(block), bool)
-    for centre, others in _plausible_stars(block, block["root"].to_numpy(), similarity):
-        is_suspect[centre] = is_suspect[others] = True
-    return block.filter(is_suspect) if is_suspect.any() else block[:0]
-
-
-def _bridge(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Pairs of groups that full shingle sets join. Groups once joined are not compared again."""
-    roots, links = block["root"].to_numpy().copy(), []
-    bounds, shingles = block["shingles"].offsets.to_numpy(), block["shingles"].values.to_numpy()
-    distinct, numbers = np.unique(shingles, return_inverse=True)
-    sets, sizes = np.split(numbers, bounds)[1:-1], np.diff(bounds).astype(np.int64)
-    for centre, others in _plausible_stars(block, roots, similarity):
-        in_centre = np.zeros(len(distinct), bool)
-        in_centre[sets[centre]] = True
-        hits = in_centre[np.concatenate([sets[other] for other in others])]
-        shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-        joined = np.unique(roots[others[similarity.is_link(shared, sizes[others] + sizes[centre])]])
-        links += ((root, roots[centre]) for root in joined)
-        roots[np.isin(roots, joined)] = roots[centre]
-    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])

@@ -8,7 +8,8 @@ from chattally.llm.bpe import ByteBpe
 from chattally.llm.decontamination import contamination_report, find_contamination
 from chattally.llm.documents import read_corpus
 from chattally.llm.language_model import score_documents
-from chattally.llm.near_duplicates import Similarity, near_duplicate_groups
+from chattally.llm.minhash import Similarity
+from chattally.llm.near_duplicates import near_duplicate_groups
 from chattally.llm.packing import cut_pieces, pack
 from chattally.llm.pii.examples import plant_examples
 from chattally.llm.pii.model import train_span_model

@@ -6,9 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from chattally.llm import mixed_buckets
 from chattally.llm.components import smallest_reachable
-from chattally.llm.minhash import signature
-from chattally.llm.near_duplicates import Similarity, near_duplicate_groups, remove_near_duplicates
+from chattally.llm.minhash import Similarity, signature
+from chattally.llm.near_duplicates import near_duplicate_groups, remove_near_duplicates
 from chattally.llm.tasks import scratch_tables
 from tests import brute_force
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, plain_words, prose
@@ -65,6 +66,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert bag(found) == bag(groups_by_all_pairs(rows, 2))
 
 
+def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    def counted(members, similarity):
+        compared.extend(rows_of(members.groupBy("bucket").count()))
+        return in_blocks(members, similarity)
+
+    compared, in_blocks = [], mixed_buckets._in_blocks
+    monkeypatch.setattr(mixed_buckets, "_in_blocks", counted)
+    rows = [(n, f"{prose(43, 100)} {prose(n, 15 + n % 20)}") for n in range(100, 1100)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(block_size=16))
+    assert bag(found) == bag(groups_by_all_pairs(rows, 5))
+    assert max(size for _, size in compared) <= 17
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (20, edited(prose(7, 30_000), range(0, 30_000, 100)), "f")]
     kept = remove_near_duplicates(documents(spark, rows))

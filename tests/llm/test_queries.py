@@ -94,4 +94,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
-    assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+    corpus_pipeline.main([write_corpus(tmp_path), f"{tmp_path}/pieces"])
+    pieces = spark.read.parquet(f"{tmp_path}/pieces")
+    assert (pieces.columns[-2:], rows_of(pieces)) == (["sequence_id", "offset"], [])
