@@ -58,13 +58,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         if bridges is not None:
             groups = smallest_reachable(store(groups.union(bridges)), store)
 
-        verdicts = sketches.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
+        grouped = sketches.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("root", "doc_id").alias("component_id"),
             F.col("root").isNull().alias("kept"),
         )
-        return lasting_table(verdicts, "duplicate-groups")
+        return lasting_table(grouped, "duplicate-groups")
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

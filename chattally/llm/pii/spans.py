@@ -1,4 +1,4 @@
-"""The spans of one line: those that fixed rules establish, and candidates for a model to judge."""
+"""The spans of one line: those that fixed rules establish, and candidates for a model to score."""
 
 import re
 from collections.abc import Iterator

@@ -135,7 +135,7 @@ LINES_WITHOUT_BOILERPLATE_SQL = rf"""
 WITH lines AS (
     SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT *, string_split(text, e'\n') AS parts FROM documents WHERE text <> '')
-), judged AS (
+), marked AS (
     SELECT *, trim(line, e' \t\r') AS bare,
         bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= {MIN_SITES} AS removed
     FROM lines
@@ -143,5 +143,5 @@ WITH lines AS (
 SELECT doc_id, count(line)::INT AS n_lines, (count(*) FILTER (removed))::INT AS n_removed,
     CASE WHEN text IS NOT NULL THEN
         coalesce(string_agg(line, e'\n' ORDER BY line_no) FILTER (NOT removed), '') END AS text
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, documents.text
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id, documents.text
 """
