@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattally.llm.arrays import from_binary, owners, places, to_binary
+from chattally.llm.arrays import bounds_of, from_binary, owners, places, to_binary
 from chattally.llm.documents import id_and_text
 from chattally.llm.tasks import lasting_table, scratch_tables, sliced
 from chattally.llm.words import index_words, ngrams_ending
@@ -31,7 +31,9 @@ NGRAMS_PER_PART = 1_000_000
 _CHUNKS = "n_words bigint, doc_ids array<bigint>, bounds binary, vocabulary binary, words binary"
 _NGRAMS = "part bigint, chunk bigint, ngrams binary, counts binary"
 _COUNTS = "ngram bigint, count bigint"
-_MATCHES = "part bigint, chunk bigint, counts binary"
+# Most counts fit into one byte. The others are marked there and listed in full beside them.
+_MATCHES = "part bigint, chunk bigint, counts binary, large_counts binary"
+_LARGE = 255
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_backoffs bigint, n_unseen bigint"
 
 
@@ -94,13 +96,17 @@ def score_documents(
 
 
 class _Chunk:
-    """The words of a run of documents."""
+    """The words of a run of documents, as indices into its vocabulary.
+
+    The indices are stored byte by byte, so that their empty high bytes compress to nothing.
+    """
 
     def __init__(self, row: dict):
         self.bounds = np.frombuffer(row["bounds"], np.int64)
         self.positions = places(self.bounds)
         vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self._words = vocabulary[np.frombuffer(row["words"], np.int32)]
+        planes = np.frombuffer(row["words"], np.uint8).reshape(4, -1)
+        self._words = vocabulary[np.frombuffer(planes.T.tobytes(), np.int32)]
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all n-grams, and which words they end in."""
@@ -118,7 +124,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                     "bounds": [bounds.tobytes()],
                     "vocabulary": [vocabulary.tobytes()],
-                    "words": [words.tobytes()],
+                    "words": [words.view(np.uint8).reshape(-1, 4).T.tobytes()],
                 }
             )
 
@@ -174,7 +180,20 @@ def _join(part: pa.Table, table: pa.Table) -> pa.Table:
     ngrams, bounds = from_binary(part["ngrams"], np.int64)
     rows = pc.index_in(ngrams, table["ngram"].combine_chunks())
     counts = table["count"].take(rows).fill_null(0).to_numpy()
-    return part.select(["part", "chunk"]).append_column("counts", to_binary(counts, bounds))
+    is_large = counts >= _LARGE
+    found = {
+        "part": part["part"],
+        "chunk": part["chunk"],
+        "counts": to_binary(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large_counts": to_binary(counts[is_large], bounds_of(is_large)[bounds]),
+    }
+    return pa.table(found)
+
+
+def _counts_of(matches: pa.Table) -> np.ndarray:
+    counts = from_binary(matches["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(matches["large_counts"], np.int64)[0]
+    return counts
 
 
 def _sum_scores(
@@ -186,7 +205,7 @@ def _sum_scores(
     context = np.maximum(corpus_words - sizes * is_own, 1)[docs]
     shares, longest = 1 / context, np.zeros(len(docs), np.int64)
     for n in range(1, order + 1):
-        table = from_binary(matches["counts"].filter(matches["n"].to_numpy() == n), np.int64)[0]
+        table = _counts_of(matches.filter(matches["n"].to_numpy() == n))
         ngrams, ends = chunk.ngrams(n)
         table_rows = np.unique(ngrams, return_inverse=True)[1]
         counts = np.zeros(len(docs), np.int64)
