@@ -92,7 +92,8 @@ def pack(
         before, count = count, items.count()
         if count < 2 or count > (1 - _MIN_PROGRESS) * before:
             break
-    placed = rows.join(_resolve(rounds), "item")
+    # A hash join on the narrow side spares the token ids a sort.
+    placed = rows.join(_resolve(rounds).hint("shuffle_hash"), "item")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
