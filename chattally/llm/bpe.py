@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -13,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chattally.llm.arrays import bounds_of, from_binary, to_binary
+from chattally.llm.merges import Merges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
@@ -21,10 +21,8 @@ _UNSEEN, _SPACE, _LETTER, _DIGIT, _SYMBOL = range(5)
 _CLASS_EXAMPLES = {_LETTER: "a", _DIGIT: "1", _SYMBOL: "!"}
 # The endings that form a pre-token together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# A byte-level vocabulary spells the bytes that Latin-1 cannot print as the characters from U+0100.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_SPELLING = {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE)}
-_REMEMBERED_MERGES = 400_000
+# Merging in bulk takes time by the square of a length. Longer pre-tokens go to the library.
+_BULK_BYTES = 40
 
 
 class ByteBpe:
@@ -32,28 +30,22 @@ class ByteBpe:
 
     On loading, every vocabulary string is encoded alone. Those that come back as one token form
     ``whole_tokens``: merges never cross a pre-token's ends, so such a string is that token wherever
-    it is a pre-token. Only the other pre-tokens are merged, and recent merges are remembered.
+    it is a pre-token. Only the other pre-tokens are merged, each distinct one once per batch.
 
     Nothing is added to a text, and a special token's string inside a text is that token.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._specials = _special_strings(json.loads(definition))
+        parsed, self._definition = json.loads(definition), definition
+        self._specials, self._merges = _special_strings(parsed), Merges(parsed["model"])
         self._classes = np.zeros(0x110000, np.uint8)
-        self._merged: dict[bytes, bytes] = {}
-        library = self._library
-        self.vocabulary_size = max(library.get_vocab().values()) + 1
-        self.whole_tokens: dict[bytes, bytes] = {}
-        for token in range(self.vocabulary_size):
-            string = library.decode([token], skip_special_tokens=False)
-            if library.encode(string, add_special_tokens=False).ids == [token]:
-                self.whole_tokens[string.encode()] = array("I", [token]).tobytes()
+        self.vocabulary_size = max(self._library.get_vocab().values()) + 1
+        # The string of each id; null where that string alone is encoded otherwise.
+        self.whole_tokens = pa.array(map(self._if_whole, range(self.vocabulary_size)), pa.binary())
 
     def __getstate__(self) -> dict:
-        """Executors get the proved table, and load the library and remember merges on their own."""
-        loaded = ("_library", "_model")
-        return {name: v for name, v in vars(self).items() if name not in loaded} | {"_merged": {}}
+        """Executors get the proved table, and load the library on their own."""
+        return {name: value for name, value in vars(self).items() if name != "_library"}
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "ByteBpe":
@@ -75,22 +67,30 @@ class ByteBpe:
         ids = np.insert(ids, bounds[1:], end_id).astype(TOKEN, copy=False)
         return ids, bounds + np.arange(len(bounds))
 
+    def _if_whole(self, token: int) -> bytes | None:
+        string = self._library.decode([token], skip_special_tokens=False)
+        return string.encode() if self._library_ids(string) == [token] else None
+
     def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The ids of each distinct pre-token, all pre-tokens as indices, and the texts' bounds."""
         pre_tokens, bounds = self._split(texts)
         pre_tokens = pre_tokens.dictionary_encode()
-        if len(self._merged) > _REMEMBERED_MERGES:
-            self._merged.clear()
-        whole, merged = self.whole_tokens.get, self._merged.get
+        strings = pre_tokens.dictionary
+        tokens = pc.index_in(strings, self.whole_tokens).fill_null(-1).to_numpy()
+        whole, rest = np.flatnonzero(tokens >= 0), np.flatnonzero(tokens < 0)
+        is_long = pc.binary_length(strings).to_numpy()[rest] > _BULK_BYTES
+        short, long = rest[~is_long], rest[is_long]
+        singly = (self._library_ids(string.decode()) for string in strings.take(long).to_pylist())
         encodings = [
-            whole(string) or merged(string) or self._merge(string)
-            for string in pre_tokens.dictionary.to_numpy(zero_copy_only=False)
+            to_binary(tokens[whole], np.arange(len(whole) + 1)),
+            self._merges.apply(strings.take(short)),
+            pa.array((np.array(ids, np.int32).tobytes() for ids in singly), pa.binary()),
         ]
-        return pa.array(encodings, pa.large_binary()), pre_tokens.indices.to_numpy(), bounds
+        places = np.concatenate([whole, short, long]).argsort(kind="stable")
+        return pa.concat_arrays(encodings), places[pre_tokens.indices.to_numpy()], bounds
 
-    def _merge(self, string: bytes) -> bytes:
-        tokens = self._model.tokenize(string.decode("latin-1").translate(_SPELLING))
-        ids = self._merged[string] = array("I", [token.id for token in tokens]).tobytes()
-        return ids
+    def _library_ids(self, string: str) -> list[int]:
+        return self._library.encode(string, add_special_tokens=False).ids
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts in UTF-8, and the texts' bounds."""
@@ -130,10 +130,6 @@ class ByteBpe:
         library.no_padding()
         return library
 
-    @cached_property
-    def _model(self):
-        return self._library.model
-
 
 def _special_strings(definition: dict) -> re.Pattern:
     """The pattern of a tokenizer's special strings, after checking that it is of the plain kind."""
@@ -143,7 +139,7 @@ def _special_strings(definition: dict) -> re.Pattern:
         (splitter.get("type"), splitter.get("use_regex", True)) != ("ByteLevel", True)
         or splitter["add_prefix_space"]
         or definition["normalizer"]
-        or model.get("dropout")
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

@@ -28,6 +28,12 @@ def test_every_short_text_of_awkward_pieces_is_encoded_as_by_the_library(tokeniz
     assert_encodes_as_the_library(tokenizer, [*texts, "<|endof", "text|>", "it'", "s"])
 
 
+def test_runs_of_any_length_are_encoded_as_by_the_library(tokenizer):
+    units = ["a", "ab", "é", "0", "=", "'", " ", "\n", "\n ", "\U0001f600"]
+    texts = [f"x {unit * size}y" for unit in units for size in (*range(50), 5000)]
+    assert_encodes_as_the_library(tokenizer, texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4)).map("".join)))
 def test_any_texts_are_encoded_as_by_the_library(tokenizer, texts):
@@ -35,9 +41,9 @@ def test_any_texts_are_encoded_as_by_the_library(tokenizer, texts):
 
 
 def test_only_strings_that_encode_alone_as_one_token_are_shortcuts(tokenizer):
-    assert b" the" in tokenizer.whole_tokens
-    assert len(tokenizer.whole_tokens) < tokenizer.vocabulary_size
-    assert all(len(library_ids(string.decode())) == 1 for string in tokenizer.whole_tokens)
+    strings = tokenizer.whole_tokens.to_pylist()
+    assert {b" the", None} <= set(strings)
+    assert all(library_ids(text.decode()) == [token] for token, text in enumerate(strings) if text)
     assert [counts.tolist() for counts in tokenizer.count(pa.array(["the cat zqxj"]))] == [[6], [2]]
 
 
