@@ -7,7 +7,11 @@ no broadcast holds a vocabulary or a model.
 
 A row for every word and order would outweigh the corpus many times. So documents travel in chunks
 of a few megabytes, and a row holds all distinct n-grams that one chunk has in one partition. That
-also counts a frequent n-gram once per chunk before the shuffle, so no key is hot.
+also counts a frequent n-gram once per chunk before the shuffle.
+
+The partition of the commonest word would still get a row from every chunk. So chunks are dealt to
+shards of a bounded number. Where there are several, each shard merges its rows and joins them as if
+it were one chunk, then hands the counts down to its own chunks.
 """
 
 import math
@@ -24,12 +28,15 @@ from chattally.llm.documents import id_and_text
 from chattally.llm.tasks import lasting_table, scratch_tables, sliced
 from chattally.llm.words import index_words, ngrams_ending
 from chattally.workers import Batches, map_batches, map_groups
+from chattally.workspace import Keep
 
 ORDER = 3
 NGRAMS_PER_PART = 1_000_000
+CHUNKS_PER_SHARD = 1_000_000
 
 _CHUNKS = "n_words bigint, doc_ids array<bigint>, bounds binary, vocabulary binary, words binary"
 _NGRAMS = "part bigint, chunk bigint, ngrams binary, counts binary"
+_SHARD_OF_PART = ["part", "shard"]
 _COUNTS = "ngram bigint, count bigint"
 # Most counts fit into one byte. The others are marked there and listed in full beside them.
 _MATCHES = "part bigint, chunk bigint, counts binary, large_counts binary"
@@ -38,7 +45,10 @@ _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_backoffs bigint,
 
 
 def count_ngrams(
-    corpus: DataFrame, order: int = ORDER, ngrams_per_part: int = NGRAMS_PER_PART
+    corpus: DataFrame,
+    order: int = ORDER,
+    ngrams_per_part: int = NGRAMS_PER_PART,
+    chunks_per_shard: int = CHUNKS_PER_SHARD,
 ) -> DataFrame:
     """The count tables of a corpus: ``n`` up to ``order``, the hash ``ngram`` and its ``count``.
 
@@ -46,10 +56,13 @@ def count_ngrams(
     """
     with scratch_tables(corpus.sparkSession, "ngrams") as store:
         chunks = store(_chunks(corpus))
-        parts = _total(chunks, "n_words") // ngrams_per_part + 1
+        words, shards = _words_and_shards(chunks, chunks_per_shard)
 
         def table(n: int) -> DataFrame:
-            counts = map_groups(_exploded(chunks, n, parts), ["part"], _count, _COUNTS)
+            ngrams = _in_shards(_exploded(chunks, n, words // ngrams_per_part + 1), shards)
+            counts = map_groups(ngrams, _SHARD_OF_PART, _count, _COUNTS)
+            if shards > 1:
+                counts = counts.groupBy("ngram").agg(F.sum("count").alias("count"))
             return lasting_table(counts.select(F.lit(n).alias("n"), "*"), "ngram-counts")
 
         return reduce(DataFrame.union, map(table, range(1, order + 1)))
@@ -61,6 +74,7 @@ def score_documents(
     order: int = ORDER,
     backoff: float = 0.4,
     ngrams_per_part: int = NGRAMS_PER_PART,
+    chunks_per_shard: int = CHUNKS_PER_SHARD,
 ) -> DataFrame:
     """Score every row of ``docs`` by the ``counts`` that :func:`count_ngrams` made of some corpus.
 
@@ -80,15 +94,19 @@ def score_documents(
     """
     with scratch_tables(docs.sparkSession, "ngrams") as store:
         chunks, is_own = store(_chunks(docs)), counts is None
-        words = _total(chunks, "n_words")
+        words, shards = _words_and_shards(chunks, chunks_per_shard)
         parts = (words if is_own else words + counts.count()) // ngrams_per_part + 1
-        matches = [store(_matches(chunks, counts, n, parts)) for n in range(1, order + 1)]
-        corpus_words = words if is_own else _total(counts.where("n = 1"), "count")
+        corpus_words = words if is_own else _counted_words(counts)
+
+        def matches(n: int) -> DataFrame:
+            table = None if is_own else _in_parts(counts.where(F.col("n") == n), parts)
+            found = _match_by_shards(_exploded(chunks, n, parts), table, shards, store)
+            return store(found.withColumn("n", F.lit(n)))
 
         def sum_scores(chunk: pa.Table, found: pa.Table) -> pa.Table:
             return _sum_scores(chunk, found, order, backoff, corpus_words, is_own)
 
-        by_chunk = reduce(DataFrame.union, matches).groupBy("chunk")
+        by_chunk = reduce(DataFrame.union, map(matches, range(1, order + 1))).groupBy("chunk")
         together = chunks.groupBy("chunk").cogroup(by_chunk)
         scores = lasting_table(together.applyInArrow(sum_scores, _SCORES), "language-scores")
     perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")).alias("perplexity")
@@ -132,8 +150,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _total(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.sum(column)).first()[0] or 0
+def _words_and_shards(chunks: DataFrame, chunks_per_shard: int) -> tuple[int, int]:
+    words, count = chunks.agg(F.sum("n_words"), F.count("*")).first()
+    return words or 0, max(math.ceil(count / chunks_per_shard), 1)
+
+
+def _counted_words(counts: DataFrame) -> int:
+    return counts.where("n = 1").agg(F.sum("count")).first()[0] or 0
 
 
 def _exploded(chunks: DataFrame, n: int, parts: int) -> DataFrame:
@@ -156,25 +179,61 @@ def _exploded(chunks: DataFrame, n: int, parts: int) -> DataFrame:
     return map_batches(chunks, explode, _NGRAMS)
 
 
-def _matches(chunks: DataFrame, counts: DataFrame | None, n: int, parts: int) -> DataFrame:
-    """The chunks' n-grams joined to the count table, partition by partition."""
-    ngrams = _exploded(chunks, n, parts).groupBy("part")
-    if counts is None:
-        joined = ngrams.applyInArrow(lambda part: _join(part, _count(part)), _MATCHES)
-    else:
-        part = F.shiftright(F.shiftrightunsigned("ngram", 32) * parts, 32).alias("part")
-        table = counts.where(F.col("n") == n).select(part, "ngram", "count")
-        joined = ngrams.cogroup(table.groupBy("part")).applyInArrow(_join, _MATCHES)
-    return joined.withColumn("n", F.lit(n))
+def _in_parts(counts: DataFrame, parts: int) -> DataFrame:
+    part = F.shiftright(F.shiftrightunsigned("ngram", 32) * parts, 32)
+    return counts.select(part.alias("part"), "ngram", "count")
+
+
+def _in_shards(ngrams: DataFrame, shards: int) -> DataFrame:
+    return ngrams.withColumn("shard", F.pmod(F.xxhash64("chunk"), F.lit(shards)))
+
 
+def _match_by_shards(
+    ngrams: DataFrame, table: DataFrame | None, shards: int, store: Keep
+) -> DataFrame:
+    """Like :func:`_match`, but no group has more rows than there are shards or chunks in one."""
+    if shards == 1:
+        return _match(ngrams, table, np.int32)
+    dealt = _in_shards(ngrams, shards)
+    merged = map_groups(dealt, _SHARD_OF_PART, _merge, _NGRAMS)
+    found = store(_match(merged, table, np.int64)).withColumnRenamed("chunk", "shard")
+    together = dealt.groupBy(_SHARD_OF_PART).cogroup(found.groupBy(_SHARD_OF_PART))
+    return together.applyInArrow(_hand_down, _MATCHES)
+
+
+def _match(ngrams: DataFrame, table: DataFrame | None, count_type: type) -> DataFrame:
+    """The n-grams joined to a count table, or to their own sums, partition by partition."""
+    by_part = ngrams.groupBy("part")
+    if table is None:
+        return by_part.applyInArrow(lambda part: _join(part, _count(part, count_type)), _MATCHES)
+    return by_part.cogroup(table.groupBy("part")).applyInArrow(_join, _MATCHES)
 
-def _count(part: pa.Table) -> pa.Table:
+
+def _count(part: pa.Table, count_type: type = np.int32) -> pa.Table:
     """One partition of a count table."""
     ngrams = pa.array(from_binary(part["ngrams"], np.int64)[0]).dictionary_encode()
-    counts = np.bincount(ngrams.indices, from_binary(part["counts"], np.int32)[0])
+    counts = np.bincount(ngrams.indices, from_binary(part["counts"], count_type)[0])
     return pa.table({"ngram": ngrams.dictionary, "count": counts.astype(np.int64)})
 
 
+def _merge(shard: pa.Table) -> pa.Table:
+    """A shard's rows of one partition as a single row, whose counts have 64 bits."""
+    sums = _count(shard).sort_by("ngram")
+    merged = {
+        "part": shard["part"][:1],
+        "chunk": shard["shard"][:1],
+        "ngrams": [sums["ngram"].to_numpy().tobytes()],
+        "counts": [sums["count"].to_numpy().tobytes()],
+    }
+    return pa.table(merged)
+
+
+def _hand_down(shard: pa.Table, found: pa.Table) -> pa.Table:
+    """The counts that were ``found`` for a shard's merged row, for each of its own rows."""
+    ngrams = np.unique(from_binary(shard["ngrams"], np.int64)[0])
+    return _join(shard, pa.table({"ngram": ngrams, "count": _counts_of(found)}))
+
+
 def _join(part: pa.Table, table: pa.Table) -> pa.Table:
     """The count of each of a partition's n-grams in ``table``, or 0, in the n-grams' order."""
     ngrams, bounds = from_binary(part["ngrams"], np.int64)

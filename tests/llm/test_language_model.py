@@ -63,3 +63,18 @@ def test_documents_are_scored_by_another_corpus(spark, corpus, order):
         score_documents(documents(spark, rows), tables, order, ngrams_per_part=100),
         [(doc_id, *score(plain_words(text), counts, Counter(), order)) for doc_id, text, _ in rows],
     )
+
+
+def test_shards_of_chunks_change_neither_counts_nor_scores(spark):
+    rows, sizes = ODD_ROWS + CHATTER, {"order": 2, "ngrams_per_part": 5000, "chunks_per_shard": 3}
+    docs, counts = documents(spark, rows).repartition(9), count_by_hand(rows, 2)
+    assert_scores(
+        score_documents(docs, **sizes),
+        [(r[0], *score(plain_words(r[1]), counts, count_by_hand([r], 2), 2)) for r in rows],
+    )
+    tables = count_ngrams(docs, **sizes)
+    assert bag(tables["n", "count"]) == bag([(len(key), n) for key, n in counts.items() if key])
+    assert_scores(
+        score_documents(docs, tables, **sizes),
+        [(doc_id, *score(plain_words(text), counts, Counter(), 2)) for doc_id, text, _ in rows],
+    )
