@@ -8,7 +8,7 @@ import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,6 +27,7 @@ _STRICT_JSON = {
 }
 # Names the list that a payload is wrapped in and its end mark. No producer can know it.
 _MARK = f"m{secrets.token_hex(8)}"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 @dataclass(frozen=True)
@@ -164,8 +165,9 @@ def decode_records(
     """Add the message ``columns`` from each payload, and whether the payload is ``malformed``.
 
     A payload is malformed unless it is one complete JSON object in UTF-8; all its columns are
-    then null. A missing field or an unreadable date is null on its own. Only the fields asked for
-    are converted. Works on batches and streams.
+    then null. A missing field or an unreadable date is null on its own, and a number in a text
+    field stays as it was written. Only the fields asked for are converted. Works on batches and
+    streams.
     """
     decoded = decode_texts(records, columns)
     if "sent_at" in columns:
@@ -177,7 +179,7 @@ def decode_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`decode_records`, but ``sent_at`` stays the text that was sent."""
     # from_json stops at the end of the first value and would overlook text after it. In a list with
     # an end mark, such text is a syntax error or pushes the mark from its place.
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    text = _quote_numbers(F.try_validate_utf8(F.col("payload").cast("string")), columns)
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
     fields = ", ".join(f"{schemas.WIRE_NAMES[name]}: string" for name in columns)
     schema = f"{_MARK} array<struct<{fields}, {_MARK}: string>>, damage string"
@@ -190,3 +192,12 @@ def decode_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumns({**values, "malformed": ~sound})
         .drop("_envelope")
     )
+
+
+def _quote_numbers(payload: Column, columns: Sequence[str]) -> Column:
+    """Turn numbers in these fields into strings; from_json would write 12345678.5 as 1.23456785E7.
+
+    A quote that follows a letter is not escaped, so the pattern cannot match inside a string.
+    """
+    names = "|".join(schemas.WIRE_NAMES[name] for name in columns)
+    return F.regexp_replace(payload, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')

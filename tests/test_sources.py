@@ -42,6 +42,19 @@ def test_fields_are_decoded_each_on_its_own(spark):
     assert decode(spark, *expected) == [(False, *fields) for fields in expected.values()]
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    numbers = ["12345678.5", "1.50", "-0", "1e3", "-2.5E-400", "9" * 30]
+    payloads = [f'{{"UserID" :\n{n} ,"Message":{n}}}'.encode() for n in numbers]
+    assert decode(spark, *payloads) == [(False, None, n, n) for n in numbers]
+
+
+def test_text_that_only_resembles_a_numeric_field_is_not_taken_for_one(spark):
+    quoted = rb'{"Message":"{\"UserID\":1.5}","a\"UserID":2.5}'
+    assert decode(spark, quoted) == [(False, None, None, '{"UserID":1.5}')]
+    broken = [f'{{"UserID":{n}}}'.encode() for n in ("01", "1.", "1.5.5", "1e", "+1", '1"', "1 2")]
+    assert decode(spark, *broken) == [(True, None, None, None)] * len(broken)
+
+
 def test_addresses_name_a_kafka_topic_or_a_folder():
     assert topics.open_topic("kafka://a:1,b:2/chat") == topics.KafkaTopic("a:1,b:2", "chat")
     assert topics.open_topic("hdfs://host/chat") == topics.FolderTopic("hdfs://host/chat")
