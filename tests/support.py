@@ -3,8 +3,12 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +37,7 @@ def start_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "8g")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -41,6 +46,36 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Have each new shuffle lose the first output that it writes, as when an executor dies.
+
+    Yields the growing set of the shuffles that have lost some.
+    """
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+
+    def known() -> set[int]:
+        return set(map(int, shuffles.keys().mkString(" ").split()))
+
+    earlier, lost, done = known(), set(), Event()
+
+    def lose() -> None:
+        while not done.wait(0.002):
+            for number in known() - earlier - lost:
+                status = shuffles.get(number)
+                if status.isDefined() and status.get().numAvailableMapOutputs():
+                    status.get().removeOutputsOnExecutor("driver")
+                    lost.add(number)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield lost
+        finally:
+            done.set()
+    losses.result()
+
+
 def at(text: str) -> datetime:
     """An ISO time in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
