@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chattally.operators.skew import MAX_BROADCAST_ROWS
 
 MAX_PUSHED_KEYS = 2_000
+MAX_BITMAP_WORDS = 1 << 21
+_BITS_PER_KEY = 32
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -20,12 +22,35 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def sift(
+    rows: DataFrame, wanted: DataFrame, count: int, max_words: int = MAX_BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may agree with one of the ``count`` rows of ``wanted``, and the others.
+
+    Each key sets one bit in a broadcast bitmap of at most ``max_words`` 64-bit words, so ``rows``
+    are not shuffled. The first result holds every match and about 3% of the other rows. That share
+    grows once the bitmap has its full size, and with more keys than bits it is all rows.
+    """
+    if count > 64 * max_words:
+        return rows, rows.limit(0)
+    words = min(count * _BITS_PER_KEY // 64 + 1, max_words)
+    hashed = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in wanted.dtypes))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def matching(
+    rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The ``rows`` that agree with some row of ``wanted`` in all its columns.
 
     ``wanted`` is counted first, so cache it if it is costly. If it is small, as the keys of one
     batch usually are, it is broadcast and ``rows`` are not shuffled. A few texts in its first
     column also become a filter of the scan, which skips the other pages of files sorted by it.
+    Beyond ``max_broadcast`` keys, only the rows that :func:`sift` cannot rule out are shuffled.
     """
     key, kind = wanted.dtypes[0]
     first = wanted.orderBy(key).limit(MAX_PUSHED_KEYS)
@@ -34,8 +59,11 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if is_few:
         texts = ", ".join({f"string(X'{value or ''}')" for (value,) in spelled})
         rows = rows.where(f"`{key}` IN ({texts}) OR {(None,) in spelled} AND `{key}` IS NULL")
-    side = F.broadcast(wanted) if is_few or wanted.count() <= MAX_BROADCAST_ROWS else wanted
-    return join_on_keys(rows, side, wanted.columns, "left_semi")
+    count = len(spelled) if is_few else wanted.count()
+    if count <= max_broadcast:
+        return join_on_keys(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    suspects, _ = sift(rows, wanted, count)
+    return join_on_keys(suspects, wanted, wanted.columns, "left_semi")
 
 
 def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
