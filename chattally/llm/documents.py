@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattally.operators.keys import sift
 from chattally.operators.skew import MAX_BROADCAST_ROWS
 from chattally.sources.dataset import table_path
 
@@ -28,12 +29,19 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+def without(
+    docs: DataFrame, key: Column, unwanted: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The rows whose ``key`` is not in the single column of the stored table ``unwanted``.
 
-    The keys are counted. If they are few they are broadcast, and no text is shuffled.
+    Up to ``max_broadcast`` counted keys are broadcast, and no text is shuffled. With more, ``docs``
+    are read twice, and only the texts that a bitmap of the keys cannot clear are shuffled.
     """
-    keys = unwanted.toDF("key")
-    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    keys, count = unwanted.toDF("key"), unwanted.count()
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(keys, "key", "left_anti").select(F.inline(F.array("row")))
+    if count <= max_broadcast:
+        kept = rows.join(F.broadcast(keys), "key", "left_anti")
+    else:
+        suspects, cleared = sift(rows, keys, count)
+        kept = cleared.union(suspects.join(keys, "key", "left_anti"))
+    return kept.select(F.inline(F.array("row")))
