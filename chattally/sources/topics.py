@@ -197,7 +197,9 @@ def decode_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _quote_numbers(payload: Column, columns: Sequence[str]) -> Column:
     """Turn numbers in these fields into strings; from_json would write 12345678.5 as 1.23456785E7.
 
-    A quote that follows a letter is not escaped, so the pattern cannot match inside a string.
+    A quote that follows a letter is not escaped, so the pattern cannot match inside a string. Few
+    payloads have a number at all, and finding that out is cheaper than rewriting them.
     """
     names = "|".join(schemas.WIRE_NAMES[name] for name in columns)
-    return F.regexp_replace(payload, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(payload, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    return F.when(payload.rlike(r'"\s*+:\s*+[-\d]'), quoted).otherwise(payload)

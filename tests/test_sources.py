@@ -43,7 +43,7 @@ def test_fields_are_decoded_each_on_its_own(spark):
 
 
 def test_numbers_in_text_fields_stay_as_written(spark):
-    numbers = ["12345678.5", "1.50", "-0", "1e3", "-2.5E-400", "9" * 30]
+    numbers = ["12345678.5", "1.50", "-0", "1e3", "-2.5E-400", "1e999", "-1e999", "9" * 30]
     payloads = [f'{{"UserID" :\n{n} ,"Message":{n}}}'.encode() for n in numbers]
     assert decode(spark, *payloads) == [(False, None, n, n) for n in numbers]
 
