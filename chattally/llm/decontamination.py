@@ -1,31 +1,27 @@
 """Finding benchmark items inside documents, in DataFrame functions alone.
 
-1. Items are sorted into classes by their number of words, each with a window of nearly that size.
-   An item is indexed by the SimHash of its window at every offset.
-2. Documents are fingerprinted with the window of each class, in strides short enough that one
-   window lies wholly inside any passage of an item's length.
-3. Hamming blocks pair every document window with all item windows within the radius.
-4. The pair's offset aligns a passage of the item's length with the item, and their weighted word
-   shingles are compared exactly.
-
-So a copy of an item is always found, and an edited copy if one of its windows is within the radius.
+1. An item is indexed by its anchors: so many of its heaviest word shingles that the others together
+   stay below the threshold. A passage that reaches the threshold must therefore hold an anchor.
+2. The shingle at every word of every document is looked up in that index.
+3. Around each anchor found, all passages of the item's length are compared with the item exactly.
+
+So the result is that of comparing every passage with every item, however a copy was edited.
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattally.llm.documents import row_key, text_or_empty, without
-from chattally.llm.simhash import MAX_WINDOW, HammingIndex, with_fingerprint
 from chattally.llm.tasks import lasting_table, scratch_tables
 from chattally.operators.skew import spread_join
 from chattally.workspace import Keep
 
-# The stride of each window size. Odd sizes have no tied bits.
-_STRIDES = {size: max((size + 1) // 4, 1) for size in (1, 3, 5, 7, 11, 15, 23, 31, 47, MAX_WINDOW)}
+# Shares are summed as decimals, so that adding one and taking it away again leaves no trace.
+_SHARE = "decimal(20, 18)"
 
 
 def find_contamination(
@@ -33,7 +29,6 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    index: HammingIndex = HammingIndex(),
     entries_per_scan: int = 2_000_000,
 ) -> DataFrame:
     """The items of ``benchmark`` (``item_id``, ``text``) that occur in ``docs``.
@@ -52,19 +47,17 @@ def find_contamination(
     """
     with scratch_tables(docs.sparkSession, "benchmark") as store:
         items = store(_items(benchmark, shingle_words))
-        offsets = F.sum(F.col("n_words") - F.col("size") + 1)
-        classes = dict(items.groupBy("size").agg(offsets).collect()) or {1: 1}
-        entries = sum(classes.values()) * index.blocks * len(index.flips)
-        scans = math.ceil(entries / entries_per_scan)
-        item_windows = store(_item_windows(items, max(classes)))
-        doc_windows = _document_windows(docs, sorted(classes))
-        part = F.pmod(F.xxhash64("item", "offset"), F.lit(scans))
-        passages = [
-            store(_aligned_passages(doc_windows, item_windows.where(part == scan), index))
+        weights = _weights(items, store)
+        anchors = store(_anchors(weights, threshold))
+        entries = dict(anchors.groupBy("size").count().collect()) or {shingle_words: 1}
+        scans = math.ceil(sum(entries.values()) / entries_per_scan)
+        windows = _document_windows(docs, sorted(entries))
+        part = F.pmod(F.xxhash64("item", "words"), F.lit(scans))
+        regions = [
+            store(_regions(windows, anchors.where(part == scan), shingle_words))
             for scan in range(scans)
         ]
-        passages = reduce(DataFrame.union, passages).distinct()
-        similar = _compare(passages, _weights(items, shingle_words, store), shingle_words)
+        similar = _compare(reduce(DataFrame.union, regions).distinct(), weights)
         best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
         matches = (
             similar.where(F.col("similarity") >= threshold)
@@ -107,75 +100,90 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _hashes() -> Column:
-    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+def _windows(texts: DataFrame) -> DataFrame:
+    """Each row once for every ``start`` at which its ``words`` have a shingle of ``size``."""
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("size"))
+    return texts.where(F.size("words") >= F.col("size")).withColumn("start", F.explode(starts))
+
+
+def _shingle() -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ").alias("shingle")
 
 
-def _shingles(n: int) -> Column:
-    """Explodes the distinct shingles of ``words``, of which there must be ``n`` or more."""
-    starts = F.sequence(F.lit(1), F.size("words") - n + 1)
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, n), " "))
-    return F.explode_outer(F.array_distinct(shingles)).alias("shingle")
+def _shingle_hash(max_size: int) -> Column:
+    """A hash of a window's shingle, which saves building its text."""
+    words = [F.expr(f"if({at} < size, words[start + {at}], NULL)") for at in range(max_size)]
+    return F.xxhash64(*words).alias("hash")
+
+
+def _similarity(shares: Column) -> Column:
+    return F.round(shares, 9).cast("double")
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
-    fitting = [F.when(n_words >= size + stride - 1, size) for size, stride in _STRIDES.items()]
     items = benchmark.select("item_id", _words().alias("words")).distinct()
     return items.where(n_words >= shingle_words).withColumns(
-        {"item": F.monotonically_increasing_id(), "n_words": n_words, "size": F.greatest(*fitting)}
+        {"item": F.monotonically_increasing_id(), "n_words": n_words, "size": F.lit(shingle_words)}
     )
 
 
-def _item_windows(items: DataFrame, max_size: int) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.col("n_words") - F.col("size"))
-    windows = items.select("*", _hashes()).withColumn("start", F.explode(starts))
-    return with_fingerprint(windows, max_size).select(
-        "item", "n_words", "size", F.col("start").alias("offset"), "fingerprint"
+def _weights(items: DataFrame, store: Keep) -> DataFrame:
+    """Each ``item`` once for each distinct ``shingle``, with that one's ``share`` of the weight."""
+    item = ["item", "item_id", "n_words", "size"]
+    text = F.xxhash64("words")
+    shingles = _windows(items.withColumn("text", text)).select(*item, "text", _shingle()).distinct()
+    rarity = shingles.groupBy("shingle").agg(
+        (1 / F.count_distinct("text")).alias("weight"), F.count("*").alias("uses")
     )
+    weighted = spread_join(shingles, store(rarity), "shingle", counts="uses")
+    share = F.expr("weight / sum(weight) OVER (PARTITION BY item)").cast(_SHARE)
+    return store(weighted.select(*item, "shingle", share.alias("share")))
+
+
+def _anchors(weights: DataFrame, threshold: float) -> DataFrame:
+    """The windows of all but the lightest shingles, which cannot reach the threshold alone."""
+    so_far = F.sum("share").over(Window.partitionBy("item").orderBy("share", "shingle"))
+    anchors = weights.withColumn("reach", _similarity(so_far)).where(F.col("reach") >= threshold)
+    words = F.split("shingle", " ").alias("words")
+    return anchors.select("item", "n_words", "size", words, F.lit(0).alias("start"))
 
 
 def _document_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    classes = ", ".join(f"struct({size} AS size, {_STRIDES[size]} AS stride)" for size in sizes)
-    windows = (
-        docs.select(row_key().alias("key"), _words().alias("words"))
-        .select("*", _hashes())
-        .selectExpr("*", f"inline(array({classes}))")
-        .where("size(hashes) >= size")
-        .selectExpr("*", "explode(sequence(0, size(hashes) - size, stride)) AS start")
-    )
-    return with_fingerprint(windows, max(sizes))
+    texts = docs.select(row_key().alias("key"), _words().alias("words"))
+    return _windows(texts.withColumn("size", F.explode(F.lit(sizes))))
 
 
-def _aligned_passages(
-    windows: DataFrame, item_windows: DataFrame, index: HammingIndex
-) -> DataFrame:
-    entries = index.entries(item_windows).drop("size").withColumnRenamed("fingerprint", "indexed")
-    pairs = index.probes(windows).join(F.broadcast(entries), "block")
-    first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    passage = F.slice("words", first + 1, F.col("n_words"))
-    return pairs.where(index.are_near("fingerprint", "indexed")).select(
-        "key", "item", first.alias("first_word"), passage.alias("words")
-    )
+def _regions(windows: DataFrame, anchors: DataFrame, max_size: int) -> DataFrame:
+    """The ``words`` from ``offset`` that hold all passages around an anchor of ``item``.
 
+    Offsets are multiples of the item's length, so that nearby anchors give the same region.
+    """
+    entries = anchors.select("item", "n_words", "size", _shingle_hash(max_size))
+    hits = windows.select("*", _shingle_hash(max_size)).join(F.broadcast(entries), ["hash", "size"])
+    start, length = F.col("start"), F.col("n_words")
+    offset = F.greatest(start - start % length - length, F.lit(0))
+    words = F.slice("words", offset + 1, 3 * length).alias("words")
+    return hits.select("key", "item", "size", offset.alias("offset"), words).distinct()
 
-def _weights(items: DataFrame, n: int, store: Keep) -> DataFrame:
-    """For each ``item`` and ``shingle``: its ``weight``, and the item's id and ``total`` weight."""
-    shingles = items.select("item", "item_id", F.xxhash64("words").alias("text"), _shingles(n))
-    rarity = shingles.groupBy("shingle").agg(
-        (1 / F.count_distinct("text")).alias("weight"), F.count("*").alias("uses")
-    )
-    weighted = spread_join(shingles, store(rarity), "shingle", counts="uses")
-    total = F.expr("sum(weight) OVER (PARTITION BY item)").alias("total")
-    pair = F.struct("item", "shingle").alias("pair")
-    return store(weighted.select(pair, "item_id", "weight", total))
 
+def _compare(regions: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``similarity`` of a passage that slides along, at each ``first_word`` where it changes.
 
-def _compare(passages: DataFrame, weights: DataFrame, n: int) -> DataFrame:
-    shingles = passages.where(F.size("words") >= n).select("*", _shingles(n))
-    pairs = shingles.withColumn("pair", F.struct("item", "shingle")).drop("words", "shingle")
-    return (
-        spread_join(pairs, weights, "pair", max_keys=weights.count())
-        .groupBy("key", "item", "item_id", "first_word")
-        .agg(F.round(F.sum(F.col("weight") / F.col("total")), 9).alias("similarity"))
+    A shingle counts from the first passage that holds it, but not its previous occurrence, up to
+    the passage that starts with it. So repeats count once, as do the overlaps of regions.
+    """
+    at = (F.col("offset") + F.col("start")).alias("at")
+    shingles = _windows(regions).select("key", at, F.struct("item", _shingle()).alias("pair"))
+    pair = F.struct("item", "shingle").alias("pair")
+    shares = weights.select(pair, "item", "item_id", "n_words", "size", "share")
+    hits = spread_join(shingles, shares, "pair", max_keys=weights.count())
+
+    previous = F.lag("at", 1, -1).over(Window.partitionBy("key", "item", "pair").orderBy("at"))
+    enters = F.greatest(F.col("at") + F.col("size") - F.col("n_words"), previous + 1)
+    spans = hits.repartition("key", "item").withColumn("enters", enters)
+    changes = spans.selectExpr(
+        "key", "item", "item_id", "stack(2, enters, share, at + 1, -share) AS (first_word, change)"
     )
+    so_far = F.sum("change").over(Window.partitionBy("key", "item").orderBy("first_word"))
+    return changes.withColumn("similarity", _similarity(so_far))

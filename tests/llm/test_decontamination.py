@@ -37,8 +37,8 @@ def shingles(words: list[str]) -> set[tuple]:
     return set(zip(*(words[shift:] for shift in range(5))))
 
 
-def scan_every_passage(rows: list[tuple]) -> dict:
-    items = {item_id: re.findall(r"[^\W_]+", (text or "").lower()) for item_id, text in ITEMS}
+def scan_every_passage(rows: list[tuple], texts: list[tuple] = ITEMS) -> dict:
+    items = {item_id: re.findall(r"[^\W_]+", (text or "").lower()) for item_id, text in texts}
     uses, best = Counter(shingle for item in items.values() for shingle in shingles(item)), {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\W_]+", (text or "").lower())
@@ -111,6 +111,27 @@ def test_planted_items_are_found_as_by_a_scan_of_every_passage(spark):
     assert (report[31, True, 1, 300, 9], report[31, False, 0, None, None]) == (2, 1)
 
 
+def test_every_edited_quotation_that_reaches_the_threshold_is_found(spark):
+    # Made-up items, quoted with words deliberately changed, left out, put in or repeated.
+    items = [(size, prose(2000 + size, size)) for size in (15, 18, 29, 37, 44, 59)]
+    items.append((60, f"{prose(60, 7)} " * 4))
+    quotes = []
+    for _, text in items:
+        words = text.split()
+        for at in range(len(words)):
+            quotes += [edited(text, range(at, at + changed)) for changed in (1, 2, 3)]
+            quotes += [" ".join(words[:at] + words[at + 1 :]), " ".join(words[:at] * 2)]
+            quotes.append(" ".join([*words[:at], "extra", *words[at:]]))
+    rows = [(n, f"{prose(n, n % 61)} {text} {prose(-n, n % 5)}") for n, text in enumerate(quotes)]
+    docs, benchmark = documents(spark, rows), frame(spark, SCHEMAS["benchmark"], items)
+    expected = scan_every_passage(rows, items)
+    for options in ({}, {"entries_per_scan": 25}):
+        matches = find_contamination(docs, benchmark, **options)
+        found = keyed(matches["doc_id", "item_id", "similarity"])
+        assert len(found) == len(expected)
+        assert found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("rows", "items", "gone"),
     [
