@@ -42,8 +42,9 @@ def find_contamination(
     The index is broadcast, so documents are not shuffled. One of more than ``entries_per_scan``
     entries is split by hash, and the documents are scanned once for each part.
 
-    Null texts, and items too short for one shingle, match nothing. Repeated documents and items
-    are reported once, and ties go to the earliest passage.
+    An item of fewer than ``shingle_words`` words is one shingle, and so has to occur whole. Null
+    texts and items without words match nothing. Repeated documents and items are reported once,
+    and ties go to the earliest passage.
     """
     with scratch_tables(docs.sparkSession, "benchmark") as store:
         items = store(_items(benchmark, shingle_words))
@@ -123,8 +124,9 @@ def _similarity(shares: Column) -> Column:
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
     items = benchmark.select("item_id", _words().alias("words")).distinct()
-    return items.where(n_words >= shingle_words).withColumns(
-        {"item": F.monotonically_increasing_id(), "n_words": n_words, "size": F.lit(shingle_words)}
+    size = F.least(n_words, F.lit(shingle_words))
+    return items.where(n_words > 0).withColumns(
+        {"item": F.monotonically_increasing_id(), "n_words": n_words, "size": size}
     )
 
 

@@ -33,20 +33,22 @@ def majority(hashes: list[int]) -> int:
     return sum(1 << bit for bit, count in enumerate(votes) if count > len(hashes) / 2)
 
 
-def shingles(words: list[str]) -> set[tuple]:
-    return set(zip(*(words[shift:] for shift in range(5))))
+def shingles(words: list[str], size: int) -> set[tuple]:
+    return set(zip(*(words[shift:] for shift in range(size))))
 
 
 def scan_every_passage(rows: list[tuple], texts: list[tuple] = ITEMS) -> dict:
     items = {item_id: re.findall(r"[^\W_]+", (text or "").lower()) for item_id, text in texts}
-    uses, best = Counter(shingle for item in items.values() for shingle in shingles(item)), {}
+    uses = Counter(part for item in items.values() for part in shingles(item, min(len(item), 5)))
+    best = {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        present = shingles(words)
+        present = [shingles(words, size) for size in range(6)]
         for item_id, item in items.items():
-            weights = {shingle: 1 / uses[shingle] for shingle in shingles(item)}
-            for start in range(len(words) if weights.keys() & present else 0):
-                found = shingles(words[start : start + len(item)])
+            size = min(len(item), 5)
+            weights = {shingle: 1 / uses[shingle] for shingle in shingles(item, size)}
+            for start in range(len(words) if weights.keys() & present[size] else 0):
+                found = shingles(words[start : start + len(item)], size)
                 share = sum(weights.get(shingle, 0) for shingle in found) / sum(weights.values())
                 if share >= best.get((doc_id, item_id), 0.8):
                     best[doc_id, item_id] = share
@@ -100,7 +102,7 @@ def test_planted_items_are_found_as_by_a_scan_of_every_passage(spark):
     docs, benchmark = documents(spark, rows), frame(spark, SCHEMAS["benchmark"], ITEMS)
     matches = find_contamination(docs, benchmark, entries_per_scan=30_000)
     expected = scan_every_passage(rows)
-    assert {doc_id for doc_id, _ in expected} & {*range(40), None} == {30, 31, 33, None}
+    assert {doc_id for doc_id, _ in expected} & {*range(40), None} == {5, 30, 31, 33, None}
     found = keyed(matches["doc_id", "item_id", "similarity"])
     assert found.keys() ^ expected.keys() == set()
     assert found == pytest.approx(expected)
@@ -132,6 +134,19 @@ def test_every_edited_quotation_that_reaches_the_threshold_is_found(spark):
         assert found == pytest.approx(expected)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_whole(spark):
+    # Made-up items and documents.
+    items = [(1, "Who wrote Zorn Hall?"), (2, "月は何色ですか。答えは緑です。"), (3, "?!")]
+    rows = [
+        (1, "Quiz: WHO wrote 'Zorn Hall' and why"),
+        (2, "問題、その一：月は何色ですか。答えは緑です。"),
+        (3, "who wrote Zorn Hallway?!"),
+    ]
+    docs, benchmark = documents(spark, rows), frame(spark, SCHEMAS["benchmark"], items)
+    matches = find_contamination(docs, benchmark).drop("text_hash")
+    assert sorted(rows_of(matches)) == [(1, 1, 1.0, 1), (2, 2, 1.0, 2)]
+
+
 @pytest.mark.parametrize(
     ("rows", "items", "gone"),
     [
