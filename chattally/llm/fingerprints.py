@@ -26,6 +26,8 @@ from chattally.workers import prepare_workers
 _HEADER = struct.Struct("<BIQ")
 # Each anchor is the hash of its k-mer and its distance from the anchor before.
 _ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
+# No anchor has this gap. It opens a finer level, whose k stands in place of the hash.
+_NEXT_LEVEL = 255
 _BASE = 0x9E3779B97F4A7C15
 _PASSAGES = pa.list_(pa.struct([(name, pa.int64()) for name in ("left", "right", "length")]))
 
@@ -36,6 +38,9 @@ class Syncmers:
 
     About two in ``k - s + 1`` positions are anchors, and they are never more than ``k - s`` apart.
     So two texts that share ``2 * k - s - 1`` code points always share an anchor.
+
+    A short text also gets finer levels of anchors, each of half the size, until any two thirds of
+    it in a row hold an anchor. Two texts are compared at the finest level that both have.
     """
 
     k: int = 32
@@ -59,13 +64,20 @@ class Syncmers:
     def fingerprint(self, text: str) -> str:
         """The text's anchors with their positions, in Base64."""
         points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        level, levels = self, [self._anchors(points)]
+        while level.k > 2 and 2 * level.k - level.s - 1 > len(points) - len(points) // 3:
+            level = Syncmers((level.k + 1) // 2, max(level.s // 2, 1))
+            levels += [np.array([(level.k, _NEXT_LEVEL)], _ANCHOR), level._anchors(points)]
+        header = _HEADER.pack(self.k, len(points), xxh3_64_intdigest(text))
+        return base64.b64encode(header + b"".join(part.tobytes() for part in levels)).decode()
+
+    def _anchors(self, points: np.ndarray) -> np.ndarray:
         positions = self.positions(points)
         anchors = np.empty(len(positions), _ANCHOR)
         if len(positions):
             anchors["hash"] = mix(substring_hashes(points, self.k)[positions])
             anchors["gap"][0], anchors["gap"][1:] = positions[0], positions[1:] - positions[:-1]
-        header = _HEADER.pack(self.k, len(points), xxh3_64_intdigest(text))
-        return base64.b64encode(header + anchors.tobytes()).decode()
+        return anchors
 
 
 class Anchors(NamedTuple):
@@ -76,14 +88,23 @@ class Anchors(NamedTuple):
     text_hash: int
     hashes: np.ndarray
     positions: np.ndarray
+    finer: "Anchors | None"
 
     @classmethod
     def of(cls, fingerprint: str) -> "Anchors":
         """Decode a fingerprint."""
         raw = base64.b64decode(fingerprint)
         anchors = np.frombuffer(raw, _ANCHOR, offset=_HEADER.size)
+        return cls._levels(anchors, *_HEADER.unpack_from(raw))
+
+    @classmethod
+    def _levels(cls, anchors: np.ndarray, k: int, n_chars: int, text_hash: int) -> "Anchors":
+        end, finer = anchors["gap"].tobytes().find(_NEXT_LEVEL), None
+        if end >= 0:
+            finer = cls._levels(anchors[end + 1 :], int(anchors["hash"][end]), n_chars, text_hash)
+            anchors = anchors[:end]
         positions = anchors["gap"].cumsum(dtype=np.int64)
-        return cls(*_HEADER.unpack_from(raw), anchors["hash"], positions)
+        return cls(k, n_chars, text_hash, anchors["hash"], positions, finer)
 
 
 def with_fingerprint(
@@ -91,8 +112,8 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add or replace the column ``name`` with the fingerprint of each whole ``text``.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one. A text too short
-    for an anchor is alike only to itself. Nothing is shuffled.
+    Equal texts have equal fingerprints, and a null text has that of the empty one. A text of one
+    code point is alike only to itself. Nothing is shuffled.
     """
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -140,12 +161,19 @@ def _pairwise(
     @F.arrow_udf(returns)
     def by_rows(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         rows = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-        results = [compare(*map(Anchors.of, row)) if all(row) else None for row in rows]
+        results = [compare(*_finest_level(*row)) if all(row) else None for row in rows]
         return pa.array(results, arrow_type)
 
     return by_rows
 
 
+def _finest_level(*fingerprints: str) -> tuple[Anchors, Anchors]:
+    left, right = map(Anchors.of, fingerprints)
+    while left.finer and right.finer:
+        left, right = left.finer, right.finer
+    return left, right
+
+
 def _occurrences(anchors: Anchors) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys of (hash, number of equal hashes before it), and their positions."""
     ordered = np.sort(anchors.hashes.astype(np.int64) << 31 | anchors.positions)

@@ -51,19 +51,33 @@ def test_shared_passages_are_located_wherever_they_stand(spark):
     rows = with_fingerprint(with_fingerprint(rows, "left", "left"), "right", "right")
     likeness = keyed(with_likeness(rows, "left", "right")["pair", "likeness"])
     moved = 2 * len(first + second) / (2 * len(first + second) + 1002)
-    assert likeness == pytest.approx({0: moved, 1: 0, 2: 1, 3: 1, 4: 0, 5: 0.5}, abs=0.05)
+    assert likeness == pytest.approx({0: moved, 1: 0, 2: 1, 3: 1, 4: 10 / 12, 5: 0.5}, abs=0.05)
 
     passages = keyed(with_shared_passages(rows, "left", "right")["pair", "passages"])
-    assert [len(passages[pair]) for pair in range(6)] == [2, 0, 1, 0, 0, 1]
+    assert [len(passages[pair]) for pair in range(6)] == [2, 0, 1, 0, 1, 1]
     for pair, left, right in pairs:
         for start, other, length in map(dict.values, passages[pair]):
             assert left[start : start + length] == right[other : other + length]
-            assert length > min(len(first), len(second)) - 48
+            assert length == 5 if pair == 4 else length > min(len(first), len(second)) - 48
 
     unknown = with_likeness(rows.withColumn("right", F.lit(None).cast("string")), "left", "right")
     assert set(rows_of(unknown.select("likeness"))) == {(None,)}
 
 
+def test_a_short_text_is_like_its_edited_copy_and_unlike_another(spark):
+    # Made-up texts of every short length, whose last third is deliberately overwritten.
+    texts = [prose(size, 40)[:size] for size in range(3, 120)]
+    triples = [
+        (text, text[: -(len(text) // 3)].ljust(len(text), "#"), text.upper()) for text in texts
+    ]
+    rows = frame(spark, "text string, edited string, other string", triples)
+    for name in rows.columns:
+        rows = with_fingerprint(rows, name, name)
+    for name in ("edited", "other"):
+        rows = with_likeness(rows, "text", name, name)
+    assert [edited > other == 0 for _, edited, other in rows_of(rows)] == [True] * len(texts)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_fingerprints_are_equal_exactly_for_equal_texts(spark, rows):
     found = rows_of(with_fingerprint(documents(spark, rows))["text", "fingerprint"].fillna(""))
