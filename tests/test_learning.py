@@ -202,6 +202,33 @@ def test_words_are_grouped_by_usage_and_rare_ones_by_spelling(spark):
     assert nearest == pytest.approx({w: similarity(w) for w in THEMES["cat"] if w != "cat1"})
 
 
+def test_word_groups_equal_those_from_comparing_all_pairs(spark):
+    chance = random.Random(11)
+    words = ["".join(chance.choices(["ba", "ko", "mi", "tu", "ser"], k=4)) for _ in range(400)]
+    texts = [chance.choices(words, [1 / n for n in range(1, 401)], k=4) for _ in range(500)]
+    rows = [{"message": " ".join(text)} for text in [*texts, ["alone"]]]
+    rows += [{"message": themed_text(chance, theme)} for theme in THEMES for _ in range(60)]
+    profiles = similar_words.word_profiles(messages(spark, rows), word_set(spark, "le"))
+    exact = {word: (n, dict(usage), set(triples)) for word, n, usage, triples in rows_of(profiles)}
+
+    def similarity(word: str, head: str) -> float:
+        counts, usages, spellings = zip(exact[word], exact[head], strict=True)
+        usage = sum(weight * usages[1].get(axis, 0) for axis, weight in usages[0].items())
+        spelling = len(spellings[0] & spellings[1]) / math.sqrt(math.prod(map(len, spellings)))
+        return round((9 * spelling + min(counts) * usage) / (9 + min(counts)), 12)
+
+    heads = {}
+    for word in sorted(exact, key=lambda word: (-exact[word][0], word)):
+        alike = sorted(head for head in set(heads.values()) if similarity(word, head) >= 0.5)
+        heads[word] = max(alike, key=lambda head: similarity(word, head), default=word)
+    scores = {word: 1 if word == head else similarity(word, head) for word, head in heads.items()}
+
+    for options in ({}, {"words_per_block": 100, "links_per_task": 200}):
+        groups = similar_words.word_groups(profiles, **options)
+        assert keyed(groups["word", "group_word"]) == heads
+        assert keyed(groups["word", "similarity"]) == pytest.approx(scores)
+
+
 def test_the_text_models_cope_with_odd_rows(spark, odd_dataset):
     found = models.learn_topics(spark, odd_dataset)
     texts = read_table(spark, odd_dataset, "chat_messages").dropna(subset="sent_at")
