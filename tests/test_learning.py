@@ -7,11 +7,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chattally.learning import channels, churn, forecast, segments, similar_words, topics
 from chattally.plans import models
 from chattally.plans.words import CLEAN_STOP_WORDS_SQL
 from chattally.sources.dataset import read_table
+from chattally.workspace import session_settings
 from tests import brute_force, datasets
 from tests.support import at, keyed, messages, rows_of, run_sql, word_set
 
@@ -229,6 +231,75 @@ def test_word_groups_equal_those_from_comparing_all_pairs(spark):
         assert keyed(groups["word", "similarity"]) == pytest.approx(scores)
 
 
+def test_many_words_that_are_all_alike_are_not_linked_pair_by_pair(spark, monkeypatch):
+    # Made-up links to one site, which differ in their last digits only.
+    links = spark.range(3000).selectExpr(
+        "id AS message_id", "concat('https://videos.example/watch?id=', 10000 + id) AS message"
+    )
+    write, sizes = DataFrameWriter.parquet, []
+
+    def counted(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    profiles = similar_words.word_profiles(links, word_set(spark, "le"))
+    groups = similar_words.word_groups(profiles, links_per_task=10_000)
+    assert keyed(groups.groupBy("group_word").count()) == {"httpsvideosexamplewatchid10000": 3000}
+    assert max(sizes) < 20 * 3000
+
+
+@pytest.mark.parametrize("least", [0.3, 0.7])
+def test_groups_found_in_passes_equal_those_from_all_pairs(spark, least):
+    chance = np.random.default_rng(12)
+    counts = np.sort(chance.choice([1, 1, 1, 2, 3, 5, 6, 9, 20, 500], 600))[::-1]
+    words = [f"w{n:03}" for n in range(600)]
+    themes = chance.random((40, 4096)) * (chance.random((40, 4096)) < chance.random((40, 1)) ** 9)
+    usages = themes[chance.integers(40, size=600)] * (chance.random((600, 4096)) < 0.7)
+    usages[:, 600:] = 0
+    usages /= np.linalg.norm(usages, axis=1, keepdims=True).clip(1e-9)
+    stems = chance.random((60, 700)) < np.array([0.9, 0.4, *[0.015] * 58])[:, None]
+    triples = stems[chance.integers(60, size=600)] & (chance.random((600, 700)) < 0.75)
+    triples[:, 0] = True
+    maps = [{axis: x for axis, x in enumerate(usage) if x} for usage in usages.tolist()]
+    lists = [[*map(str, np.flatnonzero(marks))] for marks in triples]
+    rows = list(zip(words, counts.tolist(), maps, lists, strict=True))
+    schema = "word string, count bigint, usage map<int, double>, spelling array<string>"
+
+    spellings = triples / np.linalg.norm(triples, axis=1, keepdims=True)
+    blend = 9 * spellings @ spellings.T + counts[:, None] * usages @ usages.T
+    scores, heads, expected = (blend / (9 + counts[:, None])).round(12), [], {}
+    for n, word in enumerate(words):
+        best = max((h for h in heads if scores[n, h] >= least), key=scores[n].item, default=n)
+        heads += [n] * (best == n)
+        expected[word] = words[best], pytest.approx(1 if best == n else scores[n, best])
+
+    groups = similar_words.word_groups(spark.createDataFrame(rows, schema), least, 150, 1000)
+    assert {word: (head, score) for word, _, head, score in rows_of(groups)} == expected
+
+
+def test_usages_add_up_across_tasks_and_batches(spark):
+    chance = random.Random(13)
+    texts = [chance.choices(THEMES["cat"], range(1, 13), k=n % 9 + 1) for n in range(200)]
+    said = messages(spark, [{"message": " ".join(text)} for text in texts]).repartition(5)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        profiles = similar_words.word_profiles(said, word_set(spark, "le"))
+        found = profiles.selectExpr("word", "pmod(hash(word), 4096)", "usage").collect()
+
+    axes, together = {word: axis for word, axis, _ in found}, defaultdict(Counter)
+    for text in texts:
+        for n, word in enumerate(text):
+            together[word].update(map(axes.get, text[max(n - 3, 0) : n] + text[n + 1 : n + 4]))
+    masses = sum(together.values(), Counter())
+    assert len(found) == 12
+    for word, _, usage in found:
+        own = together[word]
+        odds = {axis: n / own.total() / (masses[axis] / masses.total()) for axis, n in own.items()}
+        weights = {axis: math.log(x) * math.log1p(own[axis]) for axis, x in odds.items() if x > 1}
+        length = math.hypot(*weights.values())
+        assert usage == pytest.approx({axis: weight / length for axis, weight in weights.items()})
+
+
 def test_the_text_models_cope_with_odd_rows(spark, odd_dataset):
     found = models.learn_topics(spark, odd_dataset)
     texts = read_table(spark, odd_dataset, "chat_messages").dropna(subset="sent_at")
